@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import or_zero
+from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.dates import month_start
 from tillwise.operators.forecast import DEFAULT_SPLIT, WINDOW, Split
 from tillwise.sources.scratch import materialize
@@ -18,8 +18,6 @@ FEATURES = ("quarter_level", "year_level", "root_year_level", "year_ago")
 FITTED_MONTHS = 24
 LOOKBACK_MONTHS = 13
 FITTING_PASSES = 5
-# Units added to every month of a category, which flattens a pattern that rests on few sales.
-SEASON_PRIOR_UNITS = 20
 # Errors below this many units weigh the same, so an exact fit cannot take all the weight.
 SMALLEST_ERROR = 0.1
 
@@ -88,27 +86,31 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
         F.add_months(first_fitted, -LOOKBACK_MONTHS), F.lit(split.test_end), F.expr("INTERVAL 1 MONTH")
     )
     series = (
-        products.join(materialize(_seasons(training)), "category_id", "left")
-        .withColumn("month", F.explode(months))
-        .withColumn("season", F.coalesce(F.col("seasons")[F.month(month) - 1], F.lit(1.0)))
+        products.withColumn("month", F.explode(months))
+        .filter(month >= F.col("first_month"))
+        .withColumn("month_of_year", F.month(month))
+        .join(materialize(_seasons(training)), ["category_id", "month_of_year"], "left")
         .join(demand.drop("category_id"), ["product", "month"], "left")
         .select("product", "first_month", "month", "season", or_zero("units").alias("actual"))
+        .fillna(1.0, "season")
     )
 
     def earlier_sum(column: str, nearest: int, farthest: int) -> Column:
         history = Window.partitionBy("product").orderBy("month")
         return F.sum(column).over(history.rowsBetween(-farthest, -nearest))
 
-    def level(span: int) -> Column:
-        return earlier_sum("actual", 1, span) / earlier_sum("season", 1, span) * F.col("season")
+    def level(nearest: int, farthest: int) -> Column:
+        """The rate of sales in earlier months, as far as they exist, at this month's season."""
+        rate = earlier_sum("actual", nearest, farthest) / earlier_sum("season", nearest, farthest)
+        return rate * F.col("season")
 
     return (
         series.withColumns(
             {
                 "baseline": earlier_sum("actual", 1, WINDOW) / WINDOW,
-                "quarter_level": level(3),
-                "year_level": level(12),
-                "year_ago": earlier_sum("actual", 11, LOOKBACK_MONTHS) / 3,
+                "quarter_level": level(1, 3),
+                "year_level": level(1, 12),
+                "year_ago": F.coalesce(level(11, LOOKBACK_MONTHS), level(1, 12)),
             }
         )
         .withColumn("root_year_level", F.sqrt(F.greatest("year_level", F.lit(0.0))))
@@ -117,14 +119,23 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
 
 
 def _seasons(demand: DataFrame) -> DataFrame:
-    """Per category, ``seasons``: each month of the year's demand relative to an average month."""
-    units = F.greatest("units", F.lit(0)) + SEASON_PRIOR_UNITS
-    seasons = [F.avg(F.when(F.month("month") == m, units)) / F.avg(units) for m in range(1, 13)]
+    """``season``: a category's demand in a ``month_of_year``, relative to its average month.
+
+    A pattern is kept only as far as it repeats. It is flattened by the share of its variation
+    that the differences between years would explain, and entirely if there is a single year.
+    """
+    units = F.greatest("units", F.lit(1))
+    share = units / F.avg(units).over(Window.partitionBy("category_id", F.year("month")))
+    category = Window.partitionBy("category_id")
+    by_chance = ratio(F.avg("noise").over(category), F.var_samp("pattern").over(category))
+    reliability = F.greatest(1 - by_chance, F.lit(0.0))
     return (
         demand.groupBy("category_id", "month")
         .agg(F.sum("units").alias("units"))
-        .groupBy("category_id")
-        .agg(F.array(*seasons).alias("seasons"))
+        .withColumn("share", share)
+        .groupBy("category_id", F.month("month").alias("month_of_year"))
+        .agg(F.avg("share").alias("pattern"), (F.var_samp("share") / F.count("*")).alias("noise"))
+        .withColumn("season", 1 + (F.col("pattern") - 1) * reliability)
     )
 
 

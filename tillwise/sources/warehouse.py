@@ -12,7 +12,7 @@ are never deleted, so running readers are not disturbed. Each table has one writ
 
 import dataclasses
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from urllib.parse import quote
@@ -89,30 +89,26 @@ class Table:
             self._unpublished.pop(name, None)
 
     def replace(self, rows: DataFrame) -> None:
-        if not self._is_from_this_batch(self._snapshot(self.version())):
-            self.publish(self.stage(rows))
+        self._write(rows, lambda current, staged: staged)
 
     def append(self, rows: DataFrame) -> None:
-        current = self._snapshot(self.version())
-        if current is None:
-            self.publish(self.stage(rows))
-        elif not self._is_from_this_batch(current):
-            folders = current.folders + self.stage(rows).folders
-            self.publish(dataclasses.replace(current, folders=folders))
+        def combine(current: Snapshot, staged: Snapshot) -> Snapshot:
+            return dataclasses.replace(current, folders=current.folders + staged.folders)
+
+        self._write(rows, combine)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null key.
 
         Only ``rows`` is written, so the cost follows the size of the change, not of the table.
         """
-        current = self._snapshot(self.version())
-        if current is None:
-            self.publish(self.stage(rows))
-        elif not self._is_from_this_batch(current):
-            upserts = current.upserts + self.stage(rows).folders
+
+        def combine(current: Snapshot, staged: Snapshot) -> Snapshot:
+            upserts = current.upserts + staged.folders
             merged = dataclasses.replace(current, upserts=upserts, key=list(key))
-            overdue = len(upserts) >= MAX_PENDING_UPSERTS
-            self.publish(self.stage(self._rows(merged)) if overdue else merged)
+            return merged if len(upserts) < MAX_PENDING_UPSERTS else self.stage(self._rows(merged))
+
+        self._write(rows, combine)
 
     def compact(self) -> str:
         """Bring the table into one plain Parquet folder, unless it is, and return that folder."""
@@ -124,6 +120,15 @@ class Table:
             self.publish(current)
         return (self._location / "data" / current.folders[0]).qualified()
 
+    def _write(self, rows: DataFrame, combine: Callable[[Snapshot, Snapshot], Snapshot]) -> None:
+        # Even a replayed batch is computed in full, because that is what saves a stream's state.
+        staged = self.stage(rows)
+        current = self._snapshot(self.version())
+        if self._is_from_this_batch(current):
+            self.discard(staged)
+        else:
+            self.publish(combine(current, staged) if current else staged)
+
     def _current(self) -> Snapshot:
         snapshot = self._snapshot(self.version())
         if snapshot is None:
@@ -181,7 +186,7 @@ class Warehouse:
     def for_batch(self, batch: str) -> "Warehouse":
         """The same tables, each accepting one write labelled ``batch``.
 
-        A micro-batch that is replayed after a stop skips the writes it had already made and
+        A micro-batch that is replayed after a stop drops the writes it had already made and
         completes the rest, which makes a stream's effect on several tables exactly-once.
         """
         return Warehouse(self.spark, self.root.path, batch)
