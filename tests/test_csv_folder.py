@@ -8,8 +8,9 @@ import pytest
 
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.tables import csv_field, write_files
+from tillwise.operators.inference import scan_cells
 from tillwise.plans.exports import scan_csv_exports
-from tillwise.sources.csv_folder import read_csv_records
+from tillwise.sources.csv_folder import SMALL_FILE_BYTES, read_csv_records
 
 
 def awkward_records(seed, n):
@@ -22,19 +23,26 @@ def awkward_records(seed, n):
     return ["a,b,c", *[",".join([str(i), field(), field()]) for i in range(n)]]
 
 
-@pytest.mark.parametrize("block_bytes", [37, 500, 1_000_000])
-def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, block_bytes):
+@pytest.fixture(params=["whole", "in blocks"])
+def read(request, spark):
+    limit = SMALL_FILE_BYTES if request.param == "whole" else 0
+    return lambda folder, table=None: read_csv_records(spark, str(folder), table, limit)
+
+
+@pytest.mark.parametrize(("small", "block"), [(0, 37), (0, 10**6), (1500, 500), (10**6, 37)])
+def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, small, block):
     files = {"one.csv": awkward_records(1, 120), "two.csv": awkward_records(2, 40)}
+    files["plain.csv"] = ["a,b", "", *[f'{n},5"' for n in range(30)]]
     files["two.csv"].insert(9, '9,"' + "a line that fills blocks\n" * 30 + '",')
     write_files(tmp_path, {name: "\n".join(records) + "\n" for name, records in files.items()})
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.files.maxPartitionBytes": block})
 
     expected = [
-        (name.removesuffix(".csv"), name, line_no, text)
+        (name.removesuffix(".csv"), name, 1 + n + "".join(records[:n]).count("\n"), text)
         for name, records in files.items()
-        for line_no, text in enumerate(records, start=1)
+        for n, text in enumerate(records)
     ]
-    assert_same_rows(rows_of(read_csv_records(spark, str(tmp_path))), expected)
+    assert_same_rows(rows_of(read_csv_records(spark, str(tmp_path), None, small)), expected)
 
 
 def test_cells_equal_those_of_the_standard_library(spark, tmp_path):
@@ -49,17 +57,23 @@ def test_cells_equal_those_of_the_standard_library(spark, tmp_path):
     assert_same_rows(rows_of(scan_csv_exports(spark, str(tmp_path))), expected)
 
 
-def test_tables_are_named_by_file_or_by_folder(spark, tmp_path):
+def test_a_quote_that_is_never_closed_spoils_one_record(read, tmp_path):
+    write_files(tmp_path, {"t.csv": 'a,b\n1,"cut off\n2,x\n3,y\n'})
+    records = read(tmp_path).sort("line_no")
+    assert [row.csv_text for row in records.collect()] == ["a,b", '1,"cut off', "2,x", "3,y"]
+
+
+def test_tables_are_named_by_file_or_by_folder(read, tmp_path):
     names = ["a.csv", "b/1.csv", "b/old/2.csv", "t=c/part.csv", "d e+ç.csv", "f.txt", "b/3.csv.bak"]
     folder = write_files(tmp_path / "exportações do dia", dict.fromkeys(names, "x\n"))
-    tables = [row.table_name for row in read_csv_records(spark, folder + "/").collect()]
+    tables = [row.table_name for row in read(folder + "/").collect()]
     assert sorted(tables) == ["a", "b", "b", "c", "d e+ç"]
-    assert read_csv_records(spark, folder, table="b").count() == 2
+    assert read(folder, table="b").count() == 2
 
 
-def test_windows_line_ends_and_byte_order_marks_are_not_data(spark, tmp_path):
+def test_windows_line_ends_and_byte_order_marks_are_not_data(read, tmp_path):
     text = '\N{ZERO WIDTH NO-BREAK SPACE}" id ",note\r\n1,"kept\r\nbreak"\r\n2,\r\n'
     write_files(tmp_path, {"t.csv": text, "header_only.csv": "id\n", "nothing.csv": ""})
-    cells = scan_csv_exports(spark, str(tmp_path)).select("column_names", "cells")
+    cells = scan_cells(read(tmp_path)).select("column_names", "cells")
     header = ["id", "note"]
     assert_same_rows(rows_of(cells), [(header, ["1", "kept\r\nbreak"]), (header, ["2", ""])])

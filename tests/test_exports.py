@@ -78,7 +78,7 @@ def test_raw_tables_are_recreated_empty_and_nullable(spark, untidy_folder, tmp_p
 
 
 def test_inference_ignores_record_order_and_partitioning(spark, untidy_folder):
-    records = Erp.from_parquet(spark, untidy_folder).csv_records
+    records = Erp.open(spark, untidy_folder).csv_records
     shuffled = records.repartition(5, "csv_text")
     assert_same_rows(*[rows_of(inference.infer_columns(rows)) for rows in (records, shuffled)])
 
@@ -111,6 +111,18 @@ def test_refused_load_keeps_the_earlier_table(spark, tmp_path, caplog, record, c
     assert Warehouse(spark, target)["stock_movements"].read().count() == 1
 
 
+def test_a_missing_export_does_not_empty_its_table(spark, tmp_path, warehouse):
+    deliveries = [
+        ({"stock_movements.csv": MOVEMENTS_HEADER + MOVEMENT}, 1),
+        ({"other.csv": "x\n"}, 1),
+        ({"stock_movements.csv": MOVEMENTS_HEADER}, 0),
+    ]
+    for day, (files, n_stored) in enumerate(deliveries):
+        folder = write_files(tmp_path / str(day), files)
+        exports.load_stock_movements(spark, folder, warehouse.root.path)
+        assert warehouse["stock_movements"].read().count() == n_stored
+
+
 def test_every_payment_is_either_loaded_or_quarantined(spark, untidy_folder, untidy_rows, warehouse):
     for _ in range(2):
         exports.load_payments_with_quarantine(spark, untidy_folder, warehouse.root.path)

@@ -79,7 +79,7 @@ def test_the_first_of_equally_good_methods_is_best(spark):
     assert rows_of(methods.filter("is_best")) == [("rope", "mean_3", 0.0, True)]
 
 
-@pytest.mark.parametrize("name", ["%", "x' OR '1' = '1", "{sales}", ":product", "TBD' --"])
+@pytest.mark.parametrize("name", ["%", "x' OR '1' = '1", "{products}", ":product", "TBD' --"])
 def test_a_product_name_cannot_change_the_lookup(spark, untidy_folder, name):
     # These injection attempts are made up for the test.
     assert product_demand_lookup(spark, untidy_folder, name).count() == 0

@@ -13,6 +13,7 @@ from tests.support.tables import erp_of, frame
 from tillwise import Erp
 from tillwise.operators import demand_model, segments, tastes
 from tillwise.operators.baskets import Baskets
+from tillwise.operators.recommend import best_seller_candidates
 from tillwise.operators.star import sales_lines
 from tillwise.plans import customers, demand, demand_sql, orders, recommendations, sales, sales_sql
 from tillwise.plans.star_sql import LINES
@@ -99,7 +100,7 @@ def test_demand_model_beats_the_moving_average(spark, folder):
 
 
 def test_demand_model_never_sees_the_month_it_forecasts(spark, small_folder):
-    lines = sales_lines(Erp.from_parquet(spark, small_folder))
+    lines = sales_lines(Erp.open(spark, small_folder))
     from_february = F.col("day") >= datetime(2026, 2, 1).date()
     altered = lines.withColumns(
         {
@@ -149,7 +150,8 @@ def test_taste_groups_find_many_small_niches(spark):
         for product in dice.sample(range(12), 5)
     ]
     baskets = Baskets.index(frame(spark, "customer_id bigint, product string", pairs))
-    offers = tastes.taste_offers(baskets, tastes.learn_taste_groups(baskets)).collect()
+    groups, best_sellers = tastes.learn_taste_groups(baskets), best_seller_candidates(baskets, 5)
+    offers = tastes.taste_offers(baskets, groups, best_sellers).collect()
     in_niche = [row.product.startswith(f"{row.customer_id // 100} ") for row in offers]
     assert np.mean(in_niche) > 0.95
 

@@ -68,9 +68,18 @@ def test_a_replayed_batch_sees_the_same_past_and_writes_nothing_more(warehouse,
         table = warehouse.for_batch(f"stream:{batch}")["t"]
         assert rows_of(table.read_before_batch(like=rows(("x", 9)))) == past
         table.append(rows(("n", batch)))
+        warehouse["t"].compact()
     assert content(warehouse["t"]) == [("n", 0), ("n", 1)]
 
 
+def test_only_a_replay_needs_more_than_the_current_folders(warehouse, rows):
+    for _ in range(3):
+        warehouse["t"].replace(rows(("a", 1)))
+    assert len(warehouse["t"].folders_in_use()) == 1
+    warehouse.for_batch("stream:0")["t"].replace(rows(("b", 1)))
+    assert len(warehouse["t"].folders_in_use()) == 2
+
+
 def test_published_rows_cannot_be_discarded(warehouse, rows):
     table = warehouse["t"]
     staged = table.stage(rows(("a", 1)))

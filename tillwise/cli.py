@@ -68,6 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
+    if "target" in options and not options["target"]:
+        logging.warning("without --target, the tables that this job stores end with the run")
     result = job(get_session(), **options)
     if output:
         result.write.parquet(output)
@@ -84,12 +86,12 @@ def _parser() -> argparse.ArgumentParser:
         _, source, *parameters = inspect.signature(job).parameters.values()
         command.add_argument(source.name)
         for option, default in _defaults(parameters).items():
-            command.add_argument(
-                f"--{option.replace('_', '-')}",
-                type=_PARSERS.get(type(default), str),
-                default=default,
-                help="default: %(default)s",
-            )
+            flag = f"--{option.replace('_', '-')}"
+            if isinstance(default, bool):
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            else:
+                parse = _PARSERS.get(type(default), str)
+                command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
     return parser

@@ -1,4 +1,4 @@
-"""Splitting the text of a CSV record into fields.
+"""Splitting CSV text into records and fields.
 
 Spark's CSV parser hides what a strict load must see: how many fields a record really has, and
 whether an empty field was quoted. Fields are therefore split as written and unquoted afterwards.
@@ -16,13 +16,22 @@ WHITE_SPACE = (
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_THEN_COMMA = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
 _CLOSED_FIELD_THEN_COMMA = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CLOSED_FIELD_THEN_COMMA})*+"{_QUOTED_TEXT}\z'
 
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind; ``trim`` removes spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most cells start and end in visible ASCII, which is far cheaper to check than to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def split_records(content: Column) -> Column:
+    """A whole file's records, without their line feeds or a leading byte order mark."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
 def split_fields(record: Column) -> Column:

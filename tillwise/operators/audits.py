@@ -1,12 +1,16 @@
 """Checks that explain why figures disagree or rows go missing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
+from tillwise.functions.csv_text import strip
 from tillwise.functions.names import is_valid_product_name
 from tillwise.operators.ranking import value_positions
 from tillwise.operators.star import named
+from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize
 
 
@@ -73,6 +77,27 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Labels that differ from a more common one only in case or outer white space.
+
+    Of equally common spellings, the first in code point order counts as the ``usual_label``.
+    """
+    counts = materialize(
+        frame.unpivot([], list(columns), "column_name", "label")
+        .filter(F.isnotnull("label"))
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("folded", F.lower(strip(F.col("label"))))
+    )
+    key = ["column_name", "folded"]
+    usual = F.min_by("label", F.struct(-F.col("n_rows"), "label")).alias("usual_label")
+    return (
+        counts.join(per_key(counts, key, usual), key)
+        .filter(F.col("label") != F.col("usual_label"))
+        .select("column_name", "label", "usual_label", "n_rows")
+    )
+
+
 def badly_named_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """``(product_id, product, category)`` of categorised products without a model number."""
     return (

@@ -115,10 +115,9 @@ def units_by_category(sales: DataFrame, categories: DataFrame, by: Sequence[str]
     )
 
 
-def cohort_categories(sales: DataFrame, categories: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The units that a cohort of customers bought per category, most first."""
-    bought = sales.join(cohort.select("customer_id"), "customer_id", "left_semi")
-    return units_by_category(bought, categories).orderBy(*_most_units_first())
+def favourite_categories(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """``units_by_category`` of a cohort's sales, most units first."""
+    return units_by_category(sales, categories).orderBy(*_most_units_first())
 
 
 def top_category_by_scenario(
@@ -130,12 +129,7 @@ def top_category_by_scenario(
     """The category that each scenario's cohort bought most, within that scenario's orders."""
     counts_in = F.array(*[F.when(_has_status(s), name) for name, s in scenarios.items()])
     members = sensitivity.select("scenario", "customer_id")
-    # Spark moves the semi-join down to the orders, so other customers' lines drop out early.
-    bought = (
-        sales.join(members, "customer_id", "left_semi")
-        .join(members, "customer_id")
-        .filter(F.array_contains(counts_in, F.col("scenario")))
-    )
+    bought = sales.join(members, "customer_id").filter(F.array_contains(counts_in, F.col("scenario")))
     units = units_by_category(bought, categories, ["scenario"])
     return top_k_per_group(units, ["scenario"], 1, _most_units_first()).drop("rank")
 

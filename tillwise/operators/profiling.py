@@ -154,6 +154,24 @@ def with_mean_median_gap(distribution: DataFrame, value: str) -> DataFrame:
     return distribution.withColumn("mean_median_gap", gap)
 
 
+def outliers(frame: DataFrame, value: str, reach: float = 3.0) -> DataFrame:
+    """Rows more than ``reach`` interquartile ranges outside the exact quartiles (Tukey's fences).
+
+    ``side`` says whether the value is ``low`` or ``high``, and ``fence`` is the limit it passed.
+    """
+    quartiles = value_distribution(frame, value, {"lower": 0.25, "upper": 0.75}).first()
+    lower, upper = (F.lit(q).cast("decimal(26,6)") for q in (quartiles.lower, quartiles.upper))
+    allowance = (upper - lower) * F.lit(reach).cast("decimal(6,3)")
+    low, high = lower - allowance, upper + allowance
+    is_low = F.col(value) < low
+    return frame.filter(is_low | (F.col(value) > high)).withColumns(
+        {
+            "side": F.when(is_low, "low").otherwise("high"),
+            "fence": F.when(is_low, low).otherwise(high).cast("double"),
+        }
+    )
+
+
 def approximate_percentiles(
     frame: DataFrame,
     by: Sequence[str],

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import ratio
@@ -16,10 +16,11 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import running_totals, stack, top_k_per_group
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH, exported_similarity
 from tillwise.session import shuffle_partitions
+from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize
 
 OFFERS_PER_CUSTOMER = 5
-_POSITIONS_PER_ROW = 1024
+_STRETCH = 1024
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,10 @@ class PurchaseSplit:
 
     def held_out(self) -> DataFrame:
         """The later pairs that a model could have offered: both sides occur in training."""
-        return self.later.join(
-            self.training.select("customer_id").distinct(), "customer_id", "left_semi"
-        ).join(self.training.select("product").distinct(), "product", "left_semi")
+        pairs = self.later
+        for side in ("customer_id", "product"):
+            pairs = pairs.join(per_key(self.training, [side]), side, "left_semi")
+        return pairs
 
 
 def similar_product_offers(
@@ -88,29 +90,30 @@ def best_seller_candidates(baskets: Baskets, k: int) -> DataFrame:
 def unbought_leaders(
     baskets: Baskets, shoppers: DataFrame, scores: DataFrame, k: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``(basket, code, score)`` rows that include each shopper's ``k`` best unbought products.
+    """``(basket, code, score)`` for each shopper's ``k`` best unbought products.
 
     ``scores`` holds one ``(code, score)`` list per value of ``by``, shared by many shoppers.
     Someone with ``n_bought`` products finds ``k`` new ones within the list's first
     ``n_bought + k`` places, so the work is linear in purchases, not in customers times products.
+    The places are dealt out in stretches, which spreads a very large buyer over many tasks.
     """
-    places = running_totals(scores, [F.desc("score"), "code"], {"place": F.lit(1)}, by)
+    places = running_totals(scores, _best_first(), {"place": F.lit(1)}, by)
     depth, start = F.col("n_bought") + k, F.col("start")
-    stretch = F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, depth))
-    return (
-        shoppers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))))
+    stretch = F.sequence(start, F.least(start + _STRETCH - 1, depth))
+    unbought = (
+        shoppers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_STRETCH))))
         .repartition(shuffle_partitions(scores.sparkSession), "basket", "start")
         .select("basket", *by, F.explode(stretch).alias("place"))
         .join(places, [*by, "place"])
         .join(baskets.members, ["basket", "code"], "left_anti")
-        .select("basket", "code", "score")
     )
+    return top_k_per_group(unbought, ["basket"], k, _best_first()).select("basket", "code", "score")
 
 
 def best_offers(baskets: Baskets, candidates: DataFrame, k: int) -> DataFrame:
     """Cut ``(basket, code, score)`` candidates to ``k`` per customer; ties go by name."""
     return (
-        top_k_per_group(candidates, ["basket"], k, [F.desc("score"), "code"])
+        top_k_per_group(candidates, ["basket"], k, _best_first())
         .join(baskets.products, "code")
         .select(F.col("basket").alias("customer_id"), "rank", "product", "score")
     )
@@ -134,3 +137,7 @@ def hit_rates(offers: Mapping[str, DataFrame], held_out: DataFrame) -> DataFrame
         "n_hits",
         ratio(F.col("n_served"), F.col("n_customers")).alias("hit_rate"),
     )
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("code")]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import MONEY_TOTAL
 from tillwise.functions.names import is_valid_product_name
 from tillwise.sources.erp import Erp
+from tillwise.sources.scratch import materialize
 
 FACT_COLUMNS = (
     "item_id",
@@ -36,7 +37,7 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
     margin is price less current cost, times quantity, so order discounts play no part.
 
     Variants are joined to products on their own, so the lines are shuffled twice at most. They
-    meet their orders first. Choose ``catalogue_first`` to keep few products, or to group by
+    meet their orders first. Choose ``catalogue_first`` to filter on products, or to group by
     order afterwards, which then needs no further shuffle.
     """
     lines = erp.items.select(
@@ -65,6 +66,29 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
     )
 
 
+def sales_of_customers(erp: Erp, customers: DataFrame) -> DataFrame:
+    """``sales_lines`` of some ``customer_id`` values.
+
+    Their orders are stored first. If those prove few, the lines are sifted in their scan rather
+    than shuffled.
+    """
+    orders = materialize(erp.orders.join(customers, "customer_id", "left_semi"))
+    return sales_lines(erp.replacing(erp_orders=orders))
+
+
+def sales_of_products(erp: Erp, products: DataFrame) -> DataFrame:
+    """``sales_lines`` of some product rows, found stepwise as in ``sales_of_customers``."""
+
+    def pointing_at(parents: DataFrame, children: DataFrame, column: str) -> DataFrame:
+        return materialize(children.join(parents.select("id").toDF(column), column, "left_semi"))
+
+    variants = pointing_at(products, erp.variants, "product_id")
+    items = pointing_at(variants, erp.items, "product_variant_id")
+    return sales_lines(
+        erp.replacing(erp_products=products, erp_variants=variants, erp_order_items=items)
+    )
+
+
 def fact_sales(erp: Erp) -> DataFrame:
     """The sales fact as it is published: ``sales_lines`` cut down to keys and measures."""
     return (

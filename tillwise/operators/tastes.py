@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import top_k_per_group
-from tillwise.operators.recommend import (
-    OFFERS_PER_CUSTOMER,
-    best_offers,
-    best_seller_candidates,
-    unbought_leaders,
-)
+from tillwise.operators.recommend import OFFERS_PER_CUSTOMER, best_offers, unbought_leaders
+from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize
 
 PASSES = 3
@@ -30,47 +26,47 @@ PRIOR_CUSTOMERS = 5
 
 
 def learn_taste_groups(baskets: Baskets, passes: int = PASSES) -> DataFrame:
-    """``(basket, group, n_bought)`` for every customer."""
+    """For every customer (``basket``): their ``n_bought``, their ``group`` and its ``size``."""
     purchases = materialize(baskets.members.select("basket", "code", "n"))
-    n_customers = purchases.select("basket").distinct().count()
+    shoppers = materialize(purchases.groupBy("basket").agg(F.count("*").alias("n_bought")))
+    n_customers = shoppers.count()
     # Start from each customer's most popular product that is still too rare to be a staple.
-    seed_order = F.struct(F.col("n") > 2 * math.sqrt(n_customers), -F.col("n"), "code")
-    seeds = materialize(
-        purchases.groupBy("basket").agg(
-            F.min_by("code", seed_order).alias("group"), F.count("*").alias("n_bought")
-        )
-    )
-    groups = seeds.select("basket", "group")
+    is_staple = F.col("n") > 2 * math.sqrt(n_customers)
+    seeds = top_k_per_group(purchases, ["basket"], 1, [is_staple, F.desc("n"), "code"])
+    groups = materialize(seeds.select("basket", F.col("code").alias("group")))
     for _ in range(passes):
         groups = materialize(_regroup(purchases, groups, n_customers))
-    return groups.join(seeds.drop("group"), "basket")
+    return materialize(groups.join(_group_sizes(groups), "group").join(shoppers, "basket"))
+
 
+def taste_offers(
+    baskets: Baskets, groups: DataFrame, best_sellers: DataFrame, k: int = OFFERS_PER_CUSTOMER
+) -> DataFrame:
+    """Each customer's ``k`` likeliest new products, scored by the group's smoothed buying rate.
 
-def taste_offers(baskets: Baskets, groups: DataFrame, k: int = OFFERS_PER_CUSTOMER) -> DataFrame:
-    """Each customer's ``k`` likeliest new products; ``score`` is the group's smoothed buying rate."""
+    ``best_sellers`` is ``best_seller_candidates``. It stands for all the products that nobody in
+    the group bought, since their rates follow overall popularity.
+    """
     prior_per_buyer = PRIOR_CUSTOMERS / max(groups.count(), 1)
+
+    def buying_rate(in_group: Column, overall: Column) -> Column:
+        return (in_group + overall * prior_per_buyer) / (F.col("size") + PRIOR_CUSTOMERS)
+
     favourites = (
         baskets.members.join(groups, "basket")
-        .groupBy("group", "code", "n")
-        .agg((F.count("*") + F.col("n") * prior_per_buyer).alias("score"))
+        .groupBy("group", "size", "code", "n")
+        .agg(buying_rate(F.count("*"), F.col("n")).alias("score"))
+    )
+    unseen = best_sellers.join(groups, "basket").select(
+        "basket", "code", buying_rate(F.lit(0), F.col("score")).alias("score")
     )
-    # Products that nobody in the group bought have only the prior, which follows popularity.
-    unseen = best_seller_candidates(baskets, k).withColumn("score", F.col("score") * prior_per_buyer)
     candidates = (
-        unbought_leaders(baskets, groups, favourites, k, ["group"])
+        unbought_leaders(baskets, groups.drop("size"), favourites, k, ["group"])
         .unionByName(unseen)
         .groupBy("basket", "code")
         .agg(F.max("score").alias("score"))
     )
-    sizes = groups.join(materialize(_group_sizes(groups)), "group").select(
-        F.col("basket").alias("customer_id"), "size"
-    )
-    return (
-        best_offers(baskets, candidates, k)
-        .join(sizes, "customer_id")
-        .withColumn("score", F.col("score") / (F.col("size") + PRIOR_CUSTOMERS))
-        .drop("size")
-    )
+    return best_offers(baskets, candidates, k)
 
 
 def _regroup(purchases: DataFrame, groups: DataFrame, n_customers: int) -> DataFrame:
@@ -102,4 +98,4 @@ def _regroup(purchases: DataFrame, groups: DataFrame, n_customers: int) -> DataF
 
 
 def _group_sizes(groups: DataFrame) -> DataFrame:
-    return groups.groupBy("group").agg(F.count("*").alias("size"))
+    return per_key(groups, ["group"], F.count("*").alias("size"))

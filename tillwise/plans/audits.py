@@ -13,6 +13,13 @@ from tillwise.sources.erp import CORE_TABLES, Erp
 
 CUT_OFF = datetime(2026, 6, 30, 23, 59, 59)
 DATED_TABLES = ("erp_orders", "erp_customers", "erp_products", "erp_variants")
+# The text columns that reports filter or group by.
+LABELS = {
+    "erp_orders": ("channel", "status"),
+    "erp_products": ("name",),
+    "erp_categories": ("name",),
+    "erp_addresses": ("state",),
+}
 # Child table, its column, and the parent table whose id the column names.
 FOREIGN_KEYS = (
     ("erp_order_items", "order_id", "erp_orders"),
@@ -28,21 +35,21 @@ FOREIGN_KEYS = (
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The shape of every table, and the nulls and empty strings in each of its columns."""
-    erp = Erp.from_parquet(spark, folder, as_stored=True)
+    erp = Erp.open(spark, folder, as_stored=True)
     profiles = run_each(spark, CORE_TABLES, lambda name: profiling.column_profile(erp.table(name)))
     return stack_labelled("table_name", profiles)
 
 
 def future_dated_rows(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Timestamps after a stated cut-off, so that periods come from the data, not from the clock."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     counts = {name: profiling.future_dated_rows(erp.table(name), cut_off) for name in DATED_TABLES}
     return stack_labelled("table_name", counts)
 
 
 def join_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and dangling keys, which drop rows from the fact or leave them without a label."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return stack(
         audits.foreign_key_health(erp.table(child), column, erp.table(parent)).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), "*"
@@ -53,28 +60,35 @@ def join_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose lines don't add up, which is why revenue by order and by line disagree."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return audits.unreconciled_orders(erp.orders, erp.items)
 
 
 def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
     """Names shared by several products, which forecasts and recommendations treat as one."""
-    return audits.duplicate_product_names(Erp.from_parquet(spark, folder).products)
+    return audits.duplicate_product_names(Erp.open(spark, folder).products)
+
+
+def label_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recased and padded labels, which the reports count apart because they compare exactly."""
+    erp = Erp.open(spark, folder)
+    variants = run_each(spark, LABELS, lambda name: audits.label_variants(erp.table(name), LABELS[name]))
+    return stack_labelled("table_name", variants)
 
 
 def invalid_name_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose name lacks a model number, with how many customers bought each."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     sales = sales_lines(erp, catalogue_first=True)
     return audits.invalid_name_audit(sales, erp.products, erp.categories)
 
 
 def below_cost_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Products that were sold below cost, and what those sales lost."""
-    return audits.below_cost_audit(sales_lines(Erp.from_parquet(spark, folder)))
+    return audits.below_cost_audit(sales_lines(Erp.open(spark, folder)))
 
 
 def invalid_product_margin(spark: SparkSession, folder: str) -> DataFrame:
     """The margin that active, badly named products earn, and where it ranks among all products."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return audits.invalid_product_margin(sales_lines(erp), erp.products)

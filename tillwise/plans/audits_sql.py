@@ -1,6 +1,6 @@
 """The data quality reports in DuckDB SQL."""
 
-from tillwise.plans.audits import DATED_TABLES, FOREIGN_KEYS
+from tillwise.plans.audits import DATED_TABLES, FOREIGN_KEYS, LABELS
 from tillwise.plans.star_sql import LINES
 from tillwise.sources.erp import CORE_TABLES
 
@@ -62,6 +62,19 @@ SELECT name AS product, count(*) AS n_products, count(DISTINCT category_id) AS n
     list(id ORDER BY id) AS product_ids
 FROM erp_products WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1"""
 
+LABEL_VARIANT_AUDIT = " UNION ALL ".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, label,
+        first_value(label) OVER (
+            PARTITION BY lower(regexp_replace(label, '^[\pZ\s]+|[\pZ\s]+$', '', 'g'))
+            ORDER BY n_rows DESC, label
+        ) AS usual_label, n_rows
+    FROM (SELECT {column} AS label, count(*) AS n_rows FROM {table} GROUP BY ALL)
+    QUALIFY label <> usual_label"""
+    for table, columns in LABELS.items()
+    for column in columns
+)
+
 INVALID_NAME_AUDIT = f"""
 WITH {LINES}
 SELECT product.id AS product_id, product.name AS product, category.name AS category,

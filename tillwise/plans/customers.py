@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import loyalty, measures, segments
 from tillwise.operators.loyalty import COHORT_SIZE, MIN_CATEGORIES
-from tillwise.operators.star import sales_lines
+from tillwise.operators.star import sales_lines, sales_of_customers
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 
 
 def customer_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's revenue, order frequency and mean order value."""
-    return loyalty.customer_metrics(Erp.from_parquet(spark, folder).orders)
+    return loyalty.customer_metrics(Erp.open(spark, folder).orders)
 
 
 def customer_category_diversity(spark: SparkSession, folder: str) -> DataFrame:
     """How many different categories each customer has bought from."""
-    return loyalty.category_diversity(sales_lines(Erp.from_parquet(spark, folder)))
+    return loyalty.category_diversity(sales_lines(Erp.open(spark, folder)))
 
 
 def diversity_pass_rate(
     spark: SparkSession, folder: str, min_categories: int = MIN_CATEGORIES
 ) -> DataFrame:
     """How selective the loyalty ranking's category threshold is."""
-    sales = sales_lines(Erp.from_parquet(spark, folder))
+    sales = sales_lines(Erp.open(spark, folder))
     return loyalty.diversity_pass_rate(sales, min_categories)
 
 
@@ -31,7 +31,7 @@ def loyal_customers(
     spark: SparkSession, folder: str, min_categories: int = MIN_CATEGORIES, k: int = COHORT_SIZE
 ) -> DataFrame:
     """The customers with the highest mean order value among those who buy across categories."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return loyalty.loyal_customers(erp.orders, sales_lines(erp), min_categories, k)
 
 
@@ -39,17 +39,16 @@ def loyal_cohort_categories(
     spark: SparkSession, folder: str, min_categories: int = MIN_CATEGORIES, k: int = COHORT_SIZE
 ) -> DataFrame:
     """The categories that the loyal customers buy most, in units."""
-    erp = Erp.from_parquet(spark, folder)
-    sales = sales_lines(erp)
-    cohort = loyalty.loyal_customers(erp.orders, sales, min_categories, k)
-    return loyalty.cohort_categories(sales, erp.categories, cohort)
+    erp = Erp.open(spark, folder)
+    cohort = loyal_customers(spark, folder, min_categories, k)
+    return loyalty.favourite_categories(sales_of_customers(erp, cohort), erp.categories)
 
 
 def loyalty_sensitivity(
     spark: SparkSession, folder: str, min_categories: int = MIN_CATEGORIES, k: int = COHORT_SIZE
 ) -> DataFrame:
     """The loyalty ranking under three status filters, to see what unfinished orders do to it."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return loyalty.loyalty_sensitivity(
         erp.orders, sales_lines(erp), min_categories=min_categories, k=k
     )
@@ -66,22 +65,23 @@ def top_category_by_scenario(
     spark: SparkSession, folder: str, min_categories: int = MIN_CATEGORIES, k: int = COHORT_SIZE
 ) -> DataFrame:
     """The loyal customers' most bought category under each status filter."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     cohorts = materialize(loyalty_sensitivity(spark, folder, min_categories, k))
-    return loyalty.top_category_by_scenario(cohorts, sales_lines(erp), erp.categories)
+    sales = sales_of_customers(erp, cohorts)
+    return loyalty.top_category_by_scenario(cohorts, sales, erp.categories)
 
 
 def frequency_ticket_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether customers who order more often also spend more per order."""
-    return loyalty.frequency_ticket_correlation(Erp.from_parquet(spark, folder).orders)
+    return loyalty.frequency_ticket_correlation(Erp.open(spark, folder).orders)
 
 
 def customer_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All customers by lifetime margin, with a running total that shows its concentration."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return measures.customer_profit_ranking(sales_lines(erp), erp.customers)
 
 
 def customer_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Customer segments learned from order frequency and mean order value."""
-    return segments.customer_segments(Erp.from_parquet(spark, folder).orders, k)
+    return segments.customer_segments(Erp.open(spark, folder).orders, k)

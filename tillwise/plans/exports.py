@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.functions.conversion import DECLARED_SPELLINGS
 from tillwise.functions.names import quote_identifier
 from tillwise.operators import inference, loading
 from tillwise.operators.ranking import stack_labelled
@@ -73,35 +72,33 @@ def load_stock_movements(
     """
     name, schema = "stock_movements", StructType.fromDDL(STOCK_MOVEMENTS)
     records = read_csv_records(spark, export_folder, table=name)
-    load = loading.stage_load(records, schema, Warehouse(spark, target)[name], DECLARED_SPELLINGS)
     try:
-        loading.publish_all_or_none({name: load})
+        return loading.load_strictly(records, schema, Warehouse(spark, target), name)
     except loading.LoadRefused as refusal:
         log.error("refused %s", refusal)
         return spark.createDataFrame([], schema)
-    return load.table.read()
 
 
 def cell_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of each type in every exported column, to show what forces a column to text."""
-    return inference.cell_type_profile(Erp.from_parquet(spark, folder).csv_records)
+    return inference.cell_type_profile(Erp.open(spark, folder).csv_records)
 
 
 def inference_sample_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that would be mistyped if only each export's first records were examined."""
-    return inference.sample_audit(Erp.from_parquet(spark, folder).csv_records)
+    return inference.sample_audit(Erp.open(spark, folder).csv_records)
 
 
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Files that change a column's type, and so would break a schema fixed before them."""
-    return inference.schema_drift(Erp.from_parquet(spark, folder).csv_records)
+    return inference.schema_drift(Erp.open(spark, folder).csv_records)
 
 
 def create_raw_tables(
     spark: SparkSession, folder: str, database: str = "erp_raw", target: str | None = None
 ) -> DataFrame:
     """Drop and recreate an empty typed table per export, and list the columns as created."""
-    records = Erp.from_parquet(spark, folder).csv_records
+    records = Erp.open(spark, folder).csv_records
     schemas = inference.collect_schemas(inference.infer_columns(records))
     home = Warehouse(spark, target).root / f"{database}.db"
     created = [
@@ -118,7 +115,7 @@ def load_payments_with_quarantine(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Load the good payments, set the bad ones aside with reasons, and list every outcome."""
-    records = Erp.from_parquet(spark, folder).csv_records.filter(F.col("table_name") == "payments")
+    records = Erp.open(spark, folder).csv_records.filter(F.col("table_name") == "payments")
     good, bad = loading.separate_bad_records(records, StructType.fromDDL(PAYMENTS), ["record_id"])
     stored = Warehouse(spark, target).store_all({"payments": good, "payments_quarantine": bad})
     loaded = stored["payments"].select(

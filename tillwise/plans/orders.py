@@ -11,7 +11,7 @@ from tillwise.sources.erp import Erp
 def order_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The order table's size, period, value range and gaps, and its mean without unfinished orders."""
     return profiling.table_profile(
-        Erp.from_parquet(spark, folder, as_stored=True).orders,
+        Erp.open(spark, folder, as_stored=True).orders,
         timestamp="created_at",
         value="total",
         subsets={"effective": F.col("status").isin(*EFFECTIVE_STATUSES)},
@@ -21,30 +21,36 @@ def order_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_total_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles and spread of order totals, to judge outliers and skew."""
-    distribution = profiling.value_distribution(Erp.from_parquet(spark, folder).orders, "total")
+    distribution = profiling.value_distribution(Erp.open(spark, folder).orders, "total")
     return profiling.with_mean_median_gap(distribution, "total")
 
 
+def order_total_outliers(spark: SparkSession, folder: str, reach: float = 3.0) -> DataFrame:
+    """Orders whose total lies far outside the quartiles, and so pulls the means."""
+    orders = Erp.open(spark, folder).orders.withColumnRenamed("id", "order_id")
+    return profiling.outliers(orders.select("order_id", "customer_id", "total"), "total", reach)
+
+
 def approx_order_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of order totals per channel and year, from one pass."""
-    orders = Erp.from_parquet(spark, folder).orders.withColumn("year", F.year("created_at"))
+    orders = Erp.open(spark, folder).orders.withColumn("year", F.year("created_at"))
     return profiling.approximate_percentiles(orders, ["channel", "year"], "total")
 
 
 def missing_salesperson_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders without a salesperson per channel, to see whether the channel explains them."""
-    orders = Erp.from_parquet(spark, folder).orders
+    orders = Erp.open(spark, folder).orders
     counts = profiling.nulls_by_group(orders, "channel", "salesperson_id")
     return counts.withColumnRenamed("n", "n_orders")
 
 
 def order_status_share(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per status with their share, to see how many are cancelled or drafts."""
-    orders = Erp.from_parquet(spark, folder).orders
+    orders = Erp.open(spark, folder).orders
     return profiling.value_share(orders, "status").withColumnRenamed("n", "n_orders")
 
 
 def orders_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per calendar year."""
-    orders = Erp.from_parquet(spark, folder).orders
+    orders = Erp.open(spark, folder).orders
     return profiling.count_by_year(orders, "created_at").withColumnRenamed("n", "n_orders")

@@ -21,6 +21,17 @@ SELECT count(total) AS n, min(total) AS min_total,
     mean_total / nullif(median, 0) - 1 AS mean_median_gap
 FROM erp_orders"""
 
+ORDER_TOTAL_OUTLIERS = """
+WITH cents AS (
+    SELECT quantile_cont((total * 100)::BIGINT, 0.25) AS lower,
+        quantile_cont((total * 100)::BIGINT, 0.75) AS upper,
+        4 * lower - 3 * upper AS low, 4 * upper - 3 * lower AS high
+    FROM erp_orders
+)
+SELECT id AS order_id, customer_id, total, if(total * 100 < low, 'low', 'high') AS side,
+    if(side = 'low', low, high) / 100 AS fence
+FROM erp_orders, cents WHERE total * 100 NOT BETWEEN low AND high"""
+
 MISSING_SALESPERSON_BY_CHANNEL = """
 SELECT channel, count(*) AS n_orders, count(*) - count(salesperson_id) AS n_missing
 FROM erp_orders GROUP BY ALL"""

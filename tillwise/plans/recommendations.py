@@ -31,7 +31,7 @@ def recommendation_table(sales: DataFrame, k: int = EXPORTED_LIST_LENGTH) -> Dat
 
 def customer_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Which customer has bought which product name: the relation that recommendations rest on."""
-    return similarity.interactions(sales_lines(Erp.from_parquet(spark, folder)))
+    return similarity.interactions(sales_lines(Erp.open(spark, folder)))
 
 
 def interaction_matrix_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def similar_products_report(
     The size of the matrix and the badly named products with their buyers are stored beside it,
     as ``MATRIX_STATS_TABLE`` and ``INVALID_NAMES_TABLE``.
     """
-    erp, warehouse = Erp.from_parquet(spark, folder), Warehouse(spark, target)
+    erp, warehouse = Erp.open(spark, folder), Warehouse(spark, target)
     bought = materialize(sales_lines(erp).select("customer_id", "product_id", "product").distinct())
     pairs = materialize(similarity.interactions(bought))
     warehouse.store(MATRIX_STATS_TABLE, similarity.interaction_stats(pairs))
@@ -80,13 +80,13 @@ def export_recommendation_table(
     spark: SparkSession, folder: str, k: int = EXPORTED_LIST_LENGTH, target: str | None = None
 ) -> DataFrame:
     """Replace the dashboard's table of every product's most similar products."""
-    rows = recommendation_table(sales_lines(Erp.from_parquet(spark, folder)), k)
+    rows = recommendation_table(sales_lines(Erp.open(spark, folder)), k)
     return Warehouse(spark, target).store(RECOMMENDATION_TABLE, rows)
 
 
 def clean_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Every product's most similar products, never including a badly named one."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     baskets = Baskets.index(
         similarity.interactions(sales_lines(erp)),
         exclude=audits.badly_named_products(erp.products, erp.categories),
@@ -96,7 +96,7 @@ def clean_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 def bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Products that share orders, which tells a real buying relation from mere reach."""
-    sales = sales_lines(Erp.from_parquet(spark, folder), catalogue_first=True)
+    sales = sales_lines(Erp.open(spark, folder), catalogue_first=True)
     baskets = Baskets.index(similarity.interactions(sales, "order_id"), "order_id")
     return similarity.neighbour_lists(baskets, k)
 
@@ -117,7 +117,7 @@ def recommendation_holdout(
     spark: SparkSession, folder: str, train_end: date = TRAIN_END, k: int = OFFERS_PER_CUSTOMER
 ) -> DataFrame:
     """Whether offers by similarity foresee later purchases better than the best sellers do."""
-    purchases = PurchaseSplit.at(sales_lines(Erp.from_parquet(spark, folder)), train_end)
+    purchases = PurchaseSplit.at(sales_lines(Erp.open(spark, folder)), train_end)
     baskets = Baskets.index(purchases.training)
     offers = {
         "similar": recommend.similar_product_offers(baskets, k),
@@ -130,13 +130,30 @@ def learned_recommendations(
     spark: SparkSession, folder: str, train_end: date = TRAIN_END, k: int = OFFERS_PER_CUSTOMER
 ) -> DataFrame:
     """New products for each customer from learned taste groups; logs their later hits."""
-    purchases = PurchaseSplit.at(sales_lines(Erp.from_parquet(spark, folder)), train_end)
-    baskets = Baskets.index(purchases.training)
-    learned = materialize(tastes.taste_offers(baskets, tastes.learn_taste_groups(baskets), k))
-    offers = {"learned": learned, "popular": recommend.best_seller_offers(baskets, k)}
-    for method in recommend.hit_rates(offers, purchases.held_out()).head(len(offers)):
+    offers, hits = _learn_and_judge(spark, folder, train_end, k)
+    for method in hits.collect():
         log.info("recommendation hits: %s", method.asDict())
-    return learned
+    return offers
+
+
+def learned_recommendation_hits(
+    spark: SparkSession, folder: str, train_end: date = TRAIN_END, k: int = OFFERS_PER_CUSTOMER
+) -> DataFrame:
+    """How many later purchases the taste groups foresaw, beside the best sellers' number."""
+    return _learn_and_judge(spark, folder, train_end, k)[1]
+
+
+def _learn_and_judge(
+    spark: SparkSession, folder: str, train_end: date, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """The learned offers, and one row of hits each for them and for the best sellers."""
+    purchases = PurchaseSplit.at(sales_lines(Erp.open(spark, folder)), train_end)
+    baskets = Baskets.index(purchases.training)
+    best_sellers = materialize(recommend.best_seller_candidates(baskets, k))
+    groups = tastes.learn_taste_groups(baskets)
+    learned = materialize(tastes.taste_offers(baskets, groups, best_sellers, k))
+    offers = {"learned": learned, "popular": recommend.best_offers(baskets, best_sellers, k)}
+    return learned, recommend.hit_rates(offers, purchases.held_out())
 
 
 def _customer_baskets(spark: SparkSession, folder: str) -> Baskets:

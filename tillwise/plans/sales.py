@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import measures
 from tillwise.operators.star import dim_customers, sales_lines
 from tillwise.sources.erp import Erp
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "dashboard_sales_summary"
@@ -12,55 +13,55 @@ SUMMARY_TABLE = "dashboard_sales_summary"
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures: lines, orders, customers, revenue, cost, margin and margin rate."""
-    return measures.sales_kpis(sales_lines(Erp.from_parquet(spark, folder), catalogue_first=True))
+    return measures.sales_kpis(sales_lines(Erp.open(spark, folder), catalogue_first=True))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin month by month."""
-    return measures.monthly_sales(sales_lines(Erp.from_parquet(spark, folder)))
+    return measures.monthly_sales(sales_lines(Erp.open(spark, folder)))
 
 
 def channel_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and share of revenue per sales channel."""
-    return measures.channel_sales(sales_lines(Erp.from_parquet(spark, folder)))
+    return measures.channel_sales(sales_lines(Erp.open(spark, folder)))
 
 
 def product_margin_ranking(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The products that earn the most margin."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return measures.product_margin_ranking(sales_lines(erp), erp.products, erp.categories, k)
 
 
 def category_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Margin and margin rate per category, and how far the rates spread."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return measures.category_margin(sales_lines(erp), erp.categories)
 
 
 def category_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by the units that all customers bought."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return measures.category_consumption(sales_lines(erp), erp.categories)
 
 
 def category_tree_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and margin rolled up the category hierarchy."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     return measures.category_tree_sales(sales_lines(erp), erp.categories)
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of different buyers per category, by year and overall."""
-    return measures.approximate_buyers(sales_lines(Erp.from_parquet(spark, folder)))
+    return measures.approximate_buyers(sales_lines(Erp.open(spark, folder)))
 
 
 def dashboard_sales_summary(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Store the measures for every combination of the year, channel, category and state filters."""
-    erp = Erp.from_parquet(spark, folder)
-    states = dim_customers(erp.customers, erp.addresses).select("customer_id", "state")
+    erp = Erp.open(spark, folder)
     # The state is looked up once per order rather than once per line.
+    states = materialize(dim_customers(erp.customers, erp.addresses).select("customer_id", "state"))
     located = erp.replacing(erp_orders=erp.orders.join(states, "customer_id", "left"))
     summary = measures.sales_summary(sales_lines(located, catalogue_first=True), erp.categories)
     return Warehouse(spark, target).store(SUMMARY_TABLE, summary)

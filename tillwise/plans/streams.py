@@ -72,7 +72,7 @@ def stream_customer_metrics(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Each customer's revenue, frequency and mean order value as orders change and move."""
-    warehouse, erp = Warehouse(spark, target), Erp.from_parquet(spark, folder)
+    warehouse, erp = Warehouse(spark, target), Erp.open(spark, folder)
     updates = read_stream(spark, folder, "erp_order_updates", files_per_batch)
     orders.keep_customer_metrics(erp.orders, updates, warehouse).awaitTermination()
     return orders.read_customer_metrics(warehouse)
@@ -85,7 +85,7 @@ def stream_fact_sales(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The sales fact from separate streams of orders and lines, whichever arrives first."""
-    warehouse, erp = Warehouse(spark, target), Erp.from_parquet(spark, folder)
+    warehouse, erp = Warehouse(spark, target), Erp.open(spark, folder)
     headers = read_stream(spark, folder, "erp_orders", files_per_batch)
     items = read_stream(spark, folder, "erp_order_items", files_per_batch)
     sales.keep_fact_sales(headers, items, erp, warehouse).awaitTermination()
@@ -100,7 +100,7 @@ def stream_demand_forecast(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Next month's moving-average forecast for every product name as order lines arrive."""
-    warehouse, erp = Warehouse(spark, target), Erp.from_parquet(spark, folder)
+    warehouse, erp = Warehouse(spark, target), Erp.open(spark, folder)
     items = read_stream(spark, folder, "erp_order_items", files_per_batch)
     sales.keep_demand_forecast(items, erp, warehouse).awaitTermination()
     return warehouse[sales.NEXT_MONTH_FORECAST].read()
@@ -115,7 +115,7 @@ def stream_similar_products(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """An anchor product's most similar products as purchases arrive."""
-    warehouse, erp = Warehouse(spark, target), Erp.from_parquet(spark, folder)
+    warehouse, erp = Warehouse(spark, target), Erp.open(spark, folder)
     items = read_stream(spark, folder, "erp_order_items", files_per_batch)
     sales.keep_similar_products(items, erp, warehouse, anchor, k).awaitTermination()
     return warehouse[sales.SIMILAR_PRODUCTS].read()

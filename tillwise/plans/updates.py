@@ -20,7 +20,7 @@ def merge_order_updates(spark: SparkSession, folder: str, target: str | None = N
 
     Only versions that win are written, so applying the same updates again changes nothing.
     """
-    erp, orders = Erp.from_parquet(spark, folder), Warehouse(spark, target)[ORDERS_TABLE]
+    erp, orders = Erp.open(spark, folder), Warehouse(spark, target)[ORDERS_TABLE]
     if not orders.exists():
         orders.replace(original_versions(erp.orders))
     winners = materialize(effective_updates(orders.read(), erp.order_updates))
@@ -37,7 +37,7 @@ def incremental_fact_refresh(
     An order's lines are replaced by its id, so one that moves to another date leaves none
     behind. Its version is recorded last: a run that stops early redoes the same replacement.
     """
-    erp, warehouse = Erp.from_parquet(spark, folder), Warehouse(spark, target)
+    erp, warehouse = Erp.open(spark, folder), Warehouse(spark, target)
     fact, versions = warehouse[FACT_TABLE], warehouse[FACT_VERSIONS_TABLE]
     if not versions.exists():
         originals = original_versions(erp.orders.select("id", "updated_at"))

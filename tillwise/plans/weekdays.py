@@ -14,14 +14,14 @@ def weekday_sales_average(
     spark: SparkSession, folder: str, channel: str = STORE_CHANNEL
 ) -> DataFrame:
     """Mean daily sales per weekday, weakest first, beside the mean that skips empty days."""
-    averages = calendars.weekday_average(Erp.from_parquet(spark, folder).orders, channel)
+    averages = calendars.weekday_average(Erp.open(spark, folder).orders, channel)
     name = label(F.col("dow"), WEEKDAY_NAMES).alias("weekday_name")
     return averages.select("dow", name, *averages.columns[1:]).orderBy("avg_all_days", "dow")
 
 
 def weekday_rank_shift(spark: SparkSession, folder: str, channel: str = STORE_CHANNEL) -> DataFrame:
     """How each weekday's rank changes once days without sales are counted."""
-    averages = calendars.weekday_average(Erp.from_parquet(spark, folder).orders, channel)
+    averages = calendars.weekday_average(Erp.open(spark, folder).orders, channel)
     return calendars.weekday_rank_shift(averages)
 
 
@@ -29,7 +29,7 @@ def location_weekday_average(
     spark: SparkSession, folder: str, channel: str = STORE_CHANNEL
 ) -> DataFrame:
     """Each store's weekday means over its own trading period, with its weakest day flagged."""
-    erp = Erp.from_parquet(spark, folder)
+    erp = Erp.open(spark, folder)
     by = ["location_id"]
     averages = calendars.weekday_average(erp.orders.filter(F.isnotnull("location_id")), channel, by)
     flagged = calendars.flag_worst_weekday(averages, by)

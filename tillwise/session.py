@@ -6,6 +6,8 @@ RUNTIME_DEFAULTS = {
     # One best seller or one fleet customer can hold a third of a join's rows. Without this,
     # adaptive execution leaves such a partition whole whenever splitting costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so loading a wide table would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No order is ever too late, so streaming state never expires and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -66,9 +66,14 @@ CORE_TABLES = (
 )
 
 
+def native_name(table: str) -> str:
+    """The name that a table has inside the ERP."""
+    return "product_variants" if table == "erp_variants" else table.removeprefix("erp_")
+
+
 def export_names(table: str) -> tuple[str, str]:
-    """The names that a table's export may have: its own, or the one it has inside the ERP."""
-    return table, "product_variants" if table == "erp_variants" else table.removeprefix("erp_")
+    """The names that a table's export may go by."""
+    return table, native_name(table)
 
 
 def schema_of(table: str) -> StructType:
@@ -116,26 +121,23 @@ class Erp:
         self.table = table
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, as_stored: bool = False) -> "Erp":
-        """Tables kept as ``<folder>/<table>.parquet``, read with the columns in ``SCHEMAS``.
+    def open(cls, spark: SparkSession, folder: str, as_stored: bool = False) -> "Erp":
+        """The tables in a folder: each is ``<table>.parquet``, or a table of a ``Warehouse``.
 
-        ``as_stored`` takes the columns from the files instead, at the cost of a job per table.
+        Parquet files are read with the columns in ``SCHEMAS``. ``as_stored`` takes the columns
+        from the files instead, at the cost of a job per table.
         """
-        tune(spark)
-
-        def read(name: str) -> DataFrame:
-            reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
-            return reader.parquet(f"{folder}/{name}.parquet")
-
-        return cls(read)
-
-    @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> "Erp":
-        """Tables that were loaded from CSV exports, under either of their ``export_names``."""
+        warehouse = Warehouse(spark, folder)
 
         def read(name: str) -> DataFrame:
-            stored = next((n for n in export_names(name) if warehouse[n].exists()), name)
-            return conform(warehouse[stored].read(), name)
+            files = warehouse.root / f"{name}.parquet"
+            if files.exists():
+                reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
+                return reader.parquet(files.path)
+            for loaded_as in export_names(name):
+                if warehouse[loaded_as].exists():
+                    return conform(warehouse[loaded_as].read(), name)
+            raise FileNotFoundError(f"{folder} holds no table {name}")
 
         return cls(read)
 

@@ -18,7 +18,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, as a scratch Parquet table, and return a scan of that table.
 
     Besides cutting the lineage, this tells the planner the result's real size, so later joins
-    broadcast it when it is small and shuffle it when it is not.
+    broadcast it when it is small and shuffle it when it is not. It also lets adaptive execution
+    split a hot key in those joins, which it cannot when one side comes straight from an aggregate.
     """
     spark = frame.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"

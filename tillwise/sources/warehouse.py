@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.concurrency import run_each
 from tillwise.session import tune
+from tillwise.skew import per_key
 from tillwise.sources.files import Location, OwnFolder
 from tillwise.sources.scratch import new_scratch_folder
 
@@ -32,13 +33,17 @@ MAX_PENDING_UPSERTS = 32
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Written rows: main folders, then folders whose rows replace earlier ones by ``key``."""
+    """Written rows: main folders, then folders whose rows replace earlier ones by ``key``.
+
+    A stream's write also records its ``batch``, and the version that this batch started from.
+    """
 
     schema: dict
     folders: list[str]
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     batch: str | None = None
+    version_before_batch: int = 0
 
 
 class Table:
@@ -63,10 +68,9 @@ class Table:
 
     def read_before_batch(self, like: DataFrame) -> DataFrame:
         """The rows as they were before the running batch; empty and shaped ``like`` if new."""
-        version = self.version()
-        snapshot = self._snapshot(version)
+        snapshot = self._snapshot(self.version())
         if self._is_from_this_batch(snapshot):
-            snapshot = self._snapshot(version - 1)
+            snapshot = self._snapshot(snapshot.version_before_batch)
         return self._rows(snapshot) if snapshot else like.limit(0)
 
     def stage(self, rows: DataFrame) -> Snapshot:
@@ -83,7 +87,7 @@ class Table:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make staged rows the table's whole content."""
-        content = json.dumps(dataclasses.asdict(snapshot) | {"batch": self._batch})
+        content = json.dumps(dataclasses.asdict(snapshot))
         self._version_file(self.version() + 1).create_atomically(content)
         for name in snapshot.folders + snapshot.upserts:
             self._unpublished.pop(name, None)
@@ -114,20 +118,27 @@ class Table:
         """Bring the table into one plain Parquet folder, unless it is, and return that folder."""
         current = self._current()
         if len(current.folders) > 1 or current.upserts:
-            if current.batch:
-                raise ValueError("a table that a stream maintains must be copied, not compacted")
-            current = self.stage(self._rows(current))
+            folders = self.stage(self._rows(current)).folders
+            current = dataclasses.replace(current, folders=folders, upserts=[])
             self.publish(current)
         return (self._location / "data" / current.folders[0]).qualified()
 
+    def folders_in_use(self) -> set[str]:
+        """The folders under ``data`` that a clean-up must keep for readers and for a replay."""
+        current = self._current()
+        before = self._snapshot(current.version_before_batch) if current.batch else None
+        return {name for kept in (current, before) if kept for name in kept.folders + kept.upserts}
+
     def _write(self, rows: DataFrame, combine: Callable[[Snapshot, Snapshot], Snapshot]) -> None:
         # Even a replayed batch is computed in full, because that is what saves a stream's state.
         staged = self.stage(rows)
-        current = self._snapshot(self.version())
+        version = self.version()
+        current = self._snapshot(version)
         if self._is_from_this_batch(current):
             self.discard(staged)
-        else:
-            self.publish(combine(current, staged) if current else staged)
+            return
+        combined = combine(current, staged) if current else staged
+        self.publish(dataclasses.replace(combined, batch=self._batch, version_before_batch=version))
 
     def _current(self) -> Snapshot:
         snapshot = self._snapshot(self.version())
@@ -142,7 +153,7 @@ class Table:
             return main
         changes = [reader.parquet(self._data_path(folder)) for folder in snapshot.upserts]
         newest = _newest_by_key(changes, snapshot.key)
-        kept = main.join(newest.select(snapshot.key).distinct(), snapshot.key, "left_anti")
+        kept = main.join(per_key(newest, snapshot.key), snapshot.key, "left_anti")
         return kept.unionByName(newest).select(main.columns)
 
     def _is_from_this_batch(self, snapshot: Snapshot | None) -> bool:
@@ -198,5 +209,5 @@ def _newest_by_key(changes: list[DataFrame], key: list[str]) -> DataFrame:
         return changes[0]
     numbered = [rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes)]
     history = reduce(DataFrame.unionByName, numbered)
-    newest = history.groupBy(key).agg(F.max("_change").alias("_change"))
+    newest = per_key(history, key, F.max("_change").alias("_change"))
     return history.join(newest, [*key, "_change"], "left_semi").drop("_change")

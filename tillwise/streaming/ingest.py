@@ -19,7 +19,7 @@ def keep_loading(
 ) -> StreamingQuery:
     """Append the good records of ``stream_csv_lines`` to ``table``, each file exactly once.
 
-    The others go to ``<table>_quarantine`` with their file, place, raw text and reason.
+    The others go to ``<table>_quarantine`` with their file, line, raw text and reason.
     """
 
     def load(batch: DataFrame, tables: Warehouse) -> None:
