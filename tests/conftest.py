@@ -11,10 +11,12 @@ from tillwise import Warehouse, get_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    session = get_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(home / "catalog")},
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(home / "catalog"),
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(home / "checkpoints"))

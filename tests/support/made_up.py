@@ -138,7 +138,7 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
             for n, name in enumerate(names, start=1)
         ],
         "erp_categories": [
-            master(n, name=one_of(f"Group {n}", "Parts", None), parent_category_id=key(N_CATEGORIES))
+            master(n, name=one_of(f"Line {n}", "Parts", None), parent_category_id=key(N_CATEGORIES))
             for n in range(1, N_CATEGORIES + 1)
         ],
         "erp_brands": [master(n, name=one_of("Acme", " Acme")) for n in range(1, 4)],
@@ -169,7 +169,8 @@ def _csv_records(dice: random.Random) -> list[dict]:
     for file_id, (table, kinds, n_records) in enumerate(files):
         first, *others = kinds
         header = ",".join([f'" {first}"', *[f"{name} " for name in others]])
-        for line_no, text in enumerate([header, *[record(kinds) for _ in range(n_records)]], start=1):
+        texts = [header, *[record(kinds) for _ in range(n_records)]]
+        for line_no, text in enumerate(texts, start=1):
             records.append(
                 {"record_id": len(records), "table_name": table, "file_id": file_id}
                 | {"line_no": line_no, "csv_text": text}

@@ -51,7 +51,7 @@ def test_report_is_complete_when_every_export_is_refused(spark, tmp_path):
 def test_schema_file_can_be_run_repeatedly(spark, tmp_path):
     folder = write_files(tmp_path / "in", EXPORTS)
     columns = exports.infer_csv_schemas(spark, folder, str(tmp_path / "out"))
-    types = [row.column_type for row in columns.filter("table_name = 'order'").sort("ordinal").collect()]
+    types = [row.column_type for row in sorted(columns.collect()) if row.table_name == "order"]
     assert types == ["INTEGER", "TEXT", "TEXT", "NUMERIC", "BOOLEAN", "DATE"]
 
     statements = (tmp_path / "out" / exports.SCHEMA_FILE).read_text().split(";\n")[:-1]
@@ -94,7 +94,8 @@ def test_stock_movements_load_faithfully(spark, tmp_path):
     files = {"stock_movements.csv": MOVEMENTS_HEADER + MOVEMENT * 2, "other.csv": "x\n1\n"}
     loaded = exports.load_stock_movements(spark, write_files(tmp_path, files))
     note, moment = ' a "b"\nc\\', datetime(2024, 1, 5, 10)
-    assert rows_of(loaded) == [(1, 2, 3, "in", Decimal("1.001"), "", None, None, note, moment, None)] * 2
+    expected = (1, 2, 3, "in", Decimal("1.001"), "", None, None, note, moment, None)
+    assert rows_of(loaded) == [expected] * 2
 
 
 @pytest.mark.parametrize(
@@ -123,7 +124,7 @@ def test_a_missing_export_does_not_empty_its_table(spark, tmp_path, warehouse):
         assert warehouse["stock_movements"].read().count() == n_stored
 
 
-def test_every_payment_is_either_loaded_or_quarantined(spark, untidy_folder, untidy_rows, warehouse):
+def test_every_payment_is_loaded_or_quarantined(spark, untidy_folder, untidy_rows, warehouse):
     for _ in range(2):
         exports.load_payments_with_quarantine(spark, untidy_folder, warehouse.root.path)
     records = {

@@ -1,4 +1,4 @@
-"""Learned models and estimates, judged against exact answers and held-out data."""
+"""Learned models and estimates, checked against exact answers and held-out data."""
 
 import random
 from collections import Counter, defaultdict
@@ -67,7 +67,8 @@ def test_estimated_buyers_are_close_to_exact_counts(spark, folder):
 def test_segments_are_compact_and_settled(spark, folder):
     rows = customers.customer_segments(spark, folder).collect()
     eligible = "SELECT customer_id FROM erp_orders GROUP BY ALL HAVING avg(total) > 0"
-    assert sorted(r.customer_id for r in rows) == sorted(c for (c,) in sql_rows(eligible, folder) if c)
+    expected = [row for row in sql_rows(eligible, folder) if row != (None,)]
+    assert_same_rows([row[:1] for row in rows], expected)
 
     points = np.log([(row.frequency, row.avg_ticket) for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -91,7 +92,7 @@ def test_each_of_few_distinct_points_gets_its_own_segment(spark, n_points):
 def test_demand_model_beats_the_moving_average(spark, folder):
     forecasts = demand.learned_demand_forecast(spark, folder)
     assert_matches_sql(forecasts.drop("forecast"), demand_sql.TEST_MONTH_BASELINES, folder)
-    actual, baseline, forecast = np.array(rows_of(forecasts.select("actual", "baseline", "forecast"))).T
+    actual, baseline, forecast = np.array(rows_of(forecasts.drop("product", "month"))).T
     assert np.isfinite(forecast).all() and (forecast >= 0).all()
 
     errors = (len(actual), abs(actual - forecast).mean(), abs(actual - baseline).mean())

@@ -39,7 +39,8 @@ def test_percentiles_equal_numpy_when_one_value_is_very_common(spark):
     values = [dice.choice([50, dice.randrange(1000), dice.randrange(100)]) for _ in range(2001)]
     shares = {f"p{n}": n / 100 for n in (0, 1, 33, 50, 77, 100)}
     row = value_distribution(frame(spark, "v int", [(v,) for v in values]), "v", shares).first()
-    assert [row[name] for name in shares] == pytest.approx(np.quantile(values, list(shares.values())))
+    expected = np.quantile(values, list(shares.values()))
+    assert [row[name] for name in shares] == pytest.approx(expected)
     assert row.stddev_v == pytest.approx(np.std(values, ddof=1))
 
 
@@ -61,7 +62,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     star = [(3000, n) for n in range(3001, 3100)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-3, -1)]
     members = defaultdict(list)
-    for row in connected_components(frame(spark, "node bigint, other bigint", chain + star + ring)).collect():
+    links = frame(spark, "node bigint, other bigint", chain + star + ring)
+    for row in connected_components(links).collect():
         members[row.component].append(row.node)
     expected = [[-3, -2, -1], list(range(2001)), list(range(3000, 3100))]
     assert sorted(map(sorted, members.values())) == expected

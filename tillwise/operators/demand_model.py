@@ -1,7 +1,7 @@
 """One demand model for the whole catalogue that, unlike a moving average, sees the seasons.
 
 A month's forecast is a linear blend of the product's recent levels, each moved to that month by
-its category's seasonal pattern. The blend minimises absolute error, the measure it is judged by.
+its category's seasonal pattern. The blend minimises absolute error, which is also how it is scored.
 Squared error would overshoot on the many products that sell nothing in most months.
 """
 
@@ -82,9 +82,8 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
         F.min("month").alias("first_month"), F.min("category_id").alias("category_id")
     )
     first_fitted = F.add_months(month_start(F.lit(split.train_end)), 1 - FITTED_MONTHS)
-    months = F.sequence(
-        F.add_months(first_fitted, -LOOKBACK_MONTHS), F.lit(split.test_end), F.expr("INTERVAL 1 MONTH")
-    )
+    first_needed = F.add_months(first_fitted, -LOOKBACK_MONTHS)
+    months = F.sequence(first_needed, F.lit(split.test_end), F.expr("INTERVAL 1 MONTH"))
     series = (
         products.withColumn("month", F.explode(months))
         .filter(month >= F.col("first_month"))

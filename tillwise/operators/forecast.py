@@ -86,8 +86,9 @@ def walk_forward(series: DataFrame, window: int = WINDOW) -> DataFrame:
     history = (
         Window.partitionBy("product", F.isnull("split")).orderBy("month").rowsBetween(-window, -1)
     )
+    window_units = F.when(_is_test(), or_zero(F.sum("actual").over(history)))
     return (
-        series.withColumn("window_units", F.when(_is_test(), or_zero(F.sum("actual").over(history))))
+        series.withColumn("window_units", window_units)
         .withColumn("forecast", moving_average(F.col("window_units"), window))
         .withColumn("abs_error", F.abs(F.col("actual") - F.col("forecast")).cast(UNITS))
     )

@@ -129,7 +129,8 @@ def top_category_by_scenario(
     """The category that each scenario's cohort bought most, within that scenario's orders."""
     counts_in = F.array(*[F.when(_has_status(s), name) for name, s in scenarios.items()])
     members = sensitivity.select("scenario", "customer_id")
-    bought = sales.join(members, "customer_id").filter(F.array_contains(counts_in, F.col("scenario")))
+    is_counted = F.array_contains(counts_in, F.col("scenario"))
+    bought = sales.join(members, "customer_id").filter(is_counted)
     units = units_by_category(bought, categories, ["scenario"])
     return top_k_per_group(units, ["scenario"], 1, _most_units_first()).drop("rank")
 

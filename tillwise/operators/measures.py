@@ -154,7 +154,11 @@ def sales_summary(sales: DataFrame, categories: DataFrame) -> DataFrame:
     n_orders = F.when(all_categories, F.sum("n_first_parts")).otherwise(F.sum("n_parts"))
     return (
         cells.cube(*OMITTED_FLAGS)
-        .agg(omitted.alias("omitted"), n_orders.alias("n_orders"), *_money_sums("revenue", "margin"))
+        .agg(
+            omitted.alias("omitted"),
+            n_orders.alias("n_orders"),
+            *_money_sums("revenue", "margin"),
+        )
         .select("omitted", *OMITTED_FLAGS, "n_orders", "revenue", "margin")
     )
 

@@ -15,7 +15,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(label: str, frames: Mapping[str | bool, DataFrame]) -> DataFrame:
     """``stack`` with a leading ``label`` column that tells which frame each row came from."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

@@ -61,12 +61,19 @@ def similar_product_offers(
     lists = materialize(neighbours.groupBy("code").agg(F.collect_list("entry").alias("entries")))
     # Each purchase also lists itself, without a similarity, to rule itself out in the same pass.
     purchase = F.struct(F.col("code").alias("other"), F.lit(None).alias("similarity"))
+    entries, is_small = F.concat("entries", F.array(purchase)), F.col("n_chunks") == 1
+    # Whole lists travel to their customer and are summed there. A large buyer's are instead sent
+    # entry by entry, each to a lane of its own product.
+    one_by_one = F.transform(entries, lambda entry: F.array(entry))
+    parcels = F.when(is_small, F.array(entries)).otherwise(one_by_one)
+    lane = F.when(~is_small, F.col("parcel")[0]["other"])
     scores = (
-        baskets.members.select("basket", "code")
-        .repartition(shuffle_partitions(lists.sparkSession), "basket", "code")
-        .join(lists, "code")
-        .select("basket", F.inline(F.concat("entries", F.array(purchase))))
-        .groupBy("basket", F.col("other").alias("code"))
+        baskets.members.join(lists, "code")
+        .withColumn("parcel", F.explode(parcels))
+        .select("basket", lane.alias("lane"), "parcel")
+        .repartition(shuffle_partitions(lists.sparkSession), "basket", "lane")
+        .select("basket", "lane", F.inline("parcel"))
+        .groupBy("basket", "lane", F.col("other").alias("code"))
         .agg(
             F.sum("similarity").cast("decimal(18,4)").alias("score"),
             F.bool_or(F.isnull("similarity")).alias("is_bought"),

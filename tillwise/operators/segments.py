@@ -42,11 +42,10 @@ def customer_segments(orders: DataFrame, k: int = 5, seed: int = 0) -> DataFrame
 def _best_model(points: DataFrame, k: int, seed: int, total_variance: float) -> KMeansModel:
     """Restart k-means until it fills every segment and fits well, and keep the best start."""
     n_fillable = points.limit(k).count()
+    k_means = KMeans(k=k, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
     starts = []
     for attempt in range(MAX_STARTS):
-        model = KMeans(
-            k=k, seed=seed + attempt, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment"
-        ).fit(points)
+        model = k_means.setSeed(seed + attempt).fit(points)
         n_empty = n_fillable - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / total_variance
         starts.append((n_empty, unexplained, model))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import MONEY_TOTAL
 from tillwise.functions.names import is_valid_product_name
+from tillwise.session import fits_broadcast
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 
@@ -36,9 +37,8 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
     columns; Spark reads only those that the caller uses. Revenue is the line's own total and
     margin is price less current cost, times quantity, so order discounts play no part.
 
-    Variants are joined to products on their own, so the lines are shuffled twice at most. They
-    meet their orders first. Choose ``catalogue_first`` to filter on products, or to group by
-    order afterwards, which then needs no further shuffle.
+    The lines are shuffled twice at most, and meet their orders first. Choose ``catalogue_first``
+    to filter on products, or to group by order afterwards, which then needs no further shuffle.
     """
     lines = erp.items.select(
         F.col("id").alias("item_id"),
@@ -49,13 +49,10 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
         F.col("line_total").alias("revenue"),
     )
     orders = erp.orders.withColumnRenamed("id", "order_id")
-    catalogue = erp.variants.select(F.col("id").alias("variant_id"), "product_id", "cost_price").join(
-        named(erp.products, "product", "category_id", "brand_id"), "product_id"
-    )
     if catalogue_first:
-        matched = lines.join(catalogue, "variant_id").join(orders, "order_id")
+        matched = _join_catalogue(lines, erp).join(orders, "order_id")
     else:
-        matched = lines.join(orders, "order_id").join(catalogue, "variant_id")
+        matched = _join_catalogue(lines.join(orders, "order_id"), erp)
     quantity, cost_price = F.col("quantity"), F.col("cost_price")
     return matched.withColumns(
         {
@@ -143,3 +140,16 @@ def dim_customers(customers: DataFrame, addresses: DataFrame) -> DataFrame:
 def dim_locations(locations: DataFrame) -> DataFrame:
     """Every store and warehouse, with its values unchanged."""
     return named(locations, "location", "location_type", "city", "state", "is_active")
+
+
+def _join_catalogue(lines: DataFrame, erp: Erp) -> DataFrame:
+    """Add variant and product without a shuffle of the lines if both are small, else with one.
+
+    Spark cannot estimate a join's size, so it would start shuffling the lines before learning
+    that a ready-joined catalogue is tiny.
+    """
+    variants = erp.variants.select(F.col("id").alias("variant_id"), "product_id", "cost_price")
+    products = named(erp.products, "product", "category_id", "brand_id")
+    if fits_broadcast(variants) and fits_broadcast(products):
+        return lines.join(variants, "variant_id").join(products, "product_id")
+    return lines.join(variants.join(products, "product_id"), "variant_id")

@@ -94,7 +94,8 @@ def _regroup(purchases: DataFrame, groups: DataFrame, n_customers: int) -> DataF
         .groupBy("basket", "group")
         .agg(F.sum(vote).alias("votes"))
     )
-    return top_k_per_group(votes, ["basket"], 1, [F.desc("votes"), "group"]).select("basket", "group")
+    winners = top_k_per_group(votes, ["basket"], 1, [F.desc("votes"), "group"])
+    return winners.select("basket", "group")
 
 
 def _group_sizes(groups: DataFrame) -> DataFrame:

@@ -72,8 +72,11 @@ def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
 def label_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Recased and padded labels, which the reports count apart because they compare exactly."""
     erp = Erp.open(spark, folder)
-    variants = run_each(spark, LABELS, lambda name: audits.label_variants(erp.table(name), LABELS[name]))
-    return stack_labelled("table_name", variants)
+
+    def audit(table: str) -> DataFrame:
+        return audits.label_variants(erp.table(table), LABELS[table])
+
+    return stack_labelled("table_name", run_each(spark, LABELS, audit))
 
 
 def invalid_name_audit(spark: SparkSession, folder: str) -> DataFrame:

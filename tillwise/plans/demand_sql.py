@@ -59,7 +59,8 @@ FROM backtest"""
 
 FORECAST_BIAS = f"""
 WITH {_BACKTEST}
-SELECT product, sum(actual)::BIGINT AS actual_total, sum(forecast)::DECIMAL(18, 2) AS forecast_total,
+SELECT product, sum(actual)::BIGINT AS actual_total,
+    sum(forecast)::DECIMAL(18, 2) AS forecast_total,
     (forecast_total - actual_total)::DOUBLE / nullif(actual_total, 0) AS bias
 FROM backtest WHERE split = 'test' GROUP BY product"""
 

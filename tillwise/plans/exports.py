@@ -37,7 +37,9 @@ def scan_csv_exports(spark: SparkSession, export_folder: str) -> DataFrame:
     return inference.scan_cells(read_csv_records(spark, export_folder))
 
 
-def infer_csv_schemas(spark: SparkSession, export_folder: str, target: str | None = None) -> DataFrame:
+def infer_csv_schemas(
+    spark: SparkSession, export_folder: str, target: str | None = None
+) -> DataFrame:
     """Infer each export's column types from all its cells, and write them as ``SCHEMA_FILE``."""
     columns = materialize(inference.infer_columns(read_csv_records(spark, export_folder)))
     schema_file = Warehouse(spark, target).root / SCHEMA_FILE
@@ -59,8 +61,16 @@ def ingest_csv_exports(
             load.discard()
         else:
             load.publish()
-    n_files = inference.header_records(records).groupBy("table_name").count()
-    return n_files.toDF("table_name", "n_files").join(_load_report(spark, loads), "table_name")
+
+    stored = {name: load.table.read() for name, load in loads.items() if not load.n_bad}
+    return (
+        inference.header_records(records)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("n_files"))
+        .join(_findings(spark, loads), "table_name")
+        .join(_read_back(spark, stored), "table_name", "left")
+        .fillna(0, ["n_rows", "n_null_cells"])
+    )
 
 
 def load_stock_movements(
@@ -131,21 +141,24 @@ def load_payments_with_quarantine(
     return set_aside.unionByName(loaded, allowMissingColumns=True)
 
 
-def _load_report(spark: SparkSession, loads: Mapping[str, loading.StagedLoad]) -> DataFrame:
-    """What each load found, with the rows and null cells read back from the published tables."""
-    findings = spark.createDataFrame(
-        [
-            (name, load.n_columns, load.n_records, load.n_bad, "refused" if load.n_bad else "loaded")
-            for name, load in loads.items()
-        ],
-        "table_name string, n_columns int, n_records bigint, n_bad bigint, status string",
+def _findings(spark: SparkSession, loads: Mapping[str, loading.StagedLoad]) -> DataFrame:
+    rows = [
+        (name, load.n_columns, load.n_records, load.n_bad, "refused" if load.n_bad else "loaded")
+        for name, load in loads.items()
+    ]
+    return spark.createDataFrame(
+        rows, "table_name string, n_columns int, n_records bigint, n_bad bigint, status string"
+    )
+
+
+def _read_back(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    if not tables:
+        return spark.createDataFrame([], "table_name string, n_rows bigint, n_null_cells bigint")
+    return (
+        stack_labelled("table_name", {name: _nulls_per_row(rows) for name, rows in tables.items()})
+        .groupBy("table_name")
+        .agg(F.count("*").alias("n_rows"), F.sum("n").alias("n_null_cells"))
     )
-    stored = {name: _nulls_per_row(load.table.read()) for name, load in loads.items() if not load.n_bad}
-    totals = ["n_rows", "n_null_cells"]
-    if not stored:
-        return findings.withColumns({name: F.lit(0).cast("bigint") for name in totals})
-    contents = stack_labelled("table_name", stored).groupBy("table_name").agg(F.count("*"), F.sum("n"))
-    return findings.join(contents.toDF("table_name", *totals), "table_name", "left").fillna(0, totals)
 
 
 def _nulls_per_row(table: DataFrame) -> DataFrame:

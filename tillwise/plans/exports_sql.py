@@ -29,7 +29,8 @@ CASE WHEN word = '' THEN 'BLANK'
     WHEN regexp_replace(lower(word), '\d+(_\d+)*', '0', 'g')
         SIMILAR TO '[+-]?((0|0\.|0\.0|\.0)(e[+-]?0)?|nan|inf|infinity)' THEN 'NUMERIC'
     WHEN word LIKE '0000%' THEN 'TEXT'
-    WHEN word SIMILAR TO '\d{4}(-\d\d?){2}' AND try_strptime(word, '%Y-%m-%d') IS NOT NULL THEN 'DATE'
+    WHEN word SIMILAR TO '\d{4}(-\d\d?){2}'
+        AND try_strptime(word, '%Y-%m-%d') IS NOT NULL THEN 'DATE'
     WHEN word SIMILAR TO '\d{4}(-\d\d?){2} \d\d?(:\d\d?){2}'
         AND try_strptime(word, '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'TIMESTAMP'
     ELSE 'TEXT' END"""
@@ -96,7 +97,8 @@ FROM typed_columns LEFT JOIN sizes USING (table_name, ordinal)"""
 INFERENCE_SAMPLE_AUDIT = f"""
 WITH {TYPED_CELLS},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name, ordinal ORDER BY file_id, line_no) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY table_name, ordinal ORDER BY file_id, line_no) AS place
     FROM cells
 )
 SELECT sample_size, table_name, column_name,
@@ -126,8 +128,8 @@ _PAYMENT_TYPES = "['bigint', 'bigint', 'text', 'int', 'decimal', 'text', 'time',
 LOAD_PAYMENTS_WITH_QUARANTINE = f"""
 WITH {FIELDS}, {DECLARED_LOAD.format(table="payments", types=_PAYMENT_TYPES, scale=2)}
 SELECT record_id,
-    CASE WHEN NOT is_complete THEN 'field_count' WHEN rejected > 0 THEN 'bad_value' ELSE 'loaded' END
-        AS outcome,
+    CASE WHEN NOT is_complete THEN 'field_count' WHEN rejected > 0 THEN 'bad_value'
+        ELSE 'loaded' END AS outcome,
     CASE WHEN is_complete THEN ['id', 'order_id', 'method', 'installments', 'amount', 'status',
         'paid_at', 'created_at', 'updated_at'][rejected] END AS bad_column,
     if(outcome = 'loaded', v[1], NULL)::BIGINT AS payment_id,

@@ -9,7 +9,7 @@ from tillwise.sources.erp import Erp
 
 
 def order_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The order table's size, period, value range and gaps, and its mean without unfinished orders."""
+    """The orders' number, period, value range and gaps, and their mean without unfinished ones."""
     return profiling.table_profile(
         Erp.open(spark, folder, as_stored=True).orders,
         timestamp="created_at",
@@ -20,7 +20,7 @@ def order_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_total_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact percentiles and spread of order totals, to judge outliers and skew."""
+    """Exact percentiles and spread of order totals, to assess outliers and skew."""
     distribution = profiling.value_distribution(Erp.open(spark, folder).orders, "total")
     return profiling.with_mean_median_gap(distribution, "total")
 

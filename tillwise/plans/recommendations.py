@@ -130,7 +130,7 @@ def learned_recommendations(
     spark: SparkSession, folder: str, train_end: date = TRAIN_END, k: int = OFFERS_PER_CUSTOMER
 ) -> DataFrame:
     """New products for each customer from learned taste groups; logs their later hits."""
-    offers, hits = _learn_and_judge(spark, folder, train_end, k)
+    offers, hits = _learn_and_test(spark, folder, train_end, k)
     for method in hits.collect():
         log.info("recommendation hits: %s", method.asDict())
     return offers
@@ -140,10 +140,10 @@ def learned_recommendation_hits(
     spark: SparkSession, folder: str, train_end: date = TRAIN_END, k: int = OFFERS_PER_CUSTOMER
 ) -> DataFrame:
     """How many later purchases the taste groups foresaw, beside the best sellers' number."""
-    return _learn_and_judge(spark, folder, train_end, k)[1]
+    return _learn_and_test(spark, folder, train_end, k)[1]
 
 
-def _learn_and_judge(
+def _learn_and_test(
     spark: SparkSession, folder: str, train_end: date, k: int
 ) -> tuple[DataFrame, DataFrame]:
     """The learned offers, and one row of hits each for them and for the best sellers."""

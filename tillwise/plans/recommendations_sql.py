@@ -26,9 +26,12 @@ _IS_CLEAN = f"""other NOT IN (
     SELECT product.name FROM erp_products product
     WHERE {BADLY_NAMED} AND category_id IN (SELECT id FROM erp_categories))"""
 _OFFERS = f"""
-lists AS (SELECT product, other, rounded, {_RANK} FROM matrix WHERE n_shared > 0 QUALIFY rank <= 20),
+lists AS (
+    SELECT product, other, rounded, {_RANK} FROM matrix WHERE n_shared > 0 QUALIFY rank <= 20
+),
 offers AS (
-    SELECT basket, row_number() OVER (PARTITION BY basket ORDER BY score DESC, product)::INT AS rank,
+    SELECT basket,
+        row_number() OVER (PARTITION BY basket ORDER BY score DESC, product)::INT AS rank,
         product, score
     FROM (
         SELECT basket, other AS product, sum(rounded)::DECIMAL(18, 4) AS score

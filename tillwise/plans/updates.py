@@ -47,7 +47,8 @@ def incremental_fact_refresh(
     changed = materialize(effective_updates(reflected, erp.order_updates))
     if not changed.isEmpty():
         items = within_key_range(erp.items, "order_id", changed.select("id"))
-        fact.upsert(fact_sales(erp.replacing(erp_orders=changed, erp_order_items=items)), ["order_id"])
+        lines = fact_sales(erp.replacing(erp_orders=changed, erp_order_items=items))
+        fact.upsert(lines, ["order_id"])
         versions.upsert(changed.select(reflected.columns), ["id"])
     return fact.read().select(
         "item_id",

@@ -1,6 +1,6 @@
 """Spark settings that the jobs rely on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_DEFAULTS = {
     # One best seller or one fleet customer can hold a third of a join's rows. Without this,
@@ -43,3 +43,9 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -47,7 +47,8 @@ def schema_script(schemas: Mapping[str, StructType]) -> str:
         columns = ",\n".join(
             f"  {quote_identifier(field.name)} {field.dataType.simpleString()}" for field in schema
         )
-        statements += [f"DROP TABLE IF EXISTS {table}", f"CREATE TABLE {table} (\n{columns}\n) USING parquet"]
+        statements.append(f"DROP TABLE IF EXISTS {table}")
+        statements.append(f"CREATE TABLE {table} (\n{columns}\n) USING parquet")
     return "".join(f"{statement};\n\n" for statement in statements)
 
 
@@ -64,7 +65,8 @@ def create_tables(
     for name, schema in schemas.items():
         table = _qualified_name(database, name)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        tables[name] = spark.catalog.createTable(table, root.new_folder().qualified(), "parquet", schema)
+        path = root.new_folder().qualified()
+        tables[name] = spark.catalog.createTable(table, path, "parquet", schema)
     return tables
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.forecast import WINDOW, monthly_demand, next_month_forecast
 from tillwise.operators.lookups import add_to_totals, within_key_range
+from tillwise.operators.ranking import stack_labelled
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH, interactions, similar_items
 from tillwise.operators.star import fact_sales, sales_lines
 from tillwise.sources.erp import Erp
@@ -78,7 +79,8 @@ def keep_demand_forecast(
     def add_demand(batch: DataFrame, tables: Warehouse) -> None:
         increments = materialize(monthly_demand(_batch_sales(erp, batch)))
         demand = tables[MONTHLY_DEMAND]
-        demand.upsert(add_to_totals(demand.read_before_batch(like=increments), increments, key), key)
+        earlier = demand.read_before_batch(like=increments)
+        demand.upsert(add_to_totals(earlier, increments, key), key)
         tables[NEXT_MONTH_FORECAST].replace(next_month_forecast(demand.read(), window))
 
     return start_stream(MONTHLY_DEMAND, items, warehouse, add_demand, interval)
@@ -124,7 +126,7 @@ def _overlap_increments(known: DataFrame, new: DataFrame, anchor: str) -> DataFr
     A buyer becomes shared with whichever comes last: their pair with the product, or with the
     anchor.
     """
-    pairs = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    pairs = stack_labelled("is_new", {False: known, True: new})
     anchor_buyers = pairs.filter(F.col("product") == anchor).select(
         "customer_id", F.col("is_new").alias("is_new_to_anchor")
     )
