@@ -18,6 +18,8 @@ FEATURES = ("quarter_level", "year_level", "root_year_level", "year_ago")
 FITTED_MONTHS = 24
 LOOKBACK_MONTHS = 13
 FITTING_PASSES = 5
+# A month beyond this multiple of the usual one is taken for a bulk order, not for a season.
+LARGEST_SEASON = 3.0
 # Errors below this many units weigh the same, so an exact fit cannot take all the weight.
 SMALLEST_ERROR = 0.1
 
@@ -118,13 +120,14 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
 
 
 def _seasons(demand: DataFrame) -> DataFrame:
-    """``season``: a category's demand in a ``month_of_year``, relative to its average month.
+    """``season``: a category's demand in a ``month_of_year``, relative to its usual month.
 
     A pattern is kept only as far as it repeats. It is flattened by the share of its variation
     that the differences between years would explain, and entirely if there is a single year.
     """
     units = F.greatest("units", F.lit(1))
-    share = units / F.avg(units).over(Window.partitionBy("category_id", F.year("month")))
+    usual = F.median(units).over(Window.partitionBy("category_id", F.year("month")))
+    share = F.least(units / usual, F.lit(LARGEST_SEASON))
     category = Window.partitionBy("category_id")
     by_chance = ratio(F.avg("noise").over(category), F.var_samp("pattern").over(category))
     reliability = F.greatest(1 - by_chance, F.lit(0.0))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.skew import per_key
+
 
 def within_key_range(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``column`` lies between the least and the greatest of one column of keys.
@@ -17,6 +19,16 @@ def within_key_range(table: DataFrame, column: str, keys: DataFrame) -> DataFram
     return table.filter(F.col(column).between(F.lit(least), F.lit(greatest)))
 
 
+def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in a one-column frame.
+
+    If ``ids`` is stored and small, the table is sifted in its scan. An outer or anti join from
+    the batch straight to the table would have to shuffle the table instead.
+    """
+    wanted = per_key(ids.toDF("id"), ["id"])
+    return within_key_range(table, "id", ids).join(wanted, "id", "left_semi")
+
+
 def add_to_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in ``increments``, ready to upsert; other keys are left out."""
     touched = totals.join(increments, list(key), "left_semi").select(increments.columns)

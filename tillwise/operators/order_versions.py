@@ -8,7 +8,8 @@ however updates are repeated, reordered or split into batches.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.lookups import within_key_range
+from tillwise.operators.lookups import rows_with_ids
+from tillwise.sources.scratch import materialize
 
 
 def original_versions(orders: DataFrame) -> DataFrame:
@@ -26,12 +27,10 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 def effective_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The versions in ``updates`` that change ``stored``: new orders, and newer versions."""
-    current = within_key_range(stored, "id", updates.select("order_id")).select(
-        "id", _precedence().alias("stored")
-    )
+    latest = materialize(latest_versions(updates))
+    current = rows_with_ids(stored, latest.select("id")).select("id", _precedence().alias("stored"))
     return (
-        latest_versions(updates)
-        .join(current, "id", "left")
+        latest.join(current, "id", "left")
         .filter(F.isnull("stored") | (_precedence() > F.col("stored")))
         .drop("stored")
     )

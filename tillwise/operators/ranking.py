@@ -46,8 +46,8 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named amount, its sum over the group's rows up to and including this one.
 
-    ``order`` must have no ties within a group. Rows are cut into ranges, each range is summed
-    on its own, and the totals of the earlier ranges are added on.
+    ``by`` must have no nulls, and ``order`` no ties within a group. Rows are cut into ranges,
+    each range is summed on its own, and the totals of the earlier ranges are added on.
     """
     ranged = materialize(
         frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.session import tune
+from tillwise.sources.arrivals import arriving_files
 from tillwise.sources.warehouse import Warehouse
 
 _ORDER_DETAILS = """
@@ -91,9 +91,7 @@ def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow ``<folder>/<table>.parquet`` as a stream of the files that land in it."""
-    reader = tune(spark).readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).schema(SCHEMAS[table])
     # A plain path must be a folder; a one-name glob also matches a table kept as a single file.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

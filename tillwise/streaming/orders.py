@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.arithmetic import mean_of, money_sum
 from tillwise.operators.calendars import STORE_CHANNEL, channel_totals_by_day, zero_fill_days
-from tillwise.operators.lookups import add_to_totals, within_key_range
+from tillwise.operators.lookups import add_to_totals, rows_with_ids
 from tillwise.operators.order_versions import effective_updates, latest_versions, original_versions
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -59,7 +59,8 @@ def keep_customer_metrics(
     A batch takes each replaced version out of its customer's totals and adds the new one to its
     own customer's, so only those customers are rewritten. Read with ``read_customer_metrics``.
     """
-    versions = original_versions(orders.select("id", "customer_id", "total", "updated_at"))
+    details = ["customer_id", "total", "updated_at"]
+    versions = original_versions(orders.select("id", *details))
     totals = _customer_totals(versions, sign=1)
     for name, rows in {_COUNTED_ORDERS: versions, CUSTOMER_METRICS: totals}.items():
         if not warehouse[name].exists():
@@ -67,9 +68,8 @@ def keep_customer_metrics(
 
     def apply_updates(batch: DataFrame, tables: Warehouse) -> None:
         counted = tables[_COUNTED_ORDERS].read_before_batch(like=versions)
-        winners = materialize(effective_updates(counted, batch).select(counted.columns))
-        ids = winners.select("id")
-        replaced = within_key_range(counted, "id", ids).join(ids, "id", "left_semi")
+        winners = materialize(effective_updates(counted, batch))
+        replaced = rows_with_ids(counted, winners.select("id"))
         increments = materialize(
             _customer_totals(winners, sign=1).unionByName(_customer_totals(replaced, sign=-1))
         )
@@ -78,7 +78,8 @@ def keep_customer_metrics(
         metrics.upsert(add_to_totals(metrics.read_before_batch(like=totals), increments, key), key)
         tables[_COUNTED_ORDERS].upsert(winners, ["id"])
 
-    return start_stream(CUSTOMER_METRICS, updates, warehouse, apply_updates, interval)
+    changes = updates.select("order_id", "update_id", *details)
+    return start_stream(CUSTOMER_METRICS, changes, warehouse, apply_updates, interval)
 
 
 def read_customer_metrics(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.operators.forecast import WINDOW, monthly_demand, next_month_forecast
-from tillwise.operators.lookups import add_to_totals, within_key_range
+from tillwise.operators.lookups import add_to_totals, rows_with_ids, within_key_range
 from tillwise.operators.ranking import stack_labelled
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH, interactions, similar_items
 from tillwise.operators.star import fact_sales, sales_lines
@@ -58,7 +58,7 @@ def keep_fact_sales(
         tables[_ARRIVED_ORDERS].append(new_orders)
         waiting = tables[WAITING_LINES].read_before_batch(like=new_lines)
         lines = materialize(waiting.unionByName(new_lines.filter(F.isnotnull("order_id"))))
-        known = within_key_range(tables[_ARRIVED_ORDERS].read(), "id", lines.select("order_id"))
+        known = materialize(rows_with_ids(tables[_ARRIVED_ORDERS].read(), lines.select("order_id")))
         tables[LIVE_FACT].append(fact_sales(erp.replacing(erp_orders=known, erp_order_items=lines)))
         known_ids = known.select(F.col("id").alias("order_id"))
         tables[WAITING_LINES].replace(lines.join(known_ids, "order_id", "left_anti"))
@@ -103,9 +103,10 @@ def keep_similar_products(
 
     def add_purchases(batch: DataFrame, tables: Warehouse) -> None:
         pairs, overlaps = tables[f"{table}_pairs"], tables[f"{table}_overlaps"]
-        bought = interactions(_batch_sales(erp, batch))
+        bought = materialize(interactions(_batch_sales(erp, batch)))
         known = pairs.read_before_batch(like=bought)
-        new = materialize(bought.join(known, bought.columns, "left_anti"))
+        repeated = known.join(bought, bought.columns, "left_semi")
+        new = materialize(bought.join(repeated, bought.columns, "left_anti"))
         increments = materialize(_overlap_increments(known, new, anchor))
         earlier = overlaps.read_before_batch(like=increments)
         overlaps.upsert(add_to_totals(earlier, increments, ["product"]), ["product"])
