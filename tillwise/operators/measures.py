@@ -7,7 +7,7 @@ from tillwise.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero, ratio
 from tillwise.functions.dates import month_start
 from tillwise.operators.graphs import ancestors
 from tillwise.operators.loyalty import units_by_category
-from tillwise.operators.ranking import running_totals, top_k
+from tillwise.operators.ranking import running_totals, top_k, with_grand_totals
 from tillwise.operators.star import named
 
 # What each dimension adds to the summary's "omitted" column when a row covers all its values.
@@ -45,12 +45,9 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
 def channel_sales(sales: DataFrame) -> DataFrame:
     """Revenue, margin and share of all revenue per channel."""
-    all_revenue = F.sum("revenue").over(Window.partitionBy())
-    return (
-        sales.groupBy("channel")
-        .agg(*_money_sums("revenue", "margin"))
-        .withColumn("revenue_share", ratio(F.col("revenue"), all_revenue))
-    )
+    totals = sales.groupBy("channel").agg(*_money_sums("revenue", "margin"))
+    share = ratio(F.col("revenue"), F.col("overall.revenue")).alias("revenue_share")
+    return with_grand_totals(totals, ["revenue", "margin"]).select(*totals.columns, share)
 
 
 def product_margin_ranking(

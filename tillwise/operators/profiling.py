@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from tillwise.functions.arithmetic import exact_mean, mean_of, or_zero, ratio
 from tillwise.functions.names import quote_identifier
-from tillwise.operators.ranking import value_positions
+from tillwise.operators.ranking import value_positions, with_grand_totals
 
 PERCENTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -89,13 +89,12 @@ def nulls_by_group(frame: DataFrame, by: str, column: str) -> DataFrame:
 
 def value_share(frame: DataFrame, by: str) -> DataFrame:
     """Per value of a label column, its ``n`` rows and their ``pct`` of all; largest first."""
-    n = F.col("n")
-    percent = (n * 100).cast("decimal(20,0)") / F.sum(n).over(Window.partitionBy())
+    counts = frame.groupBy(by).agg(F.count("*").alias("n"))
+    percent = (F.col("n") * 100).cast("decimal(20,0)") / F.col("overall.n")
     return (
-        frame.groupBy(by)
-        .agg(F.count("*").alias("n"))
-        .withColumn("pct", F.round(percent, 1).cast("decimal(4,1)"))
-        .orderBy(n.desc(), F.asc_nulls_last(by))
+        with_grand_totals(counts, ["n"])
+        .select(by, "n", F.round(percent, 1).cast("decimal(4,1)").alias("pct"))
+        .orderBy(F.desc("n"), F.asc_nulls_last(by))
     )
 
 

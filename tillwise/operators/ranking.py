@@ -38,6 +38,16 @@ def top_k_per_group(
     return frame.withColumn("rank", position).filter(F.col("rank") <= k)
 
 
+def with_grand_totals(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``overall``, a struct of each measure's sum over all rows of an aggregate.
+
+    Unlike a window, this gathers no rows in one task. Name every measure of the aggregate, so
+    that Spark can compute it once for both uses.
+    """
+    overall = totals.agg(F.struct(*[F.sum(name).alias(name) for name in measures]))
+    return totals.withColumn("overall", overall.scalar())
+
+
 def running_totals(
     frame: DataFrame,
     order: Sequence[Column | str],
