@@ -7,19 +7,22 @@ customer already bought.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions import tallies
 from tillwise.functions.arithmetic import ratio
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import running_totals, stack, top_k_per_group
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH, exported_similarity
 from tillwise.session import shuffle_partitions
-from tillwise.skew import per_key
+from tillwise.skew import gather_by_owner, per_key
 from tillwise.sources.scratch import materialize
 
 OFFERS_PER_CUSTOMER = 5
+_POINTS_PER_UNIT = 10_000
 _STRETCH = 1024
 
 
@@ -55,31 +58,30 @@ def similar_product_offers(
     baskets: Baskets, k: int = OFFERS_PER_CUSTOMER, list_length: int = EXPORTED_LIST_LENGTH
 ) -> DataFrame:
     """Score a product by summing its exported similarities to everything the customer bought."""
-    neighbours = baskets.with_similarity(baskets.nearest(list_length)).select(
-        "code", F.struct("other", exported_similarity().alias("similarity")).alias("entry")
+    points = (exported_similarity() * _POINTS_PER_UNIT).cast("bigint")
+    lists = materialize(
+        baskets.with_similarity(baskets.nearest(list_length))
+        .groupBy("code")
+        .agg(F.collect_list(F.struct("other", points.alias("points"))).alias("entries"))
     )
-    lists = materialize(neighbours.groupBy("code").agg(F.collect_list("entry").alias("entries")))
-    # Each purchase also lists itself, without a similarity, to rule itself out in the same pass.
-    purchase = F.struct(F.col("code").alias("other"), F.lit(None).alias("similarity"))
-    entries, is_small = F.concat("entries", F.array(purchase)), F.col("n_chunks") == 1
-    # Whole lists travel to their customer and are summed there. A large buyer's are instead sent
-    # entry by entry, each to a lane of its own product.
-    one_by_one = F.transform(entries, lambda entry: F.array(entry))
-    parcels = F.when(is_small, F.array(entries)).otherwise(one_by_one)
-    lane = F.when(~is_small, F.col("parcel")[0]["other"])
-    scores = (
-        baskets.members.join(lists, "code")
-        .withColumn("parcel", F.explode(parcels))
-        .select("basket", lane.alias("lane"), "parcel")
-        .repartition(shuffle_partitions(lists.sparkSession), "basket", "lane")
-        .select("basket", "lane", F.inline("parcel"))
-        .groupBy("basket", "lane", F.col("other").alias("code"))
-        .agg(
-            F.sum("similarity").cast("decimal(18,4)").alias("score"),
-            F.bool_or(F.isnull("similarity")).alias("is_bought"),
-        )
+    # Each purchase also lists itself, with negative points, to rule itself out in the same pass.
+    purchase = F.struct(F.col("code").alias("other"), F.lit(-1).cast("bigint").alias("points"))
+    entries = F.coalesce(F.array_append("entries", purchase), F.array(purchase))
+    by_customer = gather_by_owner(
+        baskets.members.join(lists, "code", "left").withColumn("entries", entries),
+        F.col("basket"),
+        F.col("n_chunks"),
+        F.col("code"),
+        F.col("entries.other").alias("others"),
+        "entries.points",
+    )
+    score = F.sum("points").cast("decimal(20,0)") / _POINTS_PER_UNIT
+    candidates = (
+        by_customer.mapInArrow(partial(tallies.highest_points, k=k), tallies.POINTS_COLUMNS)
+        .groupBy(F.col("owner").alias("basket"), F.col("other").alias("code"))
+        .agg(score.cast("decimal(18,4)").alias("score"), F.bool_or("is_barred").alias("is_bought"))
     )
-    return best_offers(baskets, scores.filter(~F.col("is_bought")), k)
+    return best_offers(baskets, candidates.filter(~F.col("is_bought")), k)
 
 
 def best_seller_offers(baskets: Baskets, k: int = OFFERS_PER_CUSTOMER) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Keeping joins in the shape in which adaptive execution can split a hot key."""
+"""Keeping a hot key from ending up in a single task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import shuffle_partitions
+
 
 def per_key(frame: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key with any aggregate ``measures``, for joining to rows that may be skewed.
@@ -16,3 +18,20 @@ def per_key(frame: DataFrame, key: Sequence[str], *measures: Column) -> DataFram
     packed = F.struct(*key).alias("_key")
     keyed = frame.groupBy(packed).agg(*measures) if measures else frame.select(packed).distinct()
     return keyed.select("_key.*", *keyed.columns[1:])
+
+
+def gather_by_owner(
+    rows: DataFrame, owner: Column, n_parts: Column, spread_by: Column, *payload: Column | str
+) -> DataFrame:
+    """Bring each ``owner``'s rows side by side in one task, or in ``n_parts`` tasks if it is large.
+
+    ``is_spread`` marks the rows of owners that were split, by a hash of ``spread_by``.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), n_parts).alias("salt")
+    # A stated partition count stops Spark from merging partitions whose rows stand for much work.
+    return (
+        rows.select(owner.alias("owner"), salt, (n_parts > 1).alias("is_spread"), *payload)
+        .repartition(shuffle_partitions(rows.sparkSession), "owner", "salt")
+        .drop("salt")
+        .sortWithinPartitions("owner")
+    )
