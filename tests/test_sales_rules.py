@@ -73,6 +73,13 @@ def test_unknown_means_come_first_and_equal_means_tie_exactly(spark):
     assert ranked_ids(loyalty.loyal_customers(orders, sales, 1)) == [4, 1, 2, 3]
 
 
+def test_categories_are_counted_exactly_whatever_their_ids(spark):
+    ids = [None, -(2**63), -65, -64, -1, 0, 0, 31, 32, 63, 64, 127, 2**63 - 1]
+    lines = [(1, category) for category in ids] + [(2, None)]
+    sales = frame(spark, "customer_id bigint, category_id bigint", lines)
+    assert dict(rows_of(loyalty.category_diversity(sales))) == {1: 11, 2: 0}
+
+
 def test_margin_is_not_revenue_less_cost(spark):
     amounts = {"quantity": 2, "unit_price": 10, "line_total": 19}
     erp = erp_of(

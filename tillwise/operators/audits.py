@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import MONEY_TOTAL, money_sum, or_zero
+from tillwise.functions.bitsets import count_in_word, word_of
 from tillwise.functions.csv_text import strip
 from tillwise.functions.names import is_valid_product_name
 from tillwise.operators.ranking import value_positions
-from tillwise.operators.star import named
+from tillwise.operators.star import named, sales_of_products
 from tillwise.skew import per_key
+from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 
 
@@ -32,11 +34,17 @@ def foreign_key_health(child: DataFrame, column: str, parent: DataFrame) -> Data
 
 def unreconciled_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose lines don't support their subtotal, each with the first issue that applies."""
-    line_sums = items.groupBy("order_id").agg(
-        F.count("*").alias("n_lines"),
-        (F.count("*") - F.count_distinct("id")).alias("n_repeats"),
-        F.count_if(F.isnull("line_total")).alias("n_without_amount"),
-        F.sum("line_total").alias("lines_total"),
+    measures = {
+        "n_lines": F.count("*"),
+        "n_repeats": F.count("*") - count_in_word(F.col("id")),
+        "n_without_amount": F.count_if(F.isnull("line_total")),
+        "lines_total": F.sum("line_total"),
+    }
+    line_sums = (
+        items.groupBy("order_id", word_of(F.col("id")))
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .groupBy("order_id")
+        .agg(*[F.sum(name).alias(name) for name in measures])
     )
     gap = F.col("subtotal") - F.col("lines_total")
     issue = (
@@ -108,14 +116,11 @@ def badly_named_products(products: DataFrame, categories: DataFrame) -> DataFram
     )
 
 
-def invalid_name_audit(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def invalid_name_audit(erp: Erp) -> DataFrame:
     """``badly_named_products`` with how many different customers bought each, most first."""
-    reach = (
-        sales.filter(~is_valid_product_name(F.col("product")))
-        .groupBy("product_id")
-        .agg(F.count_distinct("customer_id").alias("n_customers"))
-    )
-    audit = badly_named_products(products, categories).join(reach, "product_id", "left")
+    sales = sales_of_products(erp, erp.products.filter(~is_valid_product_name(F.col("name"))))
+    reach = sales.groupBy("product_id").agg(F.count_distinct("customer_id").alias("n_customers"))
+    audit = badly_named_products(erp.products, erp.categories).join(reach, "product_id", "left")
     return audit.fillna(0, "n_customers").orderBy(F.desc("n_customers"), "product_id")
 
 

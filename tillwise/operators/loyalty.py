@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import exact_mean, money_sum, ratio
+from tillwise.functions.bitsets import count_in_word, word_of
 from tillwise.operators.ranking import top_k, top_k_per_group
 from tillwise.operators.star import named
 
@@ -30,7 +31,13 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
 
 def category_diversity(sales: DataFrame) -> DataFrame:
     """``n_categories``, the number of different categories that each customer bought from."""
-    return sales.groupBy("customer_id").agg(F.count_distinct("category_id").alias("n_categories"))
+    category = F.col("category_id")
+    return (
+        sales.groupBy("customer_id", word_of(category))
+        .agg(count_in_word(category).alias("n"))
+        .groupBy("customer_id")
+        .agg(F.sum("n").alias("n_categories"))
+    )
 
 
 def diversity_pass_rate(sales: DataFrame, min_categories: int = MIN_CATEGORIES) -> DataFrame:
@@ -73,17 +80,18 @@ def loyalty_sensitivity(
     metrics = orders.groupBy("customer_id").agg(
         F.array(*[F.struct(*_order_measures(statuses)) for statuses in filters]).alias("metrics")
     )
-    bought_in = F.array(*[F.bool_or(_has_status(statuses)) for statuses in filters])
-
-    def n_categories(position: int) -> Column:
-        bought = F.col("bought_in")[position]
-        return F.when(F.bool_or(bought), F.count(F.when(bought, F.col("category_id"))))
-
+    category = F.col("category_id")
+    # A customer with no line in a scenario gets a null count there, and so never qualifies.
+    counts = [
+        F.when(F.bool_or(counted), count_in_word(F.when(counted, category)))
+        for counted in map(_has_status, filters)
+    ]
+    totals = [F.sum(F.col("counts")[position]) for position in range(len(filters))]
     diversity = (
-        sales.groupBy("customer_id", "category_id")
-        .agg(bought_in.alias("bought_in"))
+        sales.groupBy("customer_id", word_of(category))
+        .agg(F.array(*counts).alias("counts"))
         .groupBy("customer_id")
-        .agg(F.array(*map(n_categories, range(len(filters)))).alias("n_categories"))
+        .agg(F.array(*totals).alias("n_categories"))
     )
     candidates = (
         metrics.join(diversity, "customer_id")

@@ -38,7 +38,7 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
     margin is price less current cost, times quantity, so order discounts play no part.
 
     The lines are shuffled twice at most, and meet their orders first. Choose ``catalogue_first``
-    to filter on products, or to group by order afterwards, which then needs no further shuffle.
+    to group by order afterwards, which then needs no further shuffle.
     """
     lines = erp.items.select(
         F.col("id").alias("item_id"),

@@ -81,9 +81,7 @@ def label_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_name_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose name lacks a model number, with how many customers bought each."""
-    erp = Erp.open(spark, folder)
-    sales = sales_lines(erp, catalogue_first=True)
-    return audits.invalid_name_audit(sales, erp.products, erp.categories)
+    return audits.invalid_name_audit(Erp.open(spark, folder))
 
 
 def below_cost_audit(spark: SparkSession, folder: str) -> DataFrame:

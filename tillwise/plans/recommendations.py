@@ -19,8 +19,9 @@ from tillwise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RECOMMENDATION_TABLE = "fact_recommendation"
-MATRIX_STATS_TABLE = "interaction_matrix_stats"
+MATRIX_SIZE_TABLE = "interaction_matrix_size"
 INVALID_NAMES_TABLE = "invalid_name_audit"
+OVERLAPS_TABLE = "anchor_overlaps"
 DEFAULT_ANCHOR = "Guincho Tirvane 4100"
 
 
@@ -48,17 +49,19 @@ def similar_products_report(
 ) -> DataFrame:
     """The products most like one anchor, before and after removing badly named entries.
 
-    The size of the matrix and the badly named products with their buyers are stored beside it,
-    as ``MATRIX_STATS_TABLE`` and ``INVALID_NAMES_TABLE``.
+    Three tables are stored with the report: the size of the matrix, the badly named products with
+    their buyers, and every product's overlap with the anchor.
     """
-    erp, warehouse = Erp.open(spark, folder), Warehouse(spark, target)
-    bought = materialize(sales_lines(erp).select("customer_id", "product_id", "product").distinct())
-    pairs = materialize(similarity.interactions(bought))
-    warehouse.store(MATRIX_STATS_TABLE, similarity.interaction_stats(pairs))
-    badly_named = warehouse.store(
-        INVALID_NAMES_TABLE, audits.invalid_name_audit(bought, erp.products, erp.categories)
+    erp = Erp.open(spark, folder)
+    pairs = materialize(similarity.interactions(sales_lines(erp)))
+    stored = Warehouse(spark, target).store_all(
+        {
+            MATRIX_SIZE_TABLE: similarity.matrix_size(pairs),
+            INVALID_NAMES_TABLE: audits.invalid_name_audit(erp),
+            OVERLAPS_TABLE: similarity.overlaps_with(pairs, anchor),
+        }
     )
-    overlaps = materialize(similarity.overlaps_with(pairs, anchor))
+    overlaps, badly_named = stored[OVERLAPS_TABLE], stored[INVALID_NAMES_TABLE]
     rankings = {
         "all": similarity.similar_items(overlaps, anchor, k),
         "clean": similarity.similar_items(overlaps, anchor, k, exclude=badly_named),
