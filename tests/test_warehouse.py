@@ -63,6 +63,16 @@ def test_upsert_writes_only_the_change_until_many_are_pending(warehouse, rows):
     assert content(table) == [(str(MAX_PENDING_UPSERTS - 2), 0), ("kept", -1), ("last", 1)]
 
 
+def test_rows_of_another_shape_cannot_be_added(warehouse, rows):
+    table = warehouse["t"]
+    table.replace(rows(("a", 1)))
+    with pytest.raises(ValueError, match="cannot add"):
+        table.append(rows(("b", 2)).drop("value"))
+    with pytest.raises(ValueError, match="cannot add"):
+        table.upsert(rows(("b", 2)).withColumn("value", F.lit(1)), ["id"])
+    assert content(table) == [("a", 1)]
+
+
 def test_a_replayed_batch_sees_the_same_past_and_writes_nothing_more(warehouse, rows):
     for batch, past in [(0, []), (0, []), (1, [("n", 0)]), (1, [("n", 0)])]:
         table = warehouse.for_batch(f"stream:{batch}")["t"]

@@ -1,15 +1,20 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.files import Location
+from tillwise.sources.files import Location, OwnFolder
+
+_scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """A fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Location(spark, _shared_folder(spark)).new_folder("tillwise-")
+    folder = _new_folder(spark)
     folder.remove_at_exit()
     return folder.path
 
@@ -22,11 +27,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     split a hot key in those joins, which it cannot when one side comes straight from an aggregate.
     """
     spark = frame.sparkSession
-    path = f"{new_scratch_folder(spark)}/rows"
+    folder = _new_folder(spark)
+    if (scoped := _scoped_tables.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
+    path = (folder / "rows").path
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes inside the block when the block ends.
+
+    Otherwise scratch tables last as long as the application, which for a stream is forever.
+    """
+    tables: list[OwnFolder] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.remove()
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return Location(spark, _shared_folder(spark)).new_folder("tillwise-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

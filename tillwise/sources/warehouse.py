@@ -93,10 +93,14 @@ class Table:
             self._unpublished.pop(name, None)
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, with whatever columns they have, the table's whole content."""
         self._write(rows, lambda current, staged: staged)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to a table that is not maintained by upserts."""
+
         def combine(current: Snapshot, staged: Snapshot) -> Snapshot:
+            _check_same_columns(current, staged)
             return dataclasses.replace(current, folders=current.folders + staged.folders)
 
         self._write(rows, combine)
@@ -108,6 +112,7 @@ class Table:
         """
 
         def combine(current: Snapshot, staged: Snapshot) -> Snapshot:
+            _check_same_columns(current, staged)
             upserts = current.upserts + staged.folders
             merged = dataclasses.replace(current, upserts=upserts, key=list(key))
             return merged if len(upserts) < MAX_PENDING_UPSERTS else self.stage(self._rows(merged))
@@ -203,6 +208,12 @@ class Warehouse:
         return Warehouse(self.spark, self.root.path, batch)
 
 
+def _check_same_columns(stored: Snapshot, added: Snapshot) -> None:
+    expected, found = (StructType.fromJson(s.schema).simpleString() for s in (stored, added))
+    if found != expected:
+        raise ValueError(f"cannot add rows of {found} to a table of {expected}")
+
+
 def _newest_by_key(changes: list[DataFrame], key: list[str]) -> DataFrame:
     """For every key, its rows in the last of ``changes`` that has any."""
     if len(changes) == 1:

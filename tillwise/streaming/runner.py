@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def start_stream(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, warehouse.for_batch(f"{name}:{batch_id}"))
+        with scratch_scope():
+            apply_batch(batch, warehouse.for_batch(f"{name}:{batch_id}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -127,21 +127,14 @@ def _overlap_increments(known: DataFrame, new: DataFrame, anchor: str) -> DataFr
     A buyer becomes shared with whichever comes last: their pair with the product, or with the
     anchor.
     """
-    pairs = stack_labelled("is_new", {False: known, True: new})
-    anchor_buyers = pairs.filter(F.col("product") == anchor).select(
-        "customer_id", F.col("is_new").alias("is_new_to_anchor")
-    )
-    newly_shared = (
-        pairs.join(materialize(anchor_buyers), "customer_id")
-        .filter(F.col("is_new") | F.col("is_new_to_anchor"))
-        .select("product", F.lit(True).alias("is_shared"))
-    )
+
+    def by_anchor_buyers(pairs: DataFrame, found_in: DataFrame) -> DataFrame:
+        return pairs.join(found_in.filter(F.col("product") == anchor), "customer_id", "left_semi")
+
+    shared = by_anchor_buyers(new, known.unionByName(new)).unionByName(by_anchor_buyers(known, new))
+    counted = {"n_buyers": new, "n_shared": shared}
     return (
-        new.select("product", F.lit(False).alias("is_shared"))
-        .unionByName(newly_shared)
+        stack_labelled("counts_as", counted)
         .groupBy("product")
-        .agg(
-            F.count_if(~F.col("is_shared")).alias("n_buyers"),
-            F.count_if("is_shared").alias("n_shared"),
-        )
+        .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in counted])
     )
