@@ -2,7 +2,7 @@
 
 Any column but an id may be null, any key may dangle, rows repeat, values come from short lists
 so that ties are common, and one customer, variant and address owner hold a third of the rows.
-All names and the damaged CSV records are invented.
+All names, phone and tax numbers and the damaged CSV records are invented.
 """
 
 import random
@@ -144,6 +144,7 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
         "erp_brands": [master(n, name=one_of("Acme", " Acme")) for n in range(1, 4)],
         "erp_customers": [
             master(n, legal_name=one_of("Ana", "ANA ", f"Client {n}"), phone=one_of("5550100", ""))
+            | {"tax_id": ["007", "00.7", "7", "n/a", None, f"1{n}"][n % 6]}
             for n in range(1, N_CUSTOMERS + 1)
         ],
         "erp_addresses": [

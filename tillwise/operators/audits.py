@@ -85,6 +85,32 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Registrations whose tax ids have the same digits, each with its share of the orders.
+
+    They are listed against the lowest of their ids rather than in pairs, so a placeholder tax id
+    shared by very many customers costs one row each.
+    """
+    registered = customers.select(
+        F.col("id").alias("customer_id"),
+        F.col("legal_name").alias("customer"),
+        F.regexp_replace("tax_id", "[^0-9]", "").alias("digits"),
+    ).filter(F.col("digits") != "")
+    identities = per_key(
+        registered,
+        ["digits"],
+        F.min("customer_id").alias("first_customer_id"),
+        F.count("*").alias("n_registrations"),
+    )
+    order_counts = orders.groupBy("customer_id").agg(F.count("*").alias("n_orders"))
+    return (
+        registered.join(identities.filter(F.col("n_registrations") > 1), "digits")
+        .drop("digits")
+        .join(order_counts, "customer_id", "left")
+        .fillna(0, "n_orders")
+    )
+
+
 def label_variants(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Labels that differ from a more common one only in case or outer white space.
 

@@ -69,6 +69,12 @@ def duplicate_product_names(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_product_names(Erp.open(spark, folder).products)
 
 
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers registered more than once, whose split history understates their loyalty."""
+    erp = Erp.open(spark, folder)
+    return audits.duplicate_customers(erp.customers, erp.orders)
+
+
 def label_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Recased and padded labels, which the reports count apart because they compare exactly."""
     erp = Erp.open(spark, folder)

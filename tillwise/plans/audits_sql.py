@@ -62,6 +62,14 @@ SELECT name AS product, count(*) AS n_products, count(DISTINCT category_id) AS n
     list(id ORDER BY id) AS product_ids
 FROM erp_products WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1"""
 
+DUPLICATE_CUSTOMERS = r"""
+SELECT id AS customer_id, legal_name AS customer, min(id) OVER same AS first_customer_id,
+    count(*) OVER same AS n_registrations,
+    (SELECT count(*) FROM erp_orders WHERE erp_orders.customer_id = erp_customers.id) AS n_orders
+FROM erp_customers WHERE regexp_matches(tax_id, '\d')
+WINDOW same AS (PARTITION BY regexp_extract_all(tax_id, '\d'))
+QUALIFY n_registrations > 1"""
+
 LABEL_VARIANT_AUDIT = " UNION ALL ".join(
     rf"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, label,
