@@ -1,6 +1,7 @@
 """Running jobs from the command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -27,3 +28,8 @@ def test_help_lists_every_job(capsys):
         main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in jobs())
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in jobs() if f"| `{name}` |" not in readme] == []

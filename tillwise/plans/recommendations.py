@@ -61,6 +61,7 @@ def similar_products_report(
             OVERLAPS_TABLE: similarity.overlaps_with(pairs, anchor),
         }
     )
+    log.info("matrix size: %s", stored[MATRIX_SIZE_TABLE].first().asDict())
     overlaps, badly_named = stored[OVERLAPS_TABLE], stored[INVALID_NAMES_TABLE]
     rankings = {
         "all": similarity.similar_items(overlaps, anchor, k),

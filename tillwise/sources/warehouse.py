@@ -179,7 +179,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, batch: str | None = None):
         self.spark = tune(spark)
-        self.root = Location(spark, root or new_scratch_folder(spark))
+        self.root = Location(spark, str(root or new_scratch_folder(spark)))
         self._batch = batch
 
     def __getitem__(self, name: str) -> Table:
