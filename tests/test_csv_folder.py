@@ -35,7 +35,7 @@ def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, small
     files["plain.csv"] = ["a,b", "", *[f'{n},5"' for n in range(30)]]
     files["two.csv"].insert(9, '9,"' + "a line that fills blocks\n" * 30 + '",')
     write_files(tmp_path, {name: "\n".join(records) + "\n" for name, records in files.items()})
-    configure({"spark.sql.files.maxPartitionBytes": block})
+    configure({"spark.sql.files.maxPartitionBytes": block, "spark.sql.files.maxPartitionNum": 8})
 
     expected = [
         (name.removesuffix(".csv"), name, 1 + n + "".join(records[:n]).count("\n"), text)
