@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def ancestors(parents: DataFrame) -> DataFrame:
     while n_paths > n_before:
         strides = paths.filter("is_stride").select("node", F.col("ancestor").alias("via"))
         longer = strides.join(paths.withColumnRenamed("node", "via"), "via").drop("via")
-        paths = _merge_paths(paths.withColumn("is_stride", F.lit(False)), longer)
+        shorter, paths = paths, _merge_paths(paths.withColumn("is_stride", F.lit(False)), longer)
+        release(shorter)
         n_before, n_paths = n_paths, paths.count()
     return paths.drop("is_stride")
 
@@ -46,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         merged = _merge_into_neighbours(links, seed)
         merges.append(merged)
-        links = materialize(
+        contracted = materialize(
             links.join(merged, "node")
             .join(merged.toDF("other", "other_component"), "other")
             .filter(F.col("component") != F.col("other_component"))
@@ -56,7 +57,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
             .distinct()
         )
+        if seed > 0:
+            release(links)
+        links = contracted
         if links.isEmpty():
+            release(links)
             break
 
     components = merges.pop()

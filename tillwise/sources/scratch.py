@@ -4,12 +4,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.files import Location, OwnFolder
 
 _scoped_tables: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_tables", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -33,8 +37,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     else:
         scoped.append(folder)
     path = (folder / "rows").path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with _shuffle_files_removed(spark):
+        frame.write.parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
@@ -53,6 +66,19 @@ def scratch_scope() -> Iterator[None]:
             table.remove()
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Free a query's shuffle files when it ends, instead of at some later garbage collection."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _new_folder(spark: SparkSession) -> OwnFolder:
     return Location(spark, _shared_folder(spark)).new_folder("tillwise-")
 
@@ -62,7 +88,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
