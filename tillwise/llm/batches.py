@@ -16,9 +16,12 @@ _ROW_BYTES = 256
 
 
 def map_chunks(
-    frame: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str
+    frame: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Sequence],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Apply ``kernel`` to whole rows holding about ``CHUNK_BYTES`` of text at a time.
+    """Apply ``kernel`` to whole rows holding about ``chunk_bytes`` of text at a time.
 
     The kernel returns one array or list for each column of ``schema``.
     """
@@ -27,7 +30,7 @@ def map_chunks(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch):
+            for chunk in _chunks(batch, chunk_bytes):
                 yield pa.RecordBatch.from_arrays(list(kernel(chunk)), schema=arrow_schema)
 
     return frame.mapInArrow(run, spark_schema)
@@ -71,13 +74,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(len(batch), _ROW_BYTES)
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
             sizes += pc.list_value_length(column).fill_null(0).to_numpy()
-    starts, _ = runs(offsets_of(sizes)[:-1] // CHUNK_BYTES)
+    starts, _ = runs(offsets_of(sizes)[:-1] // chunk_bytes)
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
-LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -28,6 +27,11 @@ def document_key() -> Column:
     )
 
 
+def seniority() -> Column:
+    """Orders documents by id, those without one last. Of several copies, the first is kept."""
+    return F.coalesce("document.doc_id", F.lit(2**63 - 1))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(document, text)`` for every row, with no null texts."""
     return docs.select(document_key().alias("document"), text_or_empty().alias("text"))

@@ -6,7 +6,15 @@ The audits return counts and digests in place of texts, so that two runs are che
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import decontamination, line_dedup, quality, sharding
+from tillwise.llm import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    quality,
+    sharding,
+    substring_dedup,
+    tokenization,
+)
 from tillwise.llm.documents import text_or_empty
 from tillwise.session import tune
 from tillwise.sources.scratch import materialize
@@ -46,6 +54,25 @@ def shard_manifest(spark: SparkSession, folder: str, n_shards: int = 16) -> Data
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def substring_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as repeated passages, with a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates."""
+    return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids under merge dropout, checked by decoding them."""
+    vocabulary = tokenization.load_vocabulary(model_file)
+    return tokenization.encode(read_table(spark, folder, "documents"), vocabulary)
+
+
 def line_dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of what is left."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents")).select(
