@@ -37,8 +37,9 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
+    tie_break = F.xxhash64(F.to_json(F.struct("*").dropFields("shard", "slot")))
     sized = rows.select(
-        F.struct(*order_by, F.xxhash64(F.to_json(F.struct("*")))).alias("order"),
+        F.struct(*order_by, tie_break).alias("order"),
         F.greatest(stored_size() if size is None else size, F.lit(1)).cast("bigint").alias("size"),
         F.struct("*").alias("row"),
     )
