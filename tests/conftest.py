@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support import made_up
+from tests.support.metrics import recorded_tasks
 from tests.support.tables import write_tables
 from tillwise import Warehouse, get_session
 
@@ -41,6 +43,12 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def task_metrics(spark):
+    """``with task_metrics() as tasks`` lists, once the block ends, the tasks that ran in it."""
+    return partial(recorded_tasks, spark)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -49,6 +57,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample tables at a scale such as ``"sf0.01"``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

@@ -10,7 +10,7 @@ from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.tables import csv_field, write_files
 from tillwise.operators.inference import scan_cells
 from tillwise.plans.exports import scan_csv_exports
-from tillwise.sources.csv_folder import SMALL_FILE_BYTES, read_csv_records
+from tillwise.sources.csv_folder import read_csv_records, unreadable_files
 
 
 def awkward_records(seed, n):
@@ -23,14 +23,57 @@ def awkward_records(seed, n):
     return ["a,b,c", *[",".join([str(i), field(), field()]) for i in range(n)]]
 
 
-@pytest.fixture(params=["whole", "in blocks"])
-def read(request, spark):
-    limit = SMALL_FILE_BYTES if request.param == "whole" else 0
-    return lambda folder, table=None: read_csv_records(spark, str(folder), table, limit)
-
-
-@pytest.mark.parametrize(("small", "block"), [(0, 37), (0, 10**6), (1500, 500), (10**6, 37)])
-def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, small, block):
+def split_by_character(text):
+    """``(line_no, record)`` by a plain state machine. An unclosed quote's lines stay apart."""
+    records, pending, state = [], [], "start"
+    for line_no, line in enumerate(text.removesuffix("\n").split("\n"), start=1):
+        for character in line:
+            if state == "quoted":
+                state = "closed" if character == '"' else state
+            elif character == '"':
+                state = "bare" if state == "bare" else "quoted"
+            else:
+                state = "start" if character == "," else "bare"
+        pending.append((line_no, line))
+        if state != "quoted":
+            records.append((pending[0][0], "\n".join(line for _, line in pending)))
+            pending, state = [], "start"
+    return records + pending
+
+
+@pytest.fixture(params=[10**6, 7], ids=["whole", "in blocks"])
+def read(request, spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": 8})
+    return lambda folder, table=None: read_csv_records(spark, str(folder), table)
+
+
+@pytest.mark.parametrize(("block", "batch"), [(11, 10_000), (29, 3), (10**6, 2), (10**6, 10_000)])
+def test_broken_quotes_give_the_same_records_at_every_block_size(
+    spark, tmp_path, configure, block, batch
+):
+    dice = random.Random(0)
+    files = {f"t/{n}.csv": "a,b\n" + "".join(dice.choices('a,,""\n\n', k=n)) for n in range(80)}
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": block,
+            "spark.sql.files.maxPartitionNum": 8,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch,
+        }
+    )
+    expected = [("t", name, *row) for name in files for row in split_by_character(files[name])]
+    assert_same_rows(rows_of(read_csv_records(spark, write_files(tmp_path, files))), expected)
+
+
+def test_only_block_summaries_and_edges_are_shuffled(spark, tmp_path, configure, task_metrics):
+    write_files(tmp_path, {"t.csv": "a,b\n" + '1,"two\nlines"\n' * 30_000})
+    configure({"spark.sql.files.maxPartitionBytes": 50_003, "spark.sql.autoBroadcastJoinThreshold": -1})
+    with task_metrics() as tasks:
+        assert read_csv_records(spark, str(tmp_path)).count() == 30_001
+    assert 0 < sum(task.shuffled for task in tasks) < 200
+
+
+@pytest.mark.parametrize("block", [37, 500, 10**6])
+def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, block):
     files = {"one.csv": awkward_records(1, 120), "two.csv": awkward_records(2, 40)}
     files["plain.csv"] = ["a,b", "", *[f'{n},5"' for n in range(30)]]
     files["two.csv"].insert(9, '9,"' + "a line that fills blocks\n" * 30 + '",')
@@ -42,7 +85,7 @@ def test_records_survive_any_split_into_blocks(spark, tmp_path, configure, small
         for name, records in files.items()
         for n, text in enumerate(records)
     ]
-    assert_same_rows(rows_of(read_csv_records(spark, str(tmp_path), None, small)), expected)
+    assert_same_rows(rows_of(read_csv_records(spark, str(tmp_path))), expected)
 
 
 def test_cells_equal_those_of_the_standard_library(spark, tmp_path):
@@ -64,7 +107,8 @@ def test_a_quote_that_is_never_closed_spoils_one_record(read, tmp_path):
 
 
 def test_tables_are_named_by_file_or_by_folder(read, tmp_path):
-    names = ["a.csv", "b/1.csv", "b/old/2.csv", "t=c/part.csv", "d e+ç.csv", "f.txt", "b/3.csv.bak"]
+    names = ["a.csv", "b/1.csv", "b/2.csv", "t=c/part.csv", "d e+ç.csv", "f.txt", "b/3.csv.bak"]
+    names += ["b/old/1.csv", "backup/b/1.csv"]
     folder = write_files(tmp_path / "exportações do dia", dict.fromkeys(names, "x\n"))
     tables = [row.table_name for row in read(folder + "/").collect()]
     assert sorted(tables) == ["a", "b", "b", "c", "d e+ç"]
@@ -77,3 +121,12 @@ def test_windows_line_ends_and_byte_order_marks_are_not_data(read, tmp_path):
     cells = scan_cells(read(tmp_path)).select("column_names", "cells")
     header = ["id", "note"]
     assert_same_rows(rows_of(cells), [(header, ["1", "kept\r\nbreak"]), (header, ["2", ""])])
+
+
+def test_every_export_is_either_read_or_reported_as_unreadable(spark, tmp_path):
+    names = ["a.csv", "_x.csv", "b/1.csv", "b/_2.csv", "b/.3.csv", "_c/1.csv", "_k=d/1.csv", "_log"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "x\n"))
+    read_files = sorted(row.file_id for row in read_csv_records(spark, folder).collect())
+    assert read_files == ["_k=d/1.csv", "a.csv", "b/1.csv"]
+    hidden = {"_x": ["_x.csv"], "b": ["b/.3.csv", "b/_2.csv"], "_c": ["_c/1.csv"]}
+    assert unreadable_files(spark, folder) == hidden

@@ -6,11 +6,14 @@ from decimal import Decimal
 import pytest
 
 from tests.support.comparison import assert_same_rows, rows_of
-from tests.support.tables import frame, write_files
+from tests.support.tables import frame, write_files, write_tables
 from tillwise import Erp, Warehouse
 from tillwise.operators import inference
+from tillwise.operators.loading import LoadRefused
 from tillwise.plans import exports
+from tillwise.sources.catalog import catalog_names
 from tillwise.sources.erp import SCHEMAS
+from tillwise.sources.warehouse import Table
 
 EXPORTS = {
     "order/1.csv": 'id, from ,"bar.code",price,on,seen\n1,"",0812,1_000.5,TRUE,2024-1-5\n',
@@ -48,8 +51,48 @@ def test_report_is_complete_when_every_export_is_refused(spark, tmp_path):
     assert rows_of(report) == [("ragged", 1, 2, 3, 2, "refused", 0, 0)]
 
 
+@pytest.mark.parametrize(
+    ("files", "cause"),
+    [
+        ({"t/1.csv": "id,cost\n1,2\n", "t/2.csv": "id,price\n1,3\n"}, "t/1.csv and t/2.csv"),
+        ({"t/1.csv": "id\n1\n", "t/_2.csv": "id\n2\n"}, "t/_2.csv"),
+        ({"_t.csv": "id\n1\n"}, "_t.csv"),
+    ],
+)
+def test_a_faulty_export_is_refused_by_name_and_the_others_load(
+    spark, tmp_path, caplog, warehouse, files, cause
+):
+    folder = write_files(tmp_path / "in", files | {"healthy.csv": "id,ID,\n1,2,3\n"})
+    report = exports.ingest_csv_exports(spark, folder, warehouse.root.path)
+    assert sorted(rows_of(report.select("status", "n_rows"))) == [("loaded", 1), ("refused", 0)]
+    assert cause in caplog.text and not warehouse["t"].exists()
+    assert warehouse["healthy"].read().first().asDict() == {"id": 1, "ID_2": 2, "_3": 3}
+    for job in (exports.scan_csv_exports, exports.infer_csv_schemas):
+        with pytest.raises(LoadRefused, match=cause):
+            job(spark, folder)
+
+
+def test_a_table_that_cannot_be_written_stops_no_other(spark, tmp_path, monkeypatch):
+    stage = Table.stage
+    monkeypatch.setattr(Table, "stage", lambda table, rows: stage(table, rows.select("id")))
+    folder = write_files(tmp_path, {"a.csv": "id\n1\n", "b.csv": "other\n1\n"})
+    report = exports.ingest_csv_exports(spark, folder).select("table_name", "status")
+    assert sorted(rows_of(report)) == [("a", "loaded"), ("b", "refused")]
+
+
+def test_any_export_name_gets_a_catalog_table_of_its_own(spark, tmp_path):
+    names = ["stock-levels", "stock__2dlevels", "Ação", "a", "A"]
+    stored = ["stock__2dlevels", "stock__5f_2dlevels", "A__c3__a7__c3__a3o", "a", "__41"]
+    assert list(catalog_names(names).values()) == stored
+    headers = [(n, name, n, 1, "id,ID") for n, name in enumerate(names)]
+    folder = write_tables(tmp_path, {"erp_csv_records": headers})
+    created = exports.create_raw_tables(spark, folder, "odd_names", str(tmp_path / "out"))
+    columns = [(1, "id", "string"), (2, "ID", "string")]
+    assert_same_rows(rows_of(created), [(name, *column) for name in names for column in columns])
+
+
 def test_schema_file_can_be_run_repeatedly(spark, tmp_path):
-    folder = write_files(tmp_path / "in", EXPORTS)
+    folder = write_files(tmp_path / "in", EXPORTS | {"stock-levels.csv": "id,ID\n"})
     columns = exports.infer_csv_schemas(spark, folder, str(tmp_path / "out"))
     types = [row.column_type for row in sorted(columns.collect()) if row.table_name == "order"]
     assert types == ["INTEGER", "TEXT", "TEXT", "NUMERIC", "BOOLEAN", "DATE"]

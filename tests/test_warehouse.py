@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import rows_of
 from tests.support.tables import frame
-from tillwise.sources.catalog import expose_tables
 from tillwise.sources.files import Location
 from tillwise.sources.warehouse import MAX_PENDING_UPSERTS
 
@@ -115,5 +114,5 @@ def test_two_writers_cannot_claim_one_version(spark, tmp_path):
 def test_exposed_tables_are_visible_to_other_sessions(spark, warehouse, rows):
     warehouse["t"].replace(rows(("a", 1), ("b", 2)))
     warehouse["t"].upsert(rows(("c", 2)), ["id"])
-    expose_tables(warehouse, ["t"], "exposed")
+    warehouse.expose(["t"], "exposed")
     assert sorted(rows_of(spark.newSession().table("exposed.t"))) == [("a", 1), ("c", 2)]

@@ -16,8 +16,6 @@ WHITE_SPACE = (
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_THEN_COMMA = rf'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
-_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}")?+[^,\n]*+'
-_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
 _CLOSED_FIELD_THEN_COMMA = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CLOSED_FIELD_THEN_COMMA})*+"{_QUOTED_TEXT}\z'
 
@@ -29,11 +27,6 @@ def strip(text: Column) -> Column:
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def split_records(content: Column) -> Column:
-    """A whole file's records, without their line feeds or a leading byte order mark."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
-
-
 def split_fields(record: Column) -> Column:
     """A record's fields as written, enclosing quotes included."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_THEN_COMMA), 1)

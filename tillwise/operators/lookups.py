@@ -1,32 +1,43 @@
 """Applying a small batch to a large stored table without reading all of it."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.skew import per_key
 
+KEY_RANGES = 32
+
 
 def within_key_range(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``column`` lies between the least and the greatest of one column of keys.
+    """The rows whose ``column`` lies in a few ranges that cover one column of keys.
 
     Ids rise with time and a batch is mostly recent, so this filter lets Parquet's statistics
-    skip most of a table before the exact join.
+    skip most of a table before the exact join. A stray old key adds only a range of its own.
     """
     (key,) = keys.columns
-    least, greatest = keys.agg(F.min(key), F.max(key)).first()
-    return table.filter(F.col(column).between(F.lit(least), F.lit(greatest)))
+    known, number = keys.dropna(), F.col(key).cast("double")
+    least, greatest = (known.agg(extreme(number)).scalar() for extreme in (F.min, F.max))
+    ranges = (
+        known.withColumn("_range", F.width_bucket(number, least, greatest + 1, F.lit(KEY_RANGES)))
+        .groupBy("_range")
+        .agg(F.min(key), F.max(key))
+    )
+    covered = [F.col(column).between(low, high) for _, low, high in ranges.collect()]
+    return table.filter(reduce(operator.or_, covered, F.lit(False)))
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is in a one-column frame.
+def rows_with_ids(table: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """The rows whose ``column`` is in a one-column frame.
 
     If ``ids`` is stored and small, the table is sifted in its scan. An outer or anti join from
     the batch straight to the table would have to shuffle the table instead.
     """
-    wanted = per_key(ids.toDF("id"), ["id"])
-    return within_key_range(table, "id", ids).join(wanted, "id", "left_semi")
+    wanted = per_key(ids.toDF(column), [column])
+    return within_key_range(table, column, ids).join(wanted, column, "left_semi")
 
 
 def add_to_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:

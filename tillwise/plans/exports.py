@@ -34,14 +34,14 @@ PAYMENTS = """
 
 def scan_csv_exports(spark: SparkSession, export_folder: str) -> DataFrame:
     """Every record of a folder of exports as plain text cells, ragged records included."""
-    return inference.scan_cells(read_csv_records(spark, export_folder))
+    return inference.scan_cells(loading.read_sound_exports(spark, export_folder))
 
 
 def infer_csv_schemas(
     spark: SparkSession, export_folder: str, target: str | None = None
 ) -> DataFrame:
     """Infer each export's column types from all its cells, and write them as ``SCHEMA_FILE``."""
-    columns = materialize(inference.infer_columns(read_csv_records(spark, export_folder)))
+    columns = materialize(inference.infer_columns(loading.read_sound_exports(spark, export_folder)))
     schema_file = Warehouse(spark, target).root / SCHEMA_FILE
     schema_file.write_text(catalog.schema_script(inference.collect_schemas(columns)))
     log.info("wrote %s", schema_file.path)
@@ -53,23 +53,27 @@ def ingest_csv_exports(
 ) -> DataFrame:
     """Infer and strictly load every export, each whole or not at all, and report on each."""
     records = read_csv_records(spark, export_folder)
+    warehouse, faults = Warehouse(spark, target), loading.export_faults(records, export_folder)
     schemas = inference.collect_schemas(inference.infer_columns(records))
-    loads = loading.stage_tables(records, schemas, Warehouse(spark, target))
+    sound = {name: schema for name, schema in schemas.items() if name not in faults}
+    loads = loading.stage_tables(records, sound, warehouse)
+    for name, fault in faults.items():
+        loads[name] = loading.StagedLoad(warehouse[name], None, n_columns=0, cause=fault)
     for name, load in loads.items():
-        if load.n_bad:
+        if load.cause:
             log.warning("refused %s: %s", name, load.cause)
             load.discard()
         else:
             load.publish()
 
-    stored = {name: load.table.read() for name, load in loads.items() if not load.n_bad}
+    stored = {name: load.table.read() for name, load in loads.items() if not load.cause}
+    files = inference.header_records(records).groupBy("table_name").count()
+    findings = _findings(spark, loads)
     return (
-        inference.header_records(records)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("n_files"))
-        .join(_findings(spark, loads), "table_name")
+        findings.join(files, "table_name", "left")
+        .select("table_name", F.col("count").alias("n_files"), *findings.columns[1:])
         .join(_read_back(spark, stored), "table_name", "left")
-        .fillna(0, ["n_rows", "n_null_cells"])
+        .fillna(0)
     )
 
 
@@ -81,8 +85,8 @@ def load_stock_movements(
     A refused load logs its cause, returns no rows and leaves the earlier table as it was.
     """
     name, schema = "stock_movements", StructType.fromDDL(STOCK_MOVEMENTS)
-    records = read_csv_records(spark, export_folder, table=name)
     try:
+        records = loading.read_sound_exports(spark, export_folder, name)
         return loading.load_strictly(records, schema, Warehouse(spark, target), name)
     except loading.LoadRefused as refusal:
         log.error("refused %s", refusal)
@@ -112,9 +116,9 @@ def create_raw_tables(
     schemas = inference.collect_schemas(inference.infer_columns(records))
     home = Warehouse(spark, target).root / f"{database}.db"
     created = [
-        (name, ordinal, column, stored_type)
+        (name, ordinal, field.metadata.get("comment", field.name), field.dataType.simpleString())
         for name, table in catalog.create_tables(spark, schemas, database, home.path).items()
-        for ordinal, (column, stored_type) in enumerate(table.dtypes, start=1)
+        for ordinal, field in enumerate(table.schema, start=1)
     ]
     return spark.createDataFrame(
         created, "table_name string, ordinal int, column_name string, stored_type string"
@@ -143,7 +147,7 @@ def load_payments_with_quarantine(
 
 def _findings(spark: SparkSession, loads: Mapping[str, loading.StagedLoad]) -> DataFrame:
     rows = [
-        (name, load.n_columns, load.n_records, load.n_bad, "refused" if load.n_bad else "loaded")
+        (name, load.n_columns, load.n_records, load.n_bad, "refused" if load.cause else "loaded")
         for name, load in loads.items()
     ]
     return spark.createDataFrame(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.operators import loading
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH
 from tillwise.plans.recommendations import DEFAULT_ANCHOR
 from tillwise.sources.csv_folder import stream_csv_lines
@@ -28,10 +29,15 @@ def stream_invoice_ingest(
     export_folder: str,
     target: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    table: str = INVOICES_TABLE,
 ) -> DataFrame:
-    """Load each invoice CSV file in a folder exactly once, keeping long fiscal codes as text."""
+    """Load each invoice CSV file in a folder exactly once, keeping long fiscal codes as text.
+
+    ``table`` is the name of their export. Files of other exports are left alone.
+    """
+    loading.refuse_if_any(loading.hidden_file_faults(spark, export_folder), only=table)
     warehouse, schema = Warehouse(spark, target), StructType.fromDDL(INVOICES)
-    lines = stream_csv_lines(spark, export_folder, files_per_batch)
+    lines = stream_csv_lines(spark, export_folder, table, files_per_batch)
     ingest.keep_loading(lines, schema, warehouse, INVOICES_TABLE).awaitTermination()
     invoices = warehouse[INVOICES_TABLE]
     return invoices.read() if invoices.exists() else spark.createDataFrame([], schema)

@@ -1,13 +1,14 @@
 """Tables and views in Spark's catalog, and SQL over them with bound parameters."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections import Counter
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.functions.names import quote_identifier
 from tillwise.sources.files import Location
-from tillwise.sources.warehouse import Warehouse
 
 
 def read_query(
@@ -26,26 +27,43 @@ def publish_views(views: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(quote_identifier(name))
 
 
-def expose_tables(warehouse: Warehouse, names: Iterable[str], database: str) -> None:
-    """Point a permanent view in ``database`` at the current rows of each warehouse table.
+def point_view(database: str, view: str, rows: Location, home: Location) -> None:
+    """Make a permanent view show a Parquet folder. A missing database is created at ``home``."""
+    _create_database(database, home)
+    rows.spark.sql(
+        f"CREATE OR REPLACE VIEW {_qualified_name(database, view)}"
+        f" AS SELECT * FROM parquet.{quote_identifier(rows.qualified())}"
+    )
 
-    Every session that shares the catalog, such as a dashboard's, can then query them by name.
+
+def catalog_names(exports: Collection[str]) -> dict[str, str]:
+    """The name under which each export goes in the catalog, which allows few characters.
+
+    Every other byte becomes two underscores and its hex code, so ``stock-levels`` is
+    ``stock__2dlevels`` and can be read back. So does an underscore that could be mistaken for
+    the start of a code, and so do capitals where two names differ in nothing else.
     """
-    spark = warehouse.spark
-    _create_database(spark, database, warehouse.root)
-    for name in names:
-        folder = quote_identifier(warehouse[name].compact())
-        view = _qualified_name(database, name)
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+    spellings = Counter(name.lower() for name in exports)
+
+    def escaped(name: str) -> str:
+        plain = "a-z0-9" if spellings[name.lower()] > 1 else "A-Za-z0-9"
+        return re.sub(
+            rf"[^{plain}_]|_(?=[^{plain}])",
+            lambda match: "".join(f"__{byte:02x}" for byte in match[0].encode()),
+            name,
+        )
+
+    return {name: escaped(name) for name in exports}
 
 
 def schema_script(schemas: Mapping[str, StructType]) -> str:
     """Spark SQL that drops and recreates every table, so it can be run any number of times."""
     statements = []
-    for name, schema in sorted(schemas.items()):
-        table = quote_identifier(name)
+    for name, stored_as in sorted(catalog_names(schemas).items()):
+        table = quote_identifier(stored_as)
         columns = ",\n".join(
-            f"  {quote_identifier(field.name)} {field.dataType.simpleString()}" for field in schema
+            f"  {quote_identifier(field.name)} {field.dataType.simpleString()}"
+            for field in schemas[name]
         )
         statements.append(f"DROP TABLE IF EXISTS {table}")
         statements.append(f"CREATE TABLE {table} (\n{columns}\n) USING parquet")
@@ -60,13 +78,13 @@ def create_tables(
     The tables are external and each gets a new subfolder, so an earlier table's files stay.
     """
     root = Location(spark, folder)
-    _create_database(spark, database, root)
+    _create_database(database, root)
     tables = {}
-    for name, schema in schemas.items():
-        table = _qualified_name(database, name)
+    for name, stored_as in catalog_names(schemas).items():
+        table = _qualified_name(database, stored_as)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         path = root.new_folder().qualified()
-        tables[name] = spark.catalog.createTable(table, path, "parquet", schema)
+        tables[name] = spark.catalog.createTable(table, path, "parquet", schemas[name])
     return tables
 
 
@@ -74,6 +92,6 @@ def _qualified_name(database: str, name: str) -> str:
     return f"{quote_identifier(database)}.{quote_identifier(name)}"
 
 
-def _create_database(spark: SparkSession, database: str, location: Location) -> None:
-    path = location.qualified().replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)} LOCATION '{path}'")
+def _create_database(database: str, home: Location) -> None:
+    path = home.qualified().replace("\\", "\\\\").replace("'", "\\'")
+    home.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)} LOCATION '{path}'")

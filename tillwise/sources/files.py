@@ -27,10 +27,11 @@ class Location:
         """The absolute, URL-encoded form that Spark reports for the files it reads."""
         return Location(self.spark, self.qualified())._hadoop_path.toUri().toString()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern, if any does."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return matches[-1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> list[str]:
+        """The paths within this folder that match a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -23,7 +23,7 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, as a scratch Parquet table, and return a scan of that table.
 
     Besides cutting the lineage, this tells the planner the result's real size, so later joins
@@ -38,7 +38,7 @@ def materialize(frame: DataFrame) -> DataFrame:
         scoped.append(folder)
     path = (folder / "rows").path
     with _shuffle_files_removed(spark):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_folders[table] = folder
     return table

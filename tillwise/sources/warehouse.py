@@ -12,10 +12,11 @@ are never deleted, so running readers are not disturbed. Each table has one writ
 
 import dataclasses
 import json
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,15 @@ from pyspark.sql.types import StructType
 from tillwise.concurrency import run_each
 from tillwise.session import tune
 from tillwise.skew import per_key
+from tillwise.sources import catalog
 from tillwise.sources.files import Location, OwnFolder
 from tillwise.sources.scratch import new_scratch_folder
 
 # Upserts are kept beside the table's main rows until there are this many, then folded in.
 MAX_PENDING_UPSERTS = 32
+# This many appended folders are merged into one, then this many merged ones, and so on. The number
+# of folders and the times that a row is rewritten both grow with the logarithm of the appends.
+FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -44,23 +49,32 @@ class Snapshot:
     key: list[str] = field(default_factory=list)
     batch: str | None = None
     version_before_batch: int = 0
+    n_appends: int = 1
 
 
 class Table:
     """One table of a ``Warehouse``."""
 
-    def __init__(self, location: Location, batch: str | None = None):
-        self._location = location
+    def __init__(self, root: Location, name: str, batch: str | None = None):
+        self._root = root
+        # Table names may come from file names, so they are never allowed to act as paths.
+        self._location = root / quote(name, safe="").replace(".", "%2E")
         self._batch = batch
         self._unpublished: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._version_file(1).exists()
 
     def version(self) -> int:
-        """How many times the table has been written."""
-        name = (self._location / "versions").last_match("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """How many times the table has been written, found without listing all its versions."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unwritten) - 1
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing this version after later writes."""
@@ -76,7 +90,11 @@ class Table:
     def stage(self, rows: DataFrame) -> Snapshot:
         """Write rows that no reader sees until they are passed to ``publish``."""
         folder = (self._location / "data").new_folder()
-        rows.write.parquet(folder.path, mode="append")
+        try:
+            rows.write.parquet(folder.path, mode="append")
+        except Exception:
+            folder.remove()
+            raise
         self._unpublished[folder.name] = folder
         return Snapshot(rows.schema.jsonValue(), [folder.name])
 
@@ -91,19 +109,38 @@ class Table:
         self._version_file(self.version() + 1).create_atomically(content)
         for name in snapshot.folders + snapshot.upserts:
             self._unpublished.pop(name, None)
+        self._point_views()
+
+    def expose(self, database: str, view: str) -> None:
+        """Keep a permanent view on the table's current rows, now and after every later write."""
+        (self._location / "views" / quote(database, safe="")).write_text(view)
+        self._point_views()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, with whatever columns they have, the table's whole content."""
         self._write(rows, lambda current, staged: staged)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that is not maintained by upserts."""
+    def append(self, rows: DataFrame, cluster_by: str | None = None) -> None:
+        """Add ``rows`` to a table that is not maintained by upserts.
+
+        Merged folders are cut into sorted ranges of ``cluster_by``, so that a filter on that
+        column goes on skipping most of them.
+        """
 
         def combine(current: Snapshot, staged: Snapshot) -> Snapshot:
             _check_same_columns(current, staged)
-            return dataclasses.replace(current, folders=current.folders + staged.folders)
-
-        self._write(rows, combine)
+            folders, n_appends = current.folders + staged.folders, current.n_appends + 1
+            n_due, n_left = 1, n_appends
+            while n_left % FOLDERS_PER_MERGE == 0:
+                n_due, n_left = n_due + FOLDERS_PER_MERGE - 1, n_left // FOLDERS_PER_MERGE
+            if n_due > 1:
+                due = self._rows(Snapshot(current.schema, folders[-n_due:]))
+                if cluster_by:
+                    due = due.sort(cluster_by)
+                folders[-n_due:] = self.stage(due).folders
+            return dataclasses.replace(current, folders=folders, n_appends=n_appends)
+
+        self._write(rows.sortWithinPartitions(cluster_by) if cluster_by else rows, combine)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows with the same non-null key.
@@ -124,7 +161,7 @@ class Table:
         current = self._current()
         if len(current.folders) > 1 or current.upserts:
             folders = self.stage(self._rows(current)).folders
-            current = dataclasses.replace(current, folders=folders, upserts=[])
+            current = dataclasses.replace(current, folders=folders, upserts=[], n_appends=1)
             self.publish(current)
         return (self._location / "data" / current.folders[0]).qualified()
 
@@ -145,6 +182,12 @@ class Table:
         combined = combine(current, staged) if current else staged
         self.publish(dataclasses.replace(combined, batch=self._batch, version_before_batch=version))
 
+    def _point_views(self) -> None:
+        views = self._location / "views"
+        for database in views.matches("*"):
+            rows = Location(self._root.spark, self.compact())
+            catalog.point_view(unquote(database), (views / database).read_text(), rows, self._root)
+
     def _current(self) -> Snapshot:
         snapshot = self._snapshot(self.version())
         if snapshot is None:
@@ -182,9 +225,15 @@ class Warehouse:
         self.root = Location(spark, str(root or new_scratch_folder(spark)))
         self._batch = batch
 
+    @classmethod
+    def for_database(cls, spark: SparkSession, root: str | None, database: str | None) -> "Warehouse":
+        """A warehouse that can back the permanent views of a catalog ``database``, if one is named."""
+        if database and not root:
+            raise ValueError("a database needs a target, or its views would outlive their rows")
+        return cls(spark, root)
+
     def __getitem__(self, name: str) -> Table:
-        # Table names may come from file names, so they are never allowed to act as paths.
-        return Table(self.root / quote(name, safe="").replace(".", "%2E"), self._batch)
+        return Table(self.root, name, self._batch)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as stored."""
@@ -199,6 +248,11 @@ class Warehouse:
             tables[name].publish(snapshot)
         return {name: table.read() for name, table in tables.items()}
 
+    def expose(self, names: Collection[str], database: str) -> None:
+        """Let every session that shares the catalog, such as a dashboard's, query tables by name."""
+        for name, view in catalog.catalog_names(names).items():
+            self[name].expose(database, view)
+
     def for_batch(self, batch: str) -> "Warehouse":
         """The same tables, each accepting one write labelled ``batch``.
 

@@ -19,10 +19,10 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import start_stream
 
 LIVE_FACT = "live_fact_sales"
-WAITING_LINES = "live_fact_sales_waiting_lines"
 MONTHLY_DEMAND = "monthly_demand"
 NEXT_MONTH_FORECAST = "next_month_forecast"
 SIMILAR_PRODUCTS = "similar_products"
+_EARLY_LINES = "live_fact_sales_waiting_lines"
 _ARRIVED_ORDERS = "live_fact_sales_orders"
 _FACT_ORDER_COLUMNS = (
     "id",
@@ -44,28 +44,40 @@ def keep_fact_sales(
 ) -> StreamingQuery:
     """Append to ``LIVE_FACT`` each line as soon as both it and its order have arrived.
 
-    ``erp`` supplies the static catalogue. A line that comes before its order stays in
-    ``WAITING_LINES``, for as long as it takes.
+    ``erp`` supplies the static catalogue. A line that comes before its order is written down once
+    and waits for as long as it takes. New lines look up stored orders and new orders look up
+    early lines, each by its own ids, so no batch goes through all that is waiting.
     """
     arrivals = orders.select(F.struct(*_FACT_ORDER_COLUMNS).alias("order")).unionByName(
         items.select(F.struct("*").alias("item")), allowMissingColumns=True
     )
 
     def match(batch: DataFrame, tables: Warehouse) -> None:
-        new_orders, new_lines = (
-            batch.filter(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("order", "item")
+        delivered, lines = (
+            materialize(batch.filter(F.isnotnull(key)).select(f"{kind}.*"))
+            for kind, key in (("order", "order.id"), ("item", "item.order_id"))
         )
-        tables[_ARRIVED_ORDERS].append(new_orders)
-        waiting = tables[WAITING_LINES].read_before_batch(like=new_lines)
-        lines = materialize(waiting.unionByName(new_lines.filter(F.isnotnull("order_id"))))
-        known = materialize(rows_with_ids(tables[_ARRIVED_ORDERS].read(), lines.select("order_id")))
-        tables[LIVE_FACT].append(fact_sales(erp.replacing(erp_orders=known, erp_order_items=lines)))
-        known_ids = known.select(F.col("id").alias("order_id"))
-        tables[WAITING_LINES].replace(lines.join(known_ids, "order_id", "left_anti"))
+        ids = lines.select("order_id").union(delivered.select("id"))
+        stored = tables[_ARRIVED_ORDERS].read_before_batch(like=delivered)
+        old_orders = materialize(rows_with_ids(stored, ids))
+        new_orders = delivered.join(old_orders, "id", "left_anti")
+        known = old_orders.unionByName(new_orders)
+
+        early = tables[_EARLY_LINES].read_before_batch(like=lines)
+        released = rows_with_ids(early, new_orders.select("id"), "order_id")
+        ready = erp.replacing(erp_orders=known, erp_order_items=lines.unionByName(released))
+        tables[_ARRIVED_ORDERS].append(new_orders, cluster_by="id")
+        tables[LIVE_FACT].append(fact_sales(ready))
+        tables[_EARLY_LINES].append(_without_order(lines, known), cluster_by="order_id")
 
     return start_stream(LIVE_FACT, arrivals, warehouse, match, interval)
 
 
+def read_waiting_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines that ``keep_fact_sales`` holds back because their order has not arrived."""
+    return _without_order(warehouse[_EARLY_LINES].read(), warehouse[_ARRIVED_ORDERS].read())
+
+
 def keep_demand_forecast(
     items: DataFrame,
     erp: Erp,
@@ -98,24 +110,30 @@ def keep_similar_products(
     """Keep the anchor's ``k`` most similar products in ``table``; use one table per anchor.
 
     Only pairs of customer and product that are new change anything, so a batch adds its new
-    pairs to each product's stored counts instead of counting all buyers again.
+    pairs to each product's stored counts instead of counting all buyers again. Stored pairs are
+    sorted by customer, and a batch fetches those of its own customers once.
     """
 
     def add_purchases(batch: DataFrame, tables: Warehouse) -> None:
         pairs, overlaps = tables[f"{table}_pairs"], tables[f"{table}_overlaps"]
         bought = materialize(interactions(_batch_sales(erp, batch)))
-        known = pairs.read_before_batch(like=bought)
-        repeated = known.join(bought, bought.columns, "left_semi")
-        new = materialize(bought.join(repeated, bought.columns, "left_anti"))
+        stored = pairs.read_before_batch(like=bought)
+        known = materialize(rows_with_ids(stored, bought.select("customer_id"), "customer_id"))
+        new = materialize(bought.join(known, bought.columns, "left_anti"))
         increments = materialize(_overlap_increments(known, new, anchor))
         earlier = overlaps.read_before_batch(like=increments)
         overlaps.upsert(add_to_totals(earlier, increments, ["product"]), ["product"])
-        pairs.append(new)
+        pairs.append(new, cluster_by="customer_id")
         tables[table].replace(similar_items(overlaps.read(), anchor, k))
 
     return start_stream(table, items, warehouse, add_purchases, interval)
 
 
+def _without_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    order_ids = orders.select(F.col("id").alias("order_id"))
+    return lines.join(order_ids, "order_id", "left_anti").select(lines.columns)
+
+
 def _batch_sales(erp: Erp, items: DataFrame) -> DataFrame:
     orders = within_key_range(erp.table("erp_orders"), "id", items.select("order_id"))
     return sales_lines(erp.replacing(erp_orders=orders, erp_order_items=items))
