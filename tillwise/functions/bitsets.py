@@ -1,4 +1,4 @@
-"""Counting distinct ids exactly, 64 at a time.
+"""Sets of ids as 64-bit words, chiefly for counting distinct ids exactly.
 
 Group by the key and ``word_of(id)``, aggregate ``count_in_word(id)``, and sum that per key. A
 plain distinct count shuffles a row per key and id. This shuffles a row per key and word, which is
@@ -13,8 +13,33 @@ def word_of(identifier: Column) -> Column:
     return F.shiftright(identifier, 6)
 
 
+def bit_of(identifier: Column) -> Column:
+    position = identifier.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def count_in_word(identifier: Column) -> Column:
     """Aggregate: the number of distinct non-null ids, among rows that share ``word_of``."""
-    position = identifier.bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    return F.coalesce(F.bit_count(F.bit_or(bit_of(identifier))), F.lit(0))
+
+
+def members(words: Column | str) -> Column:
+    """The ids in an array of words."""
+
+    def in_word(word: Column, number: Column) -> Column:
+        ids = F.sequence(64 * number, 64 * number + 63)
+        present = F.filter(ids, lambda identifier: word.bitwiseAND(bit_of(identifier)) != 0)
+        return F.when(word == 0, F.array()).otherwise(present)
+
+    return F.flatten(F.transform(words, in_word))
+
+
+def up_to(words: Column | str, last: Column) -> Column:
+    """An array of words without the ids above ``last``."""
+
+    def masked(word: Column, number: Column) -> Column:
+        n_above = F.greatest(64 * number + 63 - last, F.lit(0))
+        mask = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), n_above)
+        return F.when(n_above < 64, word.bitwiseAND(mask)).otherwise(0)
+
+    return F.transform(words, masked)
