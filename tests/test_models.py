@@ -100,6 +100,18 @@ def test_demand_model_beats_the_moving_average(spark, folder):
     assert rows_of(demand.learned_forecast_accuracy(spark, folder)) == [pytest.approx(errors)]
 
 
+def test_demand_model_is_fitted_on_every_training_year(spark, small_folder, monkeypatch):
+    years, fit = set(), demand_model.fit_least_absolute_error
+
+    def recording(examples):
+        years.update(row.month.year for row in examples.select("month").distinct().collect())
+        return fit(examples)
+
+    monkeypatch.setattr(demand_model, "fit_least_absolute_error", recording)
+    demand.learned_demand_forecast(spark, small_folder)
+    assert years == set(range(2020, 2026))
+
+
 def test_demand_model_never_sees_the_month_it_forecasts(spark, small_folder):
     lines = sales_lines(Erp.open(spark, small_folder))
     from_february = F.col("day") >= datetime(2026, 2, 1).date()
@@ -141,6 +153,14 @@ def test_learned_offers_beat_the_best_sellers(spark, sample):
     hits = later & set(rows_of(learned.select("customer_id", "product")))
     assert len(hits) > 1.4 * len(later & popular)
 
+    n_customers = len({c for c, product in later if c in bought and product in buyers})
+    expected = [
+        (method, n_customers, len(pairs), len({c for c, _ in pairs}) / n_customers)
+        for method, pairs in (("learned", hits), ("popular", later & popular))
+    ]
+    reported = recommendations.learned_recommendation_hits(spark, sample("sf0.01"))
+    assert_same_rows(rows_of(reported), expected)
+
 
 def test_taste_groups_find_many_small_niches(spark):
     dice = random.Random(3)

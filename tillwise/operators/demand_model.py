@@ -15,11 +15,10 @@ from tillwise.operators.forecast import DEFAULT_SPLIT, WINDOW, Split
 from tillwise.sources.scratch import materialize
 
 FEATURES = ("quarter_level", "year_level", "root_year_level", "year_ago")
-FITTED_MONTHS = 24
 LOOKBACK_MONTHS = 13
 FITTING_PASSES = 5
-# A month beyond this multiple of the usual one is taken for a bulk order, not for a season.
-LARGEST_SEASON = 3.0
+# The variance of the median of n normal values, times n, over their squared interquartile range.
+_MEDIAN_VARIANCE = 0.863
 # Errors below this many units weigh the same, so an exact fit cannot take all the weight.
 SMALLEST_ERROR = 0.1
 
@@ -71,7 +70,7 @@ def fit_least_absolute_error(examples: DataFrame, passes: int = FITTING_PASSES)
 
 
 def _examples(sales: DataFrame, split: Split) -> DataFrame:
-    """Features and outcome per product, for the last training months and all that follow."""
+    """Features and outcome per product, for every month after its first sale."""
     month = F.col("month")
     demand = materialize(
         sales.withColumn("month", month_start("day"))
@@ -83,12 +82,9 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
     products = training.groupBy("product").agg(
         F.min("month").alias("first_month"), F.min("category_id").alias("category_id")
     )
-    first_fitted = F.add_months(month_start(F.lit(split.train_end)), 1 - FITTED_MONTHS)
-    first_needed = F.add_months(first_fitted, -LOOKBACK_MONTHS)
-    months = F.sequence(first_needed, F.lit(split.test_end), F.expr("INTERVAL 1 MONTH"))
+    months = F.sequence("first_month", F.lit(split.test_end), F.expr("INTERVAL 1 MONTH"))
     series = (
         products.withColumn("month", F.explode(months))
-        .filter(month >= F.col("first_month"))
         .withColumn("month_of_year", F.month(month))
         .join(materialize(_seasons(training)), ["category_id", "month_of_year"], "left")
         .join(demand.drop("category_id"), ["product", "month"], "left")
@@ -115,28 +111,30 @@ def _examples(sales: DataFrame, split: Split) -> DataFrame:
             }
         )
         .withColumn("root_year_level", F.sqrt(F.greatest("year_level", F.lit(0.0))))
-        .filter((month >= first_fitted) & (month > F.col("first_month")))
+        .filter(month > F.col("first_month"))
     )
 
 
 def _seasons(demand: DataFrame) -> DataFrame:
     """``season``: a category's demand in a ``month_of_year``, relative to its usual month.
 
-    A pattern is kept only as far as it repeats. It is flattened by the share of its variation
-    that the differences between years would explain, and entirely if there is a single year.
+    The median over the years keeps one bulk order from passing for a season. A pattern is kept
+    only as far as it repeats: it is flattened by the share of its variation that the differences
+    between years would explain, and entirely if there is a single year.
     """
     units = F.greatest("units", F.lit(1))
     usual = F.median(units).over(Window.partitionBy("category_id", F.year("month")))
-    share = F.least(units / usual, F.lit(LARGEST_SEASON))
+    spread, n_years = F.percentile("share", 0.75) - F.percentile("share", 0.25), F.count("*")
+    noise = F.when(n_years > 1, _MEDIAN_VARIANCE * spread**2 / n_years)
     category = Window.partitionBy("category_id")
     by_chance = ratio(F.avg("noise").over(category), F.var_samp("pattern").over(category))
     reliability = F.greatest(1 - by_chance, F.lit(0.0))
     return (
         demand.groupBy("category_id", "month")
         .agg(F.sum("units").alias("units"))
-        .withColumn("share", share)
+        .withColumn("share", units / usual)
         .groupBy("category_id", F.month("month").alias("month_of_year"))
-        .agg(F.avg("share").alias("pattern"), (F.var_samp("share") / F.count("*")).alias("noise"))
+        .agg(F.median("share").alias("pattern"), noise.alias("noise"))
         .withColumn("season", 1 + (F.col("pattern") - 1) * reliability)
     )
 

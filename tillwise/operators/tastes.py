@@ -1,8 +1,8 @@
 """A recommender that learns groups of customers with the same taste.
 
-Customers and products take turns: each product points to the groups that buy it more than
-chance would have it, and each customer joins the group that their products point to most. No
-two products or customers are ever compared, so a pass is linear in the purchases.
+Products and customers take turns to join the group in which they have the most purchases beyond
+what chance would give, which raises the graph's bipartite modularity (Barber, 2007). Every purchase
+counts once per turn and no two products or customers are compared, so a pass is linear.
 
 The number of groups follows from the data. That is why this is used rather than a matrix
 factorisation, whose fixed rank blurs niches together as a catalogue grows.
@@ -17,26 +17,33 @@ from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import top_k_per_group
 from tillwise.operators.recommend import OFFERS_PER_CUSTOMER, best_offers, unbought_leaders
 from tillwise.skew import per_key
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 PASSES = 3
-GROUPS_PER_PRODUCT = 3
+# Chance is weighed this many times over, or modularity would merge small niches into large groups.
+RESOLUTION = 4
 # Every group is blended with this many average customers, so small ones lean on the best sellers.
 PRIOR_CUSTOMERS = 5
 
 
 def learn_taste_groups(baskets: Baskets, passes: int = PASSES) -> DataFrame:
     """For every customer (``basket``): their ``n_bought``, their ``group`` and its ``size``."""
-    purchases = materialize(baskets.members.select("basket", "code", "n"))
-    shoppers = materialize(purchases.groupBy("basket").agg(F.count("*").alias("n_bought")))
-    n_customers = shoppers.count()
-    # Start from each customer's most popular product that is still too rare to be a staple.
-    is_staple = F.col("n") > 2 * math.sqrt(n_customers)
-    seeds = top_k_per_group(purchases, ["basket"], 1, [is_staple, F.desc("n"), "code"])
-    groups = materialize(seeds.select("basket", F.col("code").alias("group")))
+    held = baskets.members.select("basket", "code", "n")
+    shoppers = per_key(held, ["basket"], F.count("*").alias("n_bought"))
+    purchases = materialize(held.join(shoppers, "basket"))
+    n_purchases, n_customers = purchases.agg(F.count("*"), F.count_distinct("basket")).first()
+    # Start from the product that lies nearest midway, in ratio, between one buyer and everyone.
+    off_centre = F.abs(F.log("n") - math.log1p(n_customers) / 2)
+    seeds = top_k_per_group(purchases, ["basket"], 1, [off_centre, "code"])
+    groups = materialize(seeds.select("basket", "n_bought", F.col("code").alias("group")))
     for _ in range(passes):
-        groups = materialize(_regroup(purchases, groups, n_customers))
-    return materialize(groups.join(_group_sizes(groups), "group").join(shoppers, "basket"))
+        for joiner, degree, partner in (("code", "n", "basket"), ("basket", "n_bought", "code")):
+            placed = purchases.join(groups.select(partner, "group"), partner)
+            earlier, groups = groups, materialize(_best_groups(placed, joiner, degree, n_purchases))
+            release(earlier)
+    release(purchases)
+    sizes = per_key(groups, ["group"], F.count("*").alias("size"))
+    return materialize(groups.join(sizes, "group"))
 
 
 def taste_offers(
@@ -69,34 +76,11 @@ def taste_offers(
     return best_offers(baskets, candidates, k)
 
 
-def _regroup(purchases: DataFrame, groups: DataFrame, n_customers: int) -> DataFrame:
-    def affinity(buyers_in_group: Column) -> Column:
-        """Buyers in the group beyond those expected by chance, scaled like a Pearson residual."""
-        spread = F.sqrt(F.col("n").cast("double") * F.col("size"))
-        return buyers_in_group / spread - spread / n_customers
-
-    grouped = purchases.join(groups, "basket")
-    buyers = F.col("buyers")
-    counts = grouped.groupBy("group", "code", "n").agg(F.count("*").alias("buyers"))
-    pointers = top_k_per_group(
-        counts.join(_group_sizes(groups), "group"),
-        ["code"],
-        GROUPS_PER_PRODUCT,
-        [affinity(buyers).desc(), "group"],
-    )
-    # A customer's own purchase is no evidence for staying. Votes are summed as integers so that
-    # the outcome doesn't depend on the order of addition.
-    own_purchase = (F.col("group") == F.col("current")).cast("int")
-    vote = (affinity(buyers - own_purchase) * 1e9).cast("bigint")
-    votes = (
-        grouped.select("basket", "code", F.col("group").alias("current"))
-        .join(materialize(pointers), "code")
-        .groupBy("basket", "group")
-        .agg(F.sum(vote).alias("votes"))
-    )
-    winners = top_k_per_group(votes, ["basket"], 1, [F.desc("votes"), "group"])
-    return winners.select("basket", "group")
-
-
-def _group_sizes(groups: DataFrame) -> DataFrame:
-    return per_key(groups, ["group"], F.count("*").alias("size"))
+def _best_groups(placed: DataFrame, joiner: str, degree: str, n_purchases: int) -> DataFrame:
+    """Each ``joiner``'s best group, from purchases that carry the ``group`` of their other side."""
+    links = placed.groupBy(joiner, degree, "group").agg(F.count("*").alias("n_links"))
+    volumes = per_key(links, ["group"], F.sum("n_links").alias("volume"))
+    by_chance = F.col("volume") / max(n_purchases, 1) * F.col(degree)
+    gain = F.col("n_links") - RESOLUTION * by_chance
+    best = top_k_per_group(links.join(volumes, "group"), [joiner], 1, [gain.desc(), "group"])
+    return best.select(joiner, degree, "group")
