@@ -56,6 +56,25 @@ PAYMENT_CELLS = {
     "created_at": [" 2024-01-05 23:59:59"] * 24 + ["2024-01-05", "2024-01-05T10:00:00"],
     "updated_at": ["2024-01-05 00:00:00"] * 24 + [" "],
 }
+RETURN_CELLS = {
+    "id": [*range(90), None, "x"],
+    "return_id": ["1", "n/a"],
+    "order_item_id": [*range(0, 3100, 40), None],
+    "quantity": ["1", "2.0005", "-1", None, "1e3"],
+    "action": ["refund", "refund", "Refund", "exchange", None],
+    "exchange_variant_id": [None],
+    "unit_refund_amount": ["4.995", "10", None, "free"],
+}
+MOVEMENT_CELLS = {
+    "id": [*range(250), None],
+    "product_variant_id": [*range(1, 9), 999, None],
+    "location_id": [1, 2, None],
+    "movement_type": ["opening", "recount", "Recount", "sale", "sale", "sale", None],
+    "quantity": ["5", "-2.5", "0"] * 5 + [None, "NaN"],
+    **dict.fromkeys(["reference_table", "reference_id", "employee_id", "notes"], [None]),
+    "occurred_at": ["2025-01-01 10:00:00", "2025-01-02 10:00:00"] * 9 + [None],
+    "created_at": [None] * 19 + ["never"],
+}
 
 
 def untidy_tables(seed: int) -> dict[str, list[dict]]:
@@ -166,6 +185,7 @@ def _csv_records(dice: random.Random) -> list[dict]:
     files += [("payments", PAYMENT_CELLS, n) for n in (150, 150)]
     files += [("order", {"from": [], "a.b `c`": []}, 0)]
     files += [("late", {"id": ["1"], "x": [x], "y": ["1"]}, n) for x, n in ((None, 1000), ("5", 9))]
+    files += [("return_items", RETURN_CELLS, 150), ("stock_movements", MOVEMENT_CELLS, 300)]
     records = []
     for file_id, (table, kinds, n_records) in enumerate(files):
         first, *others = kinds

@@ -43,7 +43,9 @@ def split_by_character(text):
 
 @pytest.fixture(params=[10**6, 7], ids=["whole", "in blocks"])
 def read(request, spark, configure):
-    configure({"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": 8})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": 8}
+    )
     return lambda folder, table=None: read_csv_records(spark, str(folder), table)
 
 
@@ -66,7 +68,9 @@ def test_broken_quotes_give_the_same_records_at_every_block_size(
 
 def test_only_block_summaries_and_edges_are_shuffled(spark, tmp_path, configure, task_metrics):
     write_files(tmp_path, {"t.csv": "a,b\n" + '1,"two\nlines"\n' * 30_000})
-    configure({"spark.sql.files.maxPartitionBytes": 50_003, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": 50_003, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
     with task_metrics() as tasks:
         assert read_csv_records(spark, str(tmp_path)).count() == 30_001
     assert 0 < sum(task.shuffled for task in tasks) < 200

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only once the tables are large."""
 
 import re
+from collections import defaultdict
 from unittest.mock import Mock
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwise import Erp
 from tillwise.operators import forecast, loyalty, measures, ranking, similarity
-from tillwise.operators.star import sales_lines
-from tillwise.plans import customers, star, weekdays
+from tillwise.operators.star import sales_lines, sales_of_customers
+from tillwise.plans import audits, customers, demand, recommendations, star, weekdays
 from tillwise.session import RUNTIME_DEFAULTS, tune
 from tillwise.skew import per_key
 from tillwise.sources import scratch
@@ -83,6 +84,60 @@ def test_a_fleet_buyer_is_split_when_matched_with_the_anchor(spark):
     assert "skew=true" in plan_of(overlaps.agg(F.sum("n_shared")))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [recommendations.bought_together, audits.invalid_name_audit])
+@pytest.mark.parametrize(
+    ("hot", "n_hot_keys"), [("order_id", 50_000), ("product_variant_id", 2000)]
+)
+def test_no_task_gets_a_tenth_of_a_large_stage(
+    spark, tmp_path, configure, task_metrics, job, hot, n_hot_keys
+):
+    keys = {"order_id": "id div 3", "product_variant_id": "pmod(xxhash64(id, 1), 2000)"}
+    tables = {
+        "erp_order_items": with_hot_key(spark, hot, n_hot_keys).withColumns(
+            {name: F.expr(value) for name, value in keys.items() if name != hot}
+        ),
+        "erp_orders": spark.range(50_000).selectExpr("id", "id AS customer_id"),
+        "erp_variants": spark.range(2000).selectExpr("id", "id AS product_id"),
+        "erp_products": spark.range(2000).selectExpr(
+            "id", "id || '?' AS name", "0L AS category_id"
+        ),
+        "erp_categories": spark.range(1),
+    }
+    for name, rows in tables.items():
+        rows.repartition(16).write.parquet(f"{tmp_path}/{name}.parquet")
+    configure(
+        {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
+    with task_metrics() as tasks:
+        job(spark, str(tmp_path)).collect()
+
+    stages = defaultdict(list)
+    for task in tasks:
+        stages[task.stage].append(task.fetched)
+    assert max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) > 50_000) < 0.1
+
+
+def test_a_date_cut_reaches_the_scan_of_the_orders(spark, small_folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = plan_of(demand.multi_step_demand_forecast(spark, small_folder))
+    assert "LessThan(created_at,2026-01-01" in plan
+
+
+def test_only_the_needed_order_columns_are_stored_for_a_cohort(spark, small_folder):
+    erp = Erp.open(spark, small_folder)
+    files = sales_of_customers(erp, erp.orders.select("customer_id").limit(3)).inputFiles()
+    stored = spark.read.parquet(*[file for file in files if "/rows/" in file])
+    assert sorted(stored.columns) == ["created_at", "customer_id", "id", "status"]
+
+
+def test_a_released_table_is_gone_and_others_stay(spark):
+    spent, kept = (scratch.materialize(spark.range(3)) for _ in range(2))
+    scratch.release(spent)
+    assert not any(Location(spark, file).exists() for file in spent.inputFiles())
+    assert kept.count() == 3
+
+
 def test_group_rankings_are_cut_before_their_shuffle(spark):
     best = ranking.top_k_per_group(with_hot_key(spark, "key", 5), ["key"], 20, ["id"])
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan_of(best), re.DOTALL)

@@ -116,3 +116,12 @@ def test_exposed_tables_are_visible_to_other_sessions(spark, warehouse, rows):
     warehouse["t"].upsert(rows(("c", 2)), ["id"])
     warehouse.expose(["t"], "exposed")
     assert sorted(rows_of(spark.newSession().table("exposed.t"))) == [("a", 1), ("c", 2)]
+
+
+def test_appended_folders_are_merged_in_tiers(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.warehouse.FOLDERS_PER_MERGE", 2)
+    table = warehouse["t"]
+    for n in range(1, 10):
+        table.append(rows(("a", n)), cluster_by="id")
+        assert (table.version(), len(table.folders_in_use())) == (n, n.bit_count())
+    assert content(table) == [("a", n) for n in range(1, 10)]

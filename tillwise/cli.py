@@ -10,6 +10,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from tillwise.plans import (
     customers,
     demand,
     exports,
+    ledgers,
     orders,
     recommendations,
     refresh,
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     orders,
     audits,
     sales,
+    ledgers,
     weekdays,
     customers,
     demand,
@@ -90,8 +93,11 @@ def _parser() -> argparse.ArgumentParser:
             flag = f"--{option.replace('_', '-')}"
             if isinstance(default, bool):
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            elif isinstance(default, tuple):
+                command.add_argument(flag, nargs="+", default=default, metavar="NAME")
             else:
-                parse = _PARSERS.get(type(default), str)
+                kinds = [type(default), *get_args(job.__annotations__.get(option))]
+                parse = next((_PARSERS[kind] for kind in kinds if kind in _PARSERS), str)
                 command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")

@@ -142,9 +142,14 @@ def badly_named_products(products: DataFrame, categories: DataFrame) -> DataFram
     )
 
 
-def invalid_name_audit(erp: Erp) -> DataFrame:
-    """``badly_named_products`` with how many different customers bought each, most first."""
-    sales = sales_of_products(erp, erp.products.filter(~is_valid_product_name(F.col("name"))))
+def invalid_name_audit(erp: Erp, sales: DataFrame | None = None) -> DataFrame:
+    """``badly_named_products`` with how many different customers bought each, most first.
+
+    Pass ``sales`` with ``product_id`` and ``customer_id`` if they are at hand already.
+    """
+    badly_named = erp.products.filter(~is_valid_product_name(F.col("name")))
+    if sales is None:
+        sales = sales_of_products(erp, badly_named)
     reach = sales.groupBy("product_id").agg(F.count_distinct("customer_id").alias("n_customers"))
     audit = badly_named_products(erp.products, erp.categories).join(reach, "product_id", "left")
     return audit.fillna(0, "n_customers").orderBy(F.desc("n_customers"), "product_id")

@@ -76,6 +76,18 @@ def demand_series(demand: DataFrame, split: Split = DEFAULT_SPLIT) -> DataFrame:
     )
 
 
+def backtest_series(sales: DataFrame, window: int, split: Split = DEFAULT_SPLIT) -> DataFrame:
+    """``demand_series`` for the test months and the ``window`` training months that they need.
+
+    All earlier sales are lumped into one month before those, and all later ones into one after,
+    which keeps each series' extent without filling years of history.
+    """
+    before = F.add_months(F.lit(split.train_end), -window)
+    after = F.add_months(F.lit(split.test_end), 1)
+    lumped = sales.dropna(subset="day").withColumn("day", F.least(F.greatest("day", before), after))
+    return demand_series(monthly_demand(lumped), split)
+
+
 def walk_forward(series: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add to ``demand_series`` each test month's ``forecast`` and ``abs_error``.
 

@@ -1,5 +1,6 @@
 """First looks at a table: its size, ranges, gaps and distributions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
-from tillwise.functions.arithmetic import exact_mean, mean_of, or_zero, ratio
+from tillwise.functions.arithmetic import exact_mean, ratio
 from tillwise.functions.names import quote_identifier
 from tillwise.operators.ranking import value_positions, with_grand_totals
+from tillwise.sources.scratch import materialize
 
+_BRACKET_STEPS = 500
 PERCENTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -112,38 +115,49 @@ def value_distribution(
 ) -> DataFrame:
     """One row on the non-null values: extremes, exact percentiles, mean and spread.
 
-    Spark's ``percentile`` gathers every distinct value in one task. Here the distinct values
-    are sorted across the cluster, and each percentile interpolates between the two that hold
-    its position. ``variation`` is the sample standard deviation over the mean.
+    Spark's ``percentile`` gathers every distinct value in one task. Here a sketch brackets each
+    percentile, only the values inside the brackets are sorted, across the cluster, and the two
+    that hold its position are interpolated. ``variation`` is the sample standard deviation over
+    the mean.
     """
-    positions = value_positions(frame, value)
-    copies = F.col("last_position") - F.col("first_position") + 1
-    totals = positions.agg(
-        F.struct(
-            F.sum(copies).alias("n"),
-            mean_of(F.sum(F.col(value) * copies), F.sum(copies)).alias("mean"),
+    values, number = frame.select(value).dropna(), F.col(value).cast("double")
+    grid = F.expr(f"array{tuple(step / _BRACKET_STEPS for step in range(_BRACKET_STEPS + 1))}")
+    totals = materialize(
+        values.agg(
+            F.count("*").alias("n"),
+            F.min(value).alias(f"min_{value}"),
+            F.max(value).alias(f"max_{value}"),
+            exact_mean(value).alias(f"mean_{value}"),
+            F.stddev_samp(number).alias(f"stddev_{value}"),
+            F.percentile_approx(value, grid, 4 * _BRACKET_STEPS).alias("marks"),
         )
     )
-    n, mean, number = F.col("totals.n"), F.col("totals.mean"), F.col(value).cast("double")
-
-    def value_at(position: Column) -> Column:
-        holds = position.between(F.col("first_position"), F.col("last_position"))
+    n, least, greatest, _, _, marks = totals.first()
+
+    # Moving every other value down onto a bracket's end keeps the order, and so the positions.
+    coarse, margin = F.lit(least), 2 + math.ceil(3 * _BRACKET_STEPS / max(n, 1))
+    for share in sorted(percentiles.values()):
+        step = round(share * _BRACKET_STEPS)
+        low = marks[step - margin] if step > margin else least
+        high = marks[step + margin] if step + margin < _BRACKET_STEPS else greatest
+        coarse = F.when(F.col(value) >= low, F.least(value, F.lit(high))).otherwise(coarse)
+    coarse = coarse.cast(values.schema[value].dataType).alias(value)
+
+    def value_at(position: int) -> Column:
+        holds = F.lit(position).between(F.col("first_position"), F.col("last_position"))
         return F.max(F.when(holds, number))
 
     def percentile(share: float) -> Column:
         offset = share * (n - 1)
-        below, above = value_at(F.floor(offset) + 1), value_at(F.ceil(offset) + 1)
-        return below + (above - below) * F.max(offset - F.floor(offset))
+        below, above = value_at(math.floor(offset) + 1), value_at(math.ceil(offset) + 1)
+        return below + (above - below) * (offset % 1)
 
-    stddev = F.sqrt(ratio(F.sum((number - mean) ** 2 * copies), F.max(n) - 1))
-    return positions.withColumn("totals", totals.scalar()).agg(
-        or_zero(F.max(n)).alias("n"),
-        F.min(value).alias(f"min_{value}"),
-        *[percentile(share).alias(name) for name, share in percentiles.items()],
-        F.max(value).alias(f"max_{value}"),
-        F.max(mean).alias(f"mean_{value}"),
-        stddev.alias(f"stddev_{value}"),
-        ratio(stddev, F.max(mean)).alias("variation"),
+    exact = value_positions(values.select(coarse), value).agg(
+        F.struct(*[percentile(share).alias(name) for name, share in percentiles.items()])
+    )
+    variation = ratio(F.col(f"stddev_{value}"), F.col(f"mean_{value}")).alias("variation")
+    return totals.withColumn("exact", exact.scalar()).select(
+        *totals.columns[:2], "exact.*", *totals.columns[2:-1], variation
     )
 
 

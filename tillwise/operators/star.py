@@ -1,5 +1,7 @@
 """The sales fact and its dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,26 +66,47 @@ def sales_lines(erp: Erp, catalogue_first: bool = False) -> DataFrame:
 
 
 def sales_of_customers(erp: Erp, customers: DataFrame) -> DataFrame:
-    """``sales_lines`` of some ``customer_id`` values.
+    """``sales_lines`` of some ``customer_id`` values, with the order's status and date alone.
 
     Their orders are stored first. If those prove few, the lines are sifted in their scan rather
     than shuffled.
     """
-    orders = materialize(erp.orders.join(customers, "customer_id", "left_semi"))
+    headers = erp.orders.select("id", "customer_id", "status", "created_at")
+    orders = materialize(headers.join(customers, "customer_id", "left_semi"))
     return sales_lines(erp.replacing(erp_orders=orders))
 
 
 def sales_of_products(erp: Erp, products: DataFrame) -> DataFrame:
-    """``sales_lines`` of some product rows, found stepwise as in ``sales_of_customers``."""
-
-    def pointing_at(parents: DataFrame, children: DataFrame, column: str) -> DataFrame:
-        return materialize(children.join(parents.select("id").toDF(column), column, "left_semi"))
+    """The ``quantity`` of some product rows in each order, with its ``customer_id`` and ``day``.
 
-    variants = pointing_at(products, erp.variants, "product_id")
-    items = pointing_at(variants, erp.items, "product_variant_id")
-    return sales_lines(
-        erp.replacing(erp_products=products, erp_variants=variants, erp_order_items=items)
+    They are found stepwise as in ``sales_of_customers``. Lines are summed before they meet the
+    orders, so a huge order brings one row per product.
+    """
+    variants = erp.variants.select(F.col("id").alias("product_variant_id"), "product_id")
+    wanted = materialize(variants.join(named(products, "product"), "product_id"))
+    ordered = (
+        erp.items.join(wanted, "product_variant_id")
+        .groupBy("order_id", "product_id", "product")
+        .agg(F.sum("quantity").alias("quantity"))
     )
+    day = F.col("created_at").cast("date").alias("day")
+    orders = erp.orders.select(F.col("id").alias("order_id"), "customer_id", day)
+    return materialize(ordered).join(orders, "order_id")
+
+
+def sales_of_names(erp: Erp, names: Sequence[str]) -> DataFrame:
+    """``sales_of_products`` for all products with exactly one of these names."""
+    return sales_of_products(erp, erp.products.filter(F.col("name").isin(list(names))))
+
+
+def order_contents(erp: Erp) -> DataFrame:
+    """The distinct ``(order_id, product)`` of ``sales_lines`` that have a product name.
+
+    Repeats go before the lines meet the orders, so a huge order brings one row per name.
+    """
+    lines = erp.items.select("order_id", F.col("product_variant_id").alias("variant_id"))
+    contents = _join_catalogue(lines, erp).select("order_id", "product").dropna().distinct()
+    return contents.join(erp.orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
 
 
 def fact_sales(erp: Erp) -> DataFrame:

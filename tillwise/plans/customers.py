@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import loyalty, measures, segments
+from tillwise.operators import loyalty, measures, retention, segments
 from tillwise.operators.loyalty import COHORT_SIZE, MIN_CATEGORIES
 from tillwise.operators.star import sales_lines, sales_of_customers
 from tillwise.sources.erp import Erp
@@ -82,6 +82,11 @@ def customer_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return measures.customer_profit_ranking(sales_lines(erp), erp.customers)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's new customers over the later months: how many order again, and for how much."""
+    return retention.cohort_retention(Erp.open(spark, folder).orders)
+
+
 def customer_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Customer segments learned from order frequency and mean order value."""
     return segments.customer_segments(Erp.open(spark, folder).orders, k)

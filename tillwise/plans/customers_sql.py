@@ -77,3 +77,23 @@ SELECT row_number() OVER best_first AS rank, customer_id, legal_name AS customer
     sum(margin) OVER best_first AS cumulative_margin
 FROM earned LEFT JOIN erp_customers ON id = customer_id
 WINDOW best_first AS (ORDER BY margin DESC, customer_id)"""
+
+CUSTOMER_RETENTION = """
+WITH dated AS (
+    SELECT customer_id, total, date_trunc('month', created_at)::DATE AS month,
+        min(month) OVER (PARTITION BY customer_id) AS cohort_month,
+        max(month) OVER () AS last_month,
+        date_diff('month', cohort_month, month) AS months_since
+    FROM erp_orders WHERE customer_id IS NOT NULL AND created_at IS NOT NULL
+),
+grid AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+        unnest(generate_series(date_diff('month', cohort_month, max(last_month)))) AS months_since
+    FROM dated GROUP BY cohort_month
+)
+SELECT cohort_month, months_since::INT AS months_since, cohort_size,
+    count(DISTINCT customer_id) AS n_active, count(customer_id) AS n_orders,
+    coalesce(sum(total), 0) AS revenue, n_active / cohort_size AS retention,
+    sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cumulative_revenue
+FROM grid LEFT JOIN dated USING (cohort_month, months_since)
+GROUP BY cohort_month, months_since, cohort_size"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.names import quote_identifier
-from tillwise.operators import inference, loading
+from tillwise.operators import inference, keys, loading
 from tillwise.operators.ranking import stack_labelled
 from tillwise.sources import catalog
 from tillwise.sources.csv_folder import read_csv_records
@@ -108,6 +108,11 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return inference.schema_drift(Erp.open(spark, folder).csv_records)
 
 
+def discover_csv_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that could identify each export's records, or refer to another export's."""
+    return keys.discover_keys(Erp.open(spark, folder).csv_records)
+
+
 def create_raw_tables(
     spark: SparkSession, folder: str, database: str = "erp_raw", target: str | None = None
 ) -> DataFrame:

@@ -123,10 +123,31 @@ SELECT *, running_type <> lag(running_type, 1, running_type) OVER (
     PARTITION BY table_name, column_name ORDER BY file_id) AS changed
 FROM typed"""
 
-_PAYMENT_TYPES = "['bigint', 'bigint', 'text', 'int', 'decimal', 'text', 'time', 'time', 'time']"
+DISCOVER_CSV_KEYS = f"""
+WITH {FIELDS},
+headers AS (SELECT DISTINCT table_name, ordinal, word AS column_name FROM fields WHERE line_no = 1),
+records AS (
+    SELECT DISTINCT table_name, list(word ORDER BY ordinal) AS words
+    FROM fields WHERE line_no <> 1 GROUP BY table_name, record_id
+),
+profiles AS MATERIALIZED (
+    SELECT table_name, column_name, count(words) AS n_records,
+        count(*) FILTER (words[ordinal] = '') AS n_blank,
+        list_distinct(list(nullif(words[ordinal], ''))) AS held, len(held) AS n_distinct,
+        n_distinct = n_records AND n_records > 0 AS is_key
+    FROM headers LEFT JOIN records USING (table_name) GROUP BY table_name, column_name
+)
+SELECT own.* EXCLUDE (held),
+    list_sort(list_distinct(list(other.table_name || '.' || other.column_name))) AS may_refer_to
+FROM profiles own LEFT JOIN (FROM profiles WHERE is_key) other
+    ON other.table_name <> own.table_name AND own.n_distinct BETWEEN 1 AND other.n_distinct
+    AND list_has_all(other.held, own.held)
+GROUP BY ALL"""
+
+PAYMENT_TYPES = "['bigint', 'bigint', 'text', 'int', 'decimal', 'text', 'time', 'time', 'time']"
 
 LOAD_PAYMENTS_WITH_QUARANTINE = f"""
-WITH {FIELDS}, {DECLARED_LOAD.format(table="payments", types=_PAYMENT_TYPES, scale=2)}
+WITH {FIELDS}, {DECLARED_LOAD.format(table="payments", types=PAYMENT_TYPES, scale=2)}
 SELECT record_id,
     CASE WHEN NOT is_complete THEN 'field_count' WHEN rejected > 0 THEN 'bad_value'
         ELSE 'loaded' END AS outcome,

@@ -1,6 +1,7 @@
 """Similar products, and products to offer each customer."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillwise.operators.forecast import TRAIN_END
 from tillwise.operators.ranking import stack_labelled
 from tillwise.operators.recommend import OFFERS_PER_CUSTOMER, PurchaseSplit
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH
-from tillwise.operators.star import sales_lines
+from tillwise.operators.star import order_contents, sales_lines
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -25,9 +26,14 @@ OVERLAPS_TABLE = "anchor_overlaps"
 DEFAULT_ANCHOR = "Guincho Tirvane 4100"
 
 
-def recommendation_table(sales: DataFrame, k: int = EXPORTED_LIST_LENGTH) -> DataFrame:
-    """The rows of ``RECOMMENDATION_TABLE``."""
-    return similarity.recommendation_fact(Baskets.index(similarity.interactions(sales)), k)
+def recommendation_table(
+    sales: DataFrame, k: int = EXPORTED_LIST_LENGTH, anchors: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``RECOMMENDATION_TABLE``, for all product names or only for ``anchors``."""
+    chosen = None
+    if anchors is not None:
+        chosen = sales.sparkSession.createDataFrame([(name,) for name in anchors], "product string")
+    return similarity.recommendation_fact(Baskets.index(similarity.interactions(sales)), k, chosen)
 
 
 def customer_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,11 +59,17 @@ def similar_products_report(
     their buyers, and every product's overlap with the anchor.
     """
     erp = Erp.open(spark, folder)
-    pairs = materialize(similarity.interactions(sales_lines(erp)))
+    purchases = materialize(
+        sales_lines(erp)
+        .dropna(subset=["customer_id", "product"])
+        .select("customer_id", "product", "product_id")
+        .distinct()
+    )
+    pairs = similarity.interactions(purchases)
     stored = Warehouse(spark, target).store_all(
         {
             MATRIX_SIZE_TABLE: similarity.matrix_size(pairs),
-            INVALID_NAMES_TABLE: audits.invalid_name_audit(erp),
+            INVALID_NAMES_TABLE: audits.invalid_name_audit(erp, purchases),
             OVERLAPS_TABLE: similarity.overlaps_with(pairs, anchor),
         }
     )
@@ -76,15 +88,22 @@ def product_similarity_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, folder: str, threshold: float = 0.4) -> DataFrame:
-    """The strongly similar pairs of a catalogue too large to compare in full."""
+    """The strongly similar pairs of a catalogue with far too many pairs to list."""
     return similarity.strongly_similar_items(_customer_baskets(spark, folder), threshold)
 
 
 def export_recommendation_table(
-    spark: SparkSession, folder: str, k: int = EXPORTED_LIST_LENGTH, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    k: int = EXPORTED_LIST_LENGTH,
+    target: str | None = None,
+    anchors: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace the dashboard's table of every product's most similar products."""
-    rows = recommendation_table(sales_lines(Erp.open(spark, folder)), k)
+    """Replace the dashboard's table of every product's most similar products.
+
+    With ``anchors``, the table holds the lists of those names alone.
+    """
+    rows = recommendation_table(sales_lines(Erp.open(spark, folder)), k, anchors or None)
     return Warehouse(spark, target).store(RECOMMENDATION_TABLE, rows)
 
 
@@ -100,8 +119,7 @@ def clean_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 def bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Products that share orders, which tells a real buying relation from mere reach."""
-    sales = sales_lines(Erp.open(spark, folder), catalogue_first=True)
-    baskets = Baskets.index(similarity.interactions(sales, "order_id"), "order_id")
+    baskets = Baskets.index(order_contents(Erp.open(spark, folder)), "order_id")
     return similarity.neighbour_lists(baskets, k)
 
 

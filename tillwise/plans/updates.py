@@ -1,8 +1,11 @@
 """Applying later order exports to stored tables instead of rebuilding them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.lookups import within_key_range
+from tillwise.operators.order_history import initial_history, orders_as_of, revised_histories
 from tillwise.operators.order_versions import effective_updates, original_versions
 from tillwise.operators.star import fact_sales
 from tillwise.sources.erp import Erp
@@ -10,6 +13,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 ORDERS_TABLE = "merged_orders"
+HISTORY_TABLE = "order_history"
 FACT_TABLE = "refreshed_fact_sales"
 # The version of each order that the stored fact reflects.
 FACT_VERSIONS_TABLE = "refreshed_fact_sales_versions"
@@ -29,6 +33,27 @@ def merge_order_updates(spark: SparkSession, folder: str, target: str | None = N
     return orders.read()
 
 
+def order_history(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Add order updates to a stored history of versions, each with its period of validity.
+
+    A late version takes its place in time, and only orders that change are written. With
+    ``as_of``, the result is the orders as they stood at that moment.
+    """
+    erp, history = Erp.open(spark, folder), Warehouse(spark, target)[HISTORY_TABLE]
+    if not history.exists():
+        history.replace(initial_history(erp.orders))
+    revised = revised_histories(history.read(), erp.order_updates)
+    if not revised.isEmpty():
+        history.upsert(revised, ["order_id"])
+    versions = orders_as_of(history.read(), as_of) if as_of else history.read()
+    details = ["channel", "customer_id", "status", "total", "created_at"]
+    return versions.select(
+        "order_id", "version", "update_id", *details, "valid_from", "valid_to", "is_current"
+    )
+
+
 def incremental_fact_refresh(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:

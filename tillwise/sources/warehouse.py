@@ -226,8 +226,10 @@ class Warehouse:
         self._batch = batch
 
     @classmethod
-    def for_database(cls, spark: SparkSession, root: str | None, database: str | None) -> "Warehouse":
-        """A warehouse that can back the permanent views of a catalog ``database``, if one is named."""
+    def for_database(
+        cls, spark: SparkSession, root: str | None, database: str | None
+    ) -> "Warehouse":
+        """A warehouse fit to back the permanent views of ``database``, if one is named."""
         if database and not root:
             raise ValueError("a database needs a target, or its views would outlive their rows")
         return cls(spark, root)
@@ -249,7 +251,7 @@ class Warehouse:
         return {name: table.read() for name, table in tables.items()}
 
     def expose(self, names: Collection[str], database: str) -> None:
-        """Let every session that shares the catalog, such as a dashboard's, query tables by name."""
+        """Let any session that shares the catalog, such as a dashboard's, query these tables."""
         for name, view in catalog.catalog_names(names).items():
             self[name].expose(database, view)
 
