@@ -2,8 +2,8 @@
 
 Exact copies are collapsed first. Texts that agree in a band share a bucket, and each is checked
 against the bucket's most typical text, which settles even a huge group of copies in linear work.
-A bucket whose members are then still apart may hide links between them. It is neither cut short
-nor expanded into all pairs: a prefix filter finds exactly the pairs that could be similar.
+A bucket of three or more may hide links between its other members. It is neither cut short nor
+expanded into all pairs: a prefix filter finds the pairs that could be similar, and misses none.
 """
 
 from dataclasses import dataclass
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.bag_minhash import Bags, band_hashes, signatures
 from tillwise.llm.batches import as_lists, map_chunks
+from tillwise.llm.components import link_classes
 from tillwise.llm.documents import KEY_TYPE, by_doc_id, keyed_rows, keyed_texts, seniority
-from tillwise.operators.graphs import connected_components
 from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize, release
 
@@ -77,22 +77,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(document, keeper)`` for every row."""
     sketches = materialize(_sketch(docs, similarity))
-    first = F.min(F.struct(seniority(), "document", "node")).alias("first")
-    originals = materialize(sketches.groupBy("digest").agg(first).select("*", "first.node"))
-    members = materialize(_bucket_members(sketches.join(originals, "node", "left_semi")))
-    candidates = originals.join(members, "node", "left_semi").select("first.document", "node")
+    first = F.min(F.struct(seniority().alias("seniority"), "document", "node", "buckets"))
+    originals = materialize(
+        sketches.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
+    )
+    members = materialize(_bucket_members(originals))
+    candidates = members.groupBy("node").agg((F.max("n") > 2).alias("is_crowded"))
     texts = materialize(
-        keyed_texts(docs).join(candidates, "document").dropDuplicates(["document"]).drop("document")
+        keyed_texts(docs)
+        .join(originals.join(candidates, "node"), "document")
+        .select("document", "node", "is_crowded", "text")
+        .dropDuplicates(["document"])
     )
     classes = _classes(members, texts, similarity)
-    classed = materialize(
-        originals.join(classes, "node", "left").select(
-            "digest", "first", F.coalesce("component", "node").alias("component")
-        )
+    release(members, texts)
+    classed = originals.join(classes, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    release(originals, members, texts)
-    keepers = per_key(classed, ["component"], F.min("first")["document"].alias("keeper"))
-    return sketches.join(classed.join(keepers, "component"), "digest").select("document", "keeper")
+    keeper = F.min(F.struct("seniority", "document"))["document"].alias("keeper")
+    kept = classed.join(per_key(classed, ["component"], keeper), "component")
+    return sketches.join(kept.select("digest", "keeper"), "digest").select("document", "keeper")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,7 +115,7 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``(bucket, node, standing)`` in buckets of several texts.
+    """``(bucket, n, node, standing)`` in buckets of several (``n``) texts.
 
     The text that the others were edited from shares the most buckets with them, so it stands
     highest.
@@ -120,65 +124,45 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     shared = per_key(banded, ["bucket"], F.count("*").alias("n")).filter("n > 1")
     company = F.sum("n").over(Window.partitionBy("node")).alias("company")
     return banded.join(shared, "bucket").select(
-        "bucket", "node", F.struct(company, "node").alias("standing")
+        "bucket", "n", "node", F.struct(company, "node").alias("standing")
     )
 
 
 def _classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, component)`` for all of ``texts``."""
+    """``(node, component)`` for the texts that have a link."""
     leaders = per_key(members, ["bucket"], F.max("standing").alias("leader"))
-    followers = materialize(
+    followers = (
         members.join(leaders, "bucket")
         .filter(F.col("standing") != F.col("leader"))
-        .select("bucket", "node", "leader", F.col("leader.node").alias("other"))
+        .select("node", F.col("leader.node").alias("other"), "leader.company")
     )
     to_leaders = materialize(_verified(followers, texts, similarity))
 
     # Following its best leader puts a text in a group that is known to be connected.
-    followed = followers.join(to_leaders, ["node", "other"], "left_semi").select("node", "leader")
-    groups = materialize(
-        members.select("node", "standing")
-        .union(followed)
-        .groupBy("node")
-        .agg(F.max("standing")["node"].alias("group"))
-    )
-    grouped = followers.join(groups, "node")
-    is_mixed = (F.min("group") < F.max("group")).alias("is_mixed")
-    mixed = per_key(grouped, ["bucket"], is_mixed).filter("is_mixed")
-    unsettled = grouped.join(mixed, "bucket", "left_semi").select("node", "group").distinct()
-    prefixes = materialize(_prefixes(texts.join(unsettled, "node"), similarity))
-    links = to_leaders.union(_verified(_pairs_across_groups(prefixes), texts, similarity))
-
-    bridges = materialize(
-        links.join(groups, "node")
-        .join(groups.toDF("other", "other_group"), "other")
-        .filter(F.col("group") != F.col("other_group"))
-        .select(F.col("group").alias("node"), F.col("other_group").alias("other"))
-        .distinct()
-    )
-    components = connected_components(bridges).toDF("group", "component")
-    release(followers, to_leaders, prefixes, bridges)
-    return groups.join(components, "group", "left").select(
-        "node", F.coalesce("component", "group").alias("component")
+    best_leader = F.max(F.struct("company", "other"))["other"].alias("group")
+    prefixes = materialize(
+        _prefixes(texts.filter("is_crowded"), similarity)
+        .join(to_leaders.groupBy("node").agg(best_leader), "node", "left")
+        .withColumn("group", F.coalesce("group", "node"))
     )
+    across_groups = materialize(_verified(_pairs_across_groups(prefixes), texts, similarity))
+    classes = link_classes(to_leaders.select("node", "other").union(across_groups))
+    release(to_leaders, prefixes, across_groups)
+    return classes
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``(node, other)`` pairs whose multisets really are similar."""
+    """The distinct rows of ``pairs`` whose ``node`` and ``other`` have similar multisets."""
     shingle_words, threshold = similarity.shingle_words, similarity.threshold
+    columns = pairs.columns
 
     def verify(chunk: pa.RecordBatch) -> list:
         bags, others = (Bags.of(chunk[side], shingle_words) for side in ("text", "other_text"))
-        is_link = bags.similarities(others) >= threshold
-        return [chunk["node"].filter(is_link), chunk["other"].filter(is_link)]
-
-    both_texts = (
-        pairs.select("node", "other")
-        .distinct()
-        .join(texts, "node")
-        .join(texts.select("node", "text").toDF("other", "other_text"), "other")
-    )
-    return map_chunks(both_texts, verify, "node bigint, other bigint")
+        return chunk.select(columns).filter(bags.similarities(others) >= threshold).columns
+
+    ours = texts.select("node", "text")
+    both_texts = pairs.distinct().join(ours, "node").join(ours.toDF("other", "other_text"), "other")
+    return map_chunks(both_texts, verify, pairs.schema.toDDL())
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,11 +176,11 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def list_shingles(chunk: pa.RecordBatch) -> list:
         bags = Bags.of(chunk["text"], shingle_words)
-        owner = [chunk[name].take(bags.rows) for name in ("node", "group")]
-        return [*owner, bags.sizes[bags.rows], bags.shingles.view(np.int64), bags.weights]
+        nodes = chunk["node"].take(bags.rows)
+        return [nodes, bags.sizes[bags.rows], bags.shingles.view(np.int64), bags.weights]
 
-    schema = "node bigint, group bigint, size bigint, shingle bigint, weight bigint"
-    shingles = map_chunks(texts, list_shingles, schema)
+    schema = "node bigint, size bigint, shingle bigint, weight bigint"
+    shingles = map_chunks(texts.select("node", "text"), list_shingles, schema)
     shared = per_key(shingles, ["shingle"], F.count("*").alias("n_texts")).filter("n_texts > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_texts"), "shingle")
     overlap = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
@@ -204,7 +188,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles.join(shared, "shingle")
         .withColumn("reach", overlap * (1 + 1 / threshold) - F.col("size") + _ROUNDING_SLACK)
         .filter(F.col("reach") >= threshold * F.col("size"))
-        .select("shingle", "group", "node", "size", "reach")
+        .select("shingle", "node", "size", "reach")
     )
 
 
@@ -213,8 +197,8 @@ def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
 
     A text meets one summary row per group first, so no pair inside a group is ever formed.
     """
-    smaller = prefixes.filter("reach >= size").toDF(
-        "shingle", "other_group", "other", "other_size", "other_reach"
+    smaller = prefixes.filter("reach >= size").withColumnsRenamed(
+        {"node": "other"} | {name: f"other_{name}" for name in ("group", "size", "reach")}
     )
     summaries = per_key(
         smaller,
