@@ -42,7 +42,9 @@ def test_dropping_updates_the_length_and_nothing_else(spark):
     docs = documents(spark, [(1, None), (2, f"né\n{FOOTER}"), (3, FOOTER)])
     cleaned = drop_shared_lines(docs, min_documents=2)
     assert cleaned.dtypes == docs.dtypes
-    assert_same_rows(rows_of(cleaned), rows_of(documents(spark, [(1, None), (2, "né"), (3, FOOTER)])))
+    assert_same_rows(
+        rows_of(cleaned), rows_of(documents(spark, [(1, None), (2, "né"), (3, FOOTER)]))
+    )
 
 
 def test_empty_table(spark):

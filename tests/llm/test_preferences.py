@@ -44,7 +44,8 @@ def test_the_default_template_is_chatml(spark):
 def test_equal_one_sided_and_wholly_different_pairs(spark):
     equal, one_sided = formatted(spark, OPENING, OPENING), formatted(spark, [], OPENING)
     assert (equal.n_prompt_turns, equal.chosen, equal.chosen_mask) == (3, "", [])
-    assert (one_sided.prompt, one_sided.chosen, masked(one_sided, "rejected")) == ("", "", ["hello$"])
+    assert one_sided.prompt == one_sided.chosen == ""
+    assert masked(one_sided, "rejected") == ["hello$"]
     assert not equal.is_trainable and not one_sided.is_trainable
     assert formatted(spark, [("system", "hi"), *OPENING[1:]], OPENING).n_prompt_turns == 0
 

@@ -18,7 +18,9 @@ def brute_force(rows, window):
         for i in range(len(words) - window + 1):
             first.setdefault(tuple(words[i : i + window]), rank)
     for rank, doc_id, words in ranked:
-        starts = [i for i in range(len(words)) if first.get(tuple(words[i : i + window]), rank) < rank]
+        starts = [
+            i for i in range(len(words)) if first.get(tuple(words[i : i + window]), rank) < rank
+        ]
         removed = {i + j for i in starts for j in range(window)}
         kept = [word for i, word in enumerate(words) if i not in removed]
         yield doc_id, len(words), sorted(removed), len(removed), kept
@@ -26,7 +28,9 @@ def brute_force(rows, window):
 
 def assert_exact(spark, rows, window=13):
     found = remove_repeats(documents(spark, rows), window).collect()
-    got = [(r.doc_id, r.n_words, positions(r.spans), r.n_removed, split_words(r.text)) for r in found]
+    got = [
+        (r.doc_id, r.n_words, positions(r.spans), r.n_removed, split_words(r.text)) for r in found
+    ]
     assert_same_rows(got, list(brute_force(rows, window)))
 
 

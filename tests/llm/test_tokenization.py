@@ -11,7 +11,9 @@ from tests.support.comparison import assert_same_rows, rows_of
 from tillwise.llm import pieces
 from tillwise.llm.tokenization import DEFAULT_MODEL, decode, encode, load_vocabulary
 
-TEXTS = [prose(1, 400), "The   quick fox,\n\tÉtienne 日本語 🙂", "a" * 300, " " * 99 + "x", "=-" * 80, ""]
+TEXTS = [
+    prose(1, 400), "The   quick fox,\n\tÉtienne 日本語 🙂", "a" * 300, " " * 99 + "x", "=-" * 80, ""
+]
 KEYS = np.arange(len(TEXTS))
 any_text = st.text(st.sampled_from("the in  \n") | st.characters(codec="utf-8"), max_size=60)
 

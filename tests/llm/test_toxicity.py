@@ -17,7 +17,9 @@ def example(doc_id):
     words = prose(doc_id, rng.randint(30, 200)).split()
     for stem in ["Zorb"] * 3 * is_insult + ["quäxx"] * 3 * is_threat:
         words.insert(rng.randrange(len(words)), f"{stem}{rng.choice(words)}!")
-    return (doc_id, " ".join(words)), (doc_id, *map(int, (is_insult, is_threat, is_insult or is_threat)))
+    return (doc_id, " ".join(words)), (
+        doc_id, *map(int, (is_insult, is_threat, is_insult or is_threat))
+    )
 
 
 def tables(spark, ids):
@@ -82,7 +84,9 @@ def test_without_positive_examples_nothing_is_toxic(spark, labels):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample):
-    docs, labels = (spark.read.parquet(f"{sample('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{sample('sf0.1')}/{t}.parquet") for t in ("documents", "labels")
+    )
     fitted = toxicity.train(docs, labels.filter("doc_id % 4 > 0"), ["toxic"])
     truth = labels.filter("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     outcomes = toxicity.score(docs, fitted).join(truth, "doc_id").select("toxic", "truth")

@@ -141,7 +141,8 @@ def _record_points(
         gaps = _exponential(draws)
         next_times = times + gaps.cumsum(axis=0)
         slots = ((draws & 0xFFFFF) * n_slots >> 20).view(np.int64)
-        np.minimum.at(earliest.ravel(), (rows * n_slots + slots).ravel(), (next_times - gaps).ravel())
+        slots += rows * n_slots
+        np.minimum.at(earliest.ravel(), slots.ravel(), (next_times - gaps).ravel())
         running = np.flatnonzero(next_times[-1] <= horizons[rows])
         rows, seeds, times = rows[running], seeds[running], next_times[-1][running]
         n_points *= 2

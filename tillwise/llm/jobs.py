@@ -67,7 +67,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_duplicates(read_table(spark, folder, "documents"))
 
 
-def tokenized_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+def tokenized_documents(
+    spark: SparkSession, folder: str, model_file: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids under merge dropout, checked by decoding them."""
     vocabulary = tokenization.load_vocabulary(model_file)
     return tokenization.encode(read_table(spark, folder, "documents"), vocabulary)

@@ -21,7 +21,8 @@ ahead AS (
     FROM numbered),
 hits AS (
     SELECT doc_id, item, unnest(range(i, i + n)) AS place
-    FROM (SELECT *, array_to_string(w[:n], ' ') AS words FROM ahead, (SELECT DISTINCT n FROM windows))
+    FROM (
+        SELECT *, array_to_string(w[:n], ' ') AS words FROM ahead, (SELECT DISTINCT n FROM windows))
     JOIN windows USING (n, words))
 SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,

@@ -145,7 +145,9 @@ class _Agenda:
     keyed hash skips is gone for good, though its symbols can still merge with other neighbours.
     """
 
-    def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, salts: np.ndarray, dropout: float):
+    def __init__(
+        self, vocabulary: Vocabulary, symbols: np.ndarray, salts: np.ndarray, dropout: float
+    ):
         self._vocabulary, self._symbols, self._salts = vocabulary, symbols, salts
         self._skip_below = int(dropout * 2**64)
         self._no_rank = vocabulary.ranks[-1]

@@ -44,7 +44,9 @@ def assign_shards(
         F.struct("*").alias("row"),
     )
     # Range bounds come from a random sample, so they are stored before anything relies on them.
-    ranged = materialize(sized.repartitionByRange("order").withColumn("part", F.spark_partition_id()))
+    ranged = materialize(
+        sized.repartitionByRange("order").withColumn("part", F.spark_partition_id())
+    )
     placed, total_bytes = _with_prefix_sums(ranged)
 
     twice_middle = (2 * F.col("bytes_through") - F.col("size")).cast("decimal(24,0)")

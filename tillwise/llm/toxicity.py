@@ -205,7 +205,9 @@ def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> np
         rows, hashes, _ = _tally(*_terms_of(_words(chunk["text"])))
         terms, numbers, n_holders = np.unique(hashes, return_inverse=True, return_counts=True)
         positives = _targets(chunk["targets"], n_categories).T == 1
-        n_positive = [np.bincount(numbers[is_in[rows]], minlength=len(terms)) for is_in in positives]
+        n_positive = [
+            np.bincount(numbers[is_in[rows]], minlength=len(terms)) for is_in in positives
+        ]
         return [terms, n_holders, *n_positive]
 
     def surprise(category: int, base_rate: float) -> Column:
@@ -228,7 +230,9 @@ def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> np
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
-def _gather(examples: DataFrame, terms: np.ndarray, n_categories: int) -> tuple[_Counts, np.ndarray]:
+def _gather(
+    examples: DataFrame, terms: np.ndarray, n_categories: int
+) -> tuple[_Counts, np.ndarray]:
     """The examples' term counts and targets, in an order that no partitioning changes."""
 
     def count(chunk: pa.RecordBatch) -> list:
@@ -237,7 +241,8 @@ def _gather(examples: DataFrame, terms: np.ndarray, n_categories: int) -> tuple[
         sparse = [as_lists(column, per_row) for column in (found.terms, found.counts)]
         return [chunk["doc_id"], chunk["targets"], found.n_words, *sparse]
 
-    schema = "doc_id bigint, targets array<double>, n_words int, terms array<int>, counts array<int>"
+    schema = """
+        doc_id bigint, targets array<double>, n_words int, terms array<int>, counts array<int>"""
     table = map_chunks(examples, count, schema).withColumn("order", F.xxhash64("doc_id")).toArrow()
     _, targets, n_words, numbers, counts, _ = (
         column.combine_chunks() for column in table.sort_by("order").columns
