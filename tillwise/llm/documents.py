@@ -42,10 +42,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
 
 
+def join_results(texts: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Bring rows with texts together with small results of the same ``document``.
+
+    The results grow with the corpus, so they are never broadcast. Hashing them in each partition
+    spares the texts the sort of a merge join.
+    """
+    return texts.join(results.hint("shuffle_hash"), "document", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``document`` is not in ``unwanted``."""
-    kept = keyed_rows(docs).join(unwanted.select("document"), "document", "left_anti")
-    return kept.select("row.*")
+    return join_results(keyed_rows(docs), unwanted, "left_anti").select("row.*")
 
 
 def by_doc_id(results: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Removing lines that many documents share, such as footers and licence notices.
 
-Only 128-bit hashes and positions are counted and joined. A text moves at most once, to meet the
+Only 128-bit hashes and positions are counted and joined. A text moves once, to meet the
 positions that it loses.
 """
 
@@ -9,9 +9,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import by_doc_id, keyed_rows, keyed_texts
+from tillwise.llm.documents import by_doc_id, join_results, keyed_rows, keyed_texts
 from tillwise.llm.expressions import WHITE_SPACE, let, or_empty
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -32,8 +32,7 @@ def dedup_lines(
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     losses = _dropped_positions(docs, min_chars, min_documents)
     return by_doc_id(
-        keyed_texts(docs)
-        .join(losses, "document", "left")
+        join_results(keyed_texts(docs), losses, "left")
         .select(
             "document",
             (n_breaks.cast("bigint") + 1).alias("n_lines"),
@@ -57,8 +56,7 @@ def drop_shared_lines(
         length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     return (
-        keyed_rows(docs)
-        .join(losses, "document", "left")
+        join_results(keyed_rows(docs), losses, "left")
         .withColumn("text", _reassembled(F.col("row.text"), F.col("dropped")))
         .withColumn("row", F.when(F.isnull("dropped"), F.col("row")).otherwise(shortened))
         .select("row.*")
@@ -80,12 +78,14 @@ def _dropped_positions(docs: DataFrame, min_chars: int, min_documents: int) -> D
         .agg(F.count_distinct("document").alias("n"), F.max("document.doc_id").alias("keeper"))
         .filter(F.col("n") >= min_documents)
     )
-    return materialize(
+    losses = materialize(
         lines.join(shared, "line_hash")
         .filter(~F.col("document.doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
     )
+    release(lines, shared)
+    return losses
 
 
 def _reassembled(text: Column, dropped: Column) -> Column:

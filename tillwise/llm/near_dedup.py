@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from tillwise.llm.bag_minhash import Bags, band_hashes, signatures
 from tillwise.llm.batches import as_lists, map_chunks
 from tillwise.llm.components import link_classes
-from tillwise.llm.documents import KEY_TYPE, by_doc_id, keyed_rows, keyed_texts, seniority
+from tillwise.llm.documents import (
+    KEY_TYPE,
+    by_doc_id,
+    join_results,
+    keyed_rows,
+    keyed_texts,
+    seniority,
+)
 from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize, release
 
@@ -66,12 +73,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` for each class, even if the kept document's row repeats."""
     kept = _keepers(docs, similarity).filter(F.col("document") == F.col("keeper"))
-    return (
-        keyed_rows(docs)
-        .join(kept, "document", "left_semi")
-        .dropDuplicates(["document"])
-        .select("row.*")
-    )
+    rows = join_results(keyed_rows(docs), kept, "left_semi")
+    return rows.dropDuplicates(["document"]).select("row.*")
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
