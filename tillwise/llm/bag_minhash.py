@@ -54,6 +54,16 @@ class Bags:
     def shingles(self) -> np.ndarray:
         return self.keys & (1 << _SHINGLE_BITS) - 1
 
+    def parities(self, n_words: int) -> np.ndarray:
+        """For each bag, 64-bit words in which every occurrence of a shingle has flipped one bit.
+
+        Two bags differ in at least as many occurrences as their words differ in bits.
+        """
+        words = np.zeros((len(self.sizes), n_words), np.uint64)
+        flips = (self.weights & 1).view(np.uint64) << (self.shingles & 63)
+        np.bitwise_xor.at(words, (self.rows, (self.shingles >> 6) % n_words), flips)
+        return words.view(np.int64)
+
     def similarities(self, others: "Bags") -> np.ndarray:
         """The weighted Jaccard similarity of each bag with the same row of ``others``."""
         nearest = np.searchsorted(others.keys, self.keys).clip(max=len(others.keys) - 1)

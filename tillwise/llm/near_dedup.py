@@ -3,14 +3,14 @@
 Exact copies are collapsed first. Texts that agree in a band share a bucket, and each is checked
 against the bucket's most typical text, which settles even a huge group of copies in linear work.
 A bucket of three or more may hide links between its other members. It is neither cut short nor
-expanded into all pairs: a prefix filter finds the pairs that could be similar, and misses none.
+expanded into all pairs: exact bounds pick the pairs that could be similar, and miss none.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.bag_minhash import Bags, band_hashes, signatures
@@ -28,6 +28,7 @@ from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize, release
 
 _ROUNDING_SLACK = 1e-6
+_PARITY_WORDS = [f"parity_{word}" for word in range(8)]
 
 
 @dataclass(frozen=True)
@@ -137,35 +138,36 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     followers = (
         members.join(leaders, "bucket")
         .filter(F.col("standing") != F.col("leader"))
-        .select("node", F.col("leader.node").alias("other"), "leader.company")
+        .select("node", F.col("leader.node").alias("other"))
     )
     to_leaders = materialize(_verified(followers, texts, similarity))
 
-    # Following its best leader puts a text in a group that is known to be connected.
-    best_leader = F.max(F.struct("company", "other"))["other"].alias("group")
+    crowded = texts.filter("is_crowded").select("node", "text")
     prefixes = materialize(
-        _prefixes(texts.filter("is_crowded"), similarity)
-        .join(to_leaders.groupBy("node").agg(best_leader), "node", "left")
-        .withColumn("group", F.coalesce("group", "node"))
+        _prefixes(crowded, similarity)
+        .join(_parities(crowded, similarity), "node")
+        .join(link_classes(to_leaders), "node", "left")
+        .withColumn("group", F.coalesce("component", "node"))
     )
-    across_groups = materialize(_verified(_pairs_across_groups(prefixes), texts, similarity))
-    classes = link_classes(to_leaders.select("node", "other").union(across_groups))
+    unsettled = _pairs_across_groups(prefixes, similarity.threshold)
+    across_groups = materialize(_verified(unsettled, texts, similarity))
+    classes = link_classes(to_leaders.union(across_groups))
     release(to_leaders, prefixes, across_groups)
     return classes
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct rows of ``pairs`` whose ``node`` and ``other`` have similar multisets."""
+    """The distinct ``(node, other)`` pairs whose multisets really are similar."""
     shingle_words, threshold = similarity.shingle_words, similarity.threshold
-    columns = pairs.columns
 
     def verify(chunk: pa.RecordBatch) -> list:
         bags, others = (Bags.of(chunk[side], shingle_words) for side in ("text", "other_text"))
-        return chunk.select(columns).filter(bags.similarities(others) >= threshold).columns
+        is_link = bags.similarities(others) >= threshold
+        return [chunk["node"].filter(is_link), chunk["other"].filter(is_link)]
 
     ours = texts.select("node", "text")
     both_texts = pairs.distinct().join(ours, "node").join(ours.toDF("other", "other_text"), "other")
-    return map_chunks(both_texts, verify, pairs.schema.toDDL())
+    return map_chunks(both_texts, verify, "node bigint, other bigint")
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,7 +185,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [nodes, bags.sizes[bags.rows], bags.shingles.view(np.int64), bags.weights]
 
     schema = "node bigint, size bigint, shingle bigint, weight bigint"
-    shingles = map_chunks(texts.select("node", "text"), list_shingles, schema)
+    shingles = map_chunks(texts, list_shingles, schema)
     shared = per_key(shingles, ["shingle"], F.count("*").alias("n_texts")).filter("n_texts > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_texts"), "shingle")
     overlap = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
@@ -195,27 +197,52 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
-    """``(node, other)`` from different groups that are within each other's reach at a shingle.
+def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    shingle_words = similarity.shingle_words
 
-    A text meets one summary row per group first, so no pair inside a group is ever formed.
+    def flip_bits(chunk: pa.RecordBatch) -> list:
+        words = Bags.of(chunk["text"], shingle_words).parities(len(_PARITY_WORDS))
+        return [chunk["node"], *words.T]
+
+    schema = ", ".join(f"{name} bigint" for name in ("node", *_PARITY_WORDS))
+    return map_chunks(texts, flip_bits, schema)
+
+
+def _pairs_across_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """``(node, other)`` from different connected groups that no bound can tell apart.
+
+    They must be within each other's reach at a shingle, and differ in few enough parity bits. A
+    text first meets one summary of each group, with the best case of its members, so no pair
+    inside a group is ever formed.
     """
-    smaller = prefixes.filter("reach >= size").withColumnsRenamed(
-        {"node": "other"} | {name: f"other_{name}" for name in ("group", "size", "reach")}
-    )
-    summaries = per_key(
-        smaller,
-        ["shingle", "other_group"],
-        F.min("other_size").alias("other_size"),
-        F.max("other_reach").alias("other_reach"),
+
+    def summaries(*key: str) -> DataFrame:
+        smaller = prefixes.filter("reach >= size")
+        return per_key(
+            smaller.withColumnsRenamed({"node": "other", "group": "other_group"}),
+            key,
+            F.min("size").alias("other_size"),
+            F.max("reach").alias("other_reach"),
+            *[F.bit_and(word).alias(f"all_{word}") for word in _PARITY_WORDS],
+            *[F.bit_or(word).alias(f"any_{word}") for word in _PARITY_WORDS],
+        )
+
+    def certain_differences(word: str) -> Column:
+        nearest = F.col(word).bitwiseAND(F.col(f"any_{word}")).bitwiseOR(F.col(f"all_{word}"))
+        return F.bit_count(F.col(word).bitwiseXOR(nearest))
+
+    size, other_size = F.col("size"), F.col("other_size")
+    allowed = (size + other_size) * (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK
+    could_match = (
+        (other_size <= F.least(size, "reach"))
+        & (size <= F.col("other_reach"))
+        & (sum(map(certain_differences, _PARITY_WORDS)) <= allowed)
     )
-    fits = F.col("other_size") <= F.least("size", "reach")
-    within_reach = fits & (F.col("size") <= F.col("other_reach"))
     return (
-        prefixes.join(summaries, "shingle")
-        .filter((F.col("group") != F.col("other_group")) & within_reach)
-        .drop("other_size", "other_reach")
-        .join(smaller, ["shingle", "other_group"])
-        .filter(within_reach)
+        prefixes.join(summaries("shingle", "other_group"), "shingle")
+        .filter((F.col("group") != F.col("other_group")) & could_match)
+        .select(*prefixes.columns, "other_group")
+        .join(summaries("shingle", "other_group", "other"), ["shingle", "other_group"])
+        .filter(could_match)
         .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
     )
