@@ -56,6 +56,16 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_results(keyed_rows(docs), unwanted, "left_anti").select("row.*")
 
 
+def hash_sample(rows: DataFrame, column: str, n: int) -> DataFrame:
+    """One row for each of the ``n`` values of a column with the lowest hash, which is ``order``.
+
+    Only hashes are ranked. A plain limit would send ``n`` whole rows from every task to one.
+    """
+    hashed = rows.withColumn("order", F.xxhash64(column))
+    cutoff = hashed.select("order").distinct().sort("order").limit(n).agg(F.max("order")).scalar()
+    return hashed.filter(F.col("order") <= cutoff).dropDuplicates(["order"])
+
+
 def by_doc_id(results: DataFrame) -> DataFrame:
     """Replace the ``document`` key of a result with a leading ``doc_id``."""
     return results.select("document.doc_id", "*").drop("document")

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import dom
 from tillwise.llm.batches import as_lists, map_chunks, offsets_of, owners
-from tillwise.llm.documents import text_or_empty
+from tillwise.llm.documents import hash_sample, text_or_empty
 from tillwise.llm.tree_model import Forest, TreeModel
 
-MAX_PAGES = 1000
+MAX_PAGES = 2500
 
 # Tags that play the same part, and so share their weights. All others are like <div>.
 _TAG_KINDS = {
@@ -37,6 +37,7 @@ _TAG_KINDS = {
     "item": "li dt dd tr td th thead tbody caption",
 }
 _KIND = {name: kind for kind, name in enumerate(_TAG_KINDS)}
+_FLOW_KINDS = [_KIND[name] for name in ("paragraph", "heading", "item", "inset")]
 _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _TAG_KINDS.items() for tag in tags.split()}
 # Words that are customary in the classes, ids and roles of main text and of page furniture.
 _CONTENT_WORDS = re.compile(r"\b(article|blog|body|content|entry|main|post|prose|story|text)")
@@ -90,7 +91,7 @@ class ParsedPages:
         has_title = forest.subtree_sums(numbers == title) > 0
         place = np.select([title == 0, has_title, numbers < title], [0, 1, 2], 3)
 
-        is_flow = np.isin(kinds, [_KIND[name] for name in ("paragraph", "heading", "item", "inset")])
+        is_flow = np.isin(kinds, _FLOW_KINDS)
         shape = np.select([kinds == _KIND["text"], is_flow, n_blocks <= 1], [0, 1, 2], 3)
         by_shape = [
             hints,
@@ -120,8 +121,8 @@ def train(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeModel:
     """Fit the model on at most ``max_pages`` rows of ``html``, chosen by a hash of the page.
 
     An element with ``data-content="1"`` is main text, one with ``data-content="0"`` is not, and
-    any other is what its parent is; the page itself is not. Null pages are empty. Without any
-    pages the model extracts nothing.
+    any other is what its parent is; the page itself is not. Null pages are empty and repeated
+    ones count once. Without any pages the model extracts nothing.
     """
     n_columns = ParsedPages([""]).features().shape[1]
 
@@ -131,8 +132,7 @@ def train(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeModel:
         matrix = np.column_stack([nodes.parent, nodes.depth, nodes.label, pages.features()])
         return [chunk["order"], as_lists(matrix.ravel(), pages.sizes * matrix.shape[1])]
 
-    pages = labelled.select(text_or_empty("html").alias("html"))
-    sample = pages.withColumn("order", F.xxhash64("html")).orderBy("order").limit(max_pages)
+    sample = hash_sample(labelled.select(text_or_empty("html").alias("html")), "html", max_pages)
     described = map_chunks(sample, describe, "order bigint, nodes array<int>").toArrow()
     lists = described.sort_by("order")["nodes"].combine_chunks()
     matrix = lists.flatten().to_numpy().reshape(-1, 3 + n_columns).astype(np.int64)
