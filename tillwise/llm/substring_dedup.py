@@ -159,7 +159,8 @@ def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
         .withColumn("n_holders", F.count("*").over(Window.partitionBy("key")))
         .filter(F.col("is_settled") | (F.col("n_holders") > 1))
     )
-    suspects = texts.join(_merged(recurring, "seniority"), "seniority")
+    # Storing the spans frees the fingerprints' shuffle before that of the texts begins.
+    suspects = texts.join(materialize(_merged(recurring, "seniority")), "seniority")
     stretches = map_chunks(suspects, cut, f"document {KEY_TYPE}, start int, text string")
     return stretches.withColumn("stretch", F.monotonically_increasing_id())
 
