@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwise.sources.erp import SCHEMAS
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -20,11 +18,9 @@ _SPARK_TYPES = {
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
