@@ -1,11 +1,10 @@
 import zlib
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
-from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillwise.llm import jobs, jobs_sql, tokenization
 
 ITEM, FOOTER = prose("item", 20), prose("footer", 12)
@@ -29,12 +28,7 @@ def write_corpus(spark, folder, rows):
 )
 def test_audits_match_their_sql(spark, sample, job, sql):
     folder = sample("sf0.01")
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{folder}/{table}.parquet").to_view(table)
-        expected, result = connection.sql(sql), job(spark, folder)
-        assert result.columns == expected.columns
-        assert_same_rows(rows_of(result), expected.fetchall())
+    assert_matches_sql(job(spark, folder), sql, folder)
 
 
 def test_the_manifest_gives_sizes_and_checksums(spark, tmp_path):
