@@ -1,5 +1,7 @@
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import physical_plan
@@ -60,6 +62,44 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     assert (masked(row, "chosen"), masked(row, "rejected")) == ([f"{long}$"], ["$"])
 
 
+def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rng = random.Random(3)
+
+    def made_up(conv_id, first, n_turns):
+        roles, texts = ["user", "assistant", None], ["a", "é🙂", "", None]
+        return [
+            (conv_id, first + i // 2, rng.choice(roles), rng.choice(texts)) for i in range(n_turns)
+        ]
+
+    sides = [[], []]
+    for conv_id in [None, *range(40)]:
+        shared = made_up(conv_id, 0, 300 if conv_id is None else rng.choice([0, 1, 4, 5, 11]))
+        for side in sides:
+            side += shared + made_up(conv_id, 1000, rng.choice([0, 1, 9]))
+
+    def joined(rows):
+        pairs = {}
+        for conv_id in {row.conv_id for row in rows}:
+            parts = sorted((r for r in rows if r.conv_id == conv_id), key=lambda r: r.part)
+            assert [row.part for row in parts] == list(range(len(parts)))
+            pairs[conv_id] = (
+                {(row.n_prompt_turns, row.is_trainable) for row in parts},
+                ["".join(row[text] for row in parts) for text in ("prompt", "chosen", "rejected")],
+                [[m for r in parts for m in masked(r, side)] for side in ("chosen", "rejected")],
+            )
+        return pairs
+
+    tables = [turns(spark, side) for side in sides]
+    whole = format_preferences(*tables, BRACKETS).collect()
+    split = format_preferences(*tables, BRACKETS, turns_per_part=4).collect()
+    assert joined(split) == joined(whole)
+    assert {row.part for row in whole} == {0}
+    assert max((row.prompt + row.chosen).count("$") for row in split) == 4
+    with pytest.raises(ValueError):
+        format_preferences(*tables, turns_per_part=0)
+
+
 def test_empty_tables_one_shuffle_and_no_python(spark):
     pairs = format_preferences(turns(spark, []), turns(spark, []))
     plan = physical_plan(pairs)

@@ -2,6 +2,9 @@
 
 The turns that a chosen and a rejected conversation share become one prompt. What follows becomes
 two completions, each with a mask of the characters that the loss should cover.
+
+A pair is gathered in one row by a single shuffle. The rare conversation that is too long for a row,
+such as a bot's endless log, is compared turn by turn across tasks and returned whole, in parts.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,11 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.documents import text_or_empty
 from tillwise.llm.expressions import span
+from tillwise.operators.ranking import running_totals
+from tillwise.sources.scratch import materialize
+
+TURNS_PER_PART = 4096
+_SIDES = ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -50,42 +58,104 @@ class Template:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: Template = Template()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One row for each ``conv_id`` of two tables of ``(conv_id, turn, role, text)``.
+    """The formatted pair for each ``conv_id`` of two tables of ``(conv_id, turn, role, text)``.
 
     ``prompt`` renders the ``n_prompt_turns`` leading turns in which both agree in role and text.
     ``chosen`` and ``rejected`` render the rest, so the prompt followed by either is that whole
     conversation, and ``chosen_mask`` and ``rejected_mask`` are spans within them. A pair
-    ``is_trainable`` if neither mask is empty, which rules out equal and one-sided pairs.
+    ``is_trainable`` if both sides have something masked, which rules out equal and one-sided pairs.
+
+    A pair takes one row for every ``turns_per_part`` turns, so nearly always just ``part`` 0.
+    Joining a text column in ``part`` order gives the whole text. Masks refer to their own row,
+    whereas ``n_prompt_turns`` and ``is_trainable`` describe the whole pair.
 
     Turns go by number, null first, with ties by role and then text. A null role or text is
     empty, a repeated row counts once, and a null ``conv_id`` is an id like any other. Texts are
     never shortened, other columns are ignored, and empty tables give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
     turn = F.struct("turn", *[text_or_empty(name).alias(name) for name in ("role", "text")])
-    sides = {"chosen": chosen, "rejected": rejected}
-    ours, theirs = (turns.select("conv_id", turn.alias(side)) for side, turns in sides.items())
-    pairs = (
-        ours.unionByName(theirs, allowMissingColumns=True)
-        .groupBy("conv_id")
-        .agg(*[F.sort_array(F.collect_set(side)).alias(side) for side in sides])
+    # As a struct, the id also matches in joins when it is null.
+    pair = F.struct("conv_id").alias("pair")
+    turns = chosen.select(pair, turn.alias("chosen")).unionByName(
+        rejected.select(pair, turn.alias("rejected")), allowMissingColumns=True
     )
+    long = materialize(turns.groupBy("pair").count().filter(F.col("count") > turns_per_part))
+    if long.isEmpty():
+        return _render(_gather_whole(turns, template), template)
+    whole = _gather_whole(turns.join(long, "pair", "left_anti"), template)
+    parts = _gather_in_parts(turns.join(long, "pair", "left_semi"), template, turns_per_part)
+    return _render(whole, template).unionByName(_render(parts, template))
 
-    def agree(a: Column, b: Column) -> Column:
-        return a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
 
-    agreement = F.array_append(F.zip_with(*sides, agree), False)
-    n_shared = F.col("n_prompt_turns")
-    rests = {side: F.slice(side, n_shared + 1, F.size(side)) for side in sides}
+def _gather_whole(turns: DataFrame, template: Template) -> DataFrame:
+    def is_answered(side: str) -> Column:
+        rest = _after(side, F.col("n_prompt_turns"))
+        return F.array_contains(rest["role"], template.trained_role)
+
+    agreement = F.array_append(F.zip_with(*_SIDES, _agree), False)
     return (
-        pairs.withColumn("n_prompt_turns", F.array_position(agreement, False).cast("int") - 1)
-        .select(
-            "conv_id",
-            "n_prompt_turns",
-            template.render(F.slice("chosen", 1, n_shared)).alias("prompt"),
-            *[template.render(rest).alias(side) for side, rest in rests.items()],
-            *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
+        _gather(turns.withColumn("part", F.lit(0)))
+        .withColumn("n_prompt_turns", F.array_position(agreement, False) - 1)
+        .withColumn("n_shared", F.col("n_prompt_turns"))
+        .withColumn("is_trainable", F.least(*map(is_answered, _SIDES)))
+    )
+
+
+def _gather_in_parts(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """Like ``_gather_whole``, but no task holds more of a conversation than a range of it."""
+    distinct = turns.distinct().withColumn("is_chosen", F.isnotnull("chosen"))
+    numbered = running_totals(distinct, _SIDES, {"place": F.lit(1)}, by=["pair", "is_chosen"])
+    abreast = materialize(
+        numbered.groupBy("pair", (F.col("place") - 1).alias("place")).agg(
+            *[F.max(side).alias(side) for side in _SIDES]
         )
-        .withColumn("is_trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
     )
+    place = F.col("place")
+    fork = F.coalesce(F.min(F.when(~_agree(*map(F.col, _SIDES)), place)), F.count("*"))
+    last_answers = [
+        F.max(F.when(F.col(side)["role"] == template.trained_role, place).otherwise(-1))
+        for side in _SIDES
+    ]
+    forks = abreast.groupBy("pair").agg(
+        fork.alias("n_prompt_turns"), (F.least(*last_answers) >= fork).alias("is_trainable")
+    )
+    n_shared = F.col("n_prompt_turns") - F.col("part").cast("bigint") * turns_per_part
+    parts = _gather(abreast.withColumn("part", F.floor(place / turns_per_part).cast("int")))
+    return parts.join(materialize(forks), "pair").withColumn(
+        "n_shared", F.least(F.greatest(n_shared, F.lit(0)), F.lit(turns_per_part))
+    )
+
+
+def _gather(turns: DataFrame) -> DataFrame:
+    in_order = [F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES]
+    return turns.groupBy("pair", "part").agg(*in_order)
+
+
+def _render(parts: DataFrame, template: Template) -> DataFrame:
+    """Write out rows of turns, of which the first ``n_shared`` belong to the prompt."""
+    n_shared = F.col("n_shared").cast("int")
+    rests = {side: _after(side, n_shared) for side in _SIDES}
+    return parts.select(
+        "pair.conv_id",
+        "part",
+        "n_prompt_turns",
+        template.render(F.slice("chosen", 1, n_shared)).alias("prompt"),
+        *[template.render(rest).alias(side) for side, rest in rests.items()],
+        *[template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()],
+        "is_trainable",
+    )
+
+
+def _agree(a: Column, b: Column) -> Column:
+    return a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"])
+
+
+def _after(side: str, n_turns: Column) -> Column:
+    return F.slice(side, n_turns.cast("int") + 1, F.size(side))
