@@ -7,12 +7,15 @@ from typing import NamedTuple
 
 TEXT = "#text"
 LABEL_ATTRIBUTE = "data-content"
+CONTENT_NAME, FURNITURE_NAME = 1, 2
 
 # Kinds of HTML elements, by how they affect the flow of text.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr output"
+    " picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_INLINE_BOXES = frozenset("ins small span".split())
+_RUNNING_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio canvas iframe noscript object script select style svg template textarea title"
@@ -29,16 +32,24 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words that are customary in the classes, ids and roles of main text and of page furniture.
+_CONTENT_WORDS = re.compile(r"\b(article|blog|body|content|entry|main|post|prose|story|text)")
+_FURNITURE_WORDS = re.compile(
+    r"\b(ads?\b|adv|adsby|alert|banner|bottom|breadcrumb|comment|complementary|consent|contentinfo"
+    r"|cookie|copyright|discussion|disqus|foot(er|\b)|gdpr|legal|login|masthead|menu|modal|nav"
+    r"|newsletter|notice|pagina|popup|promo|rail\b|recommend|related|repl(y|ies)|respon(d|ses)"
+    r"|search|shar(e|ing)|side|signup|social|sponsor|subscri|tags|toolbar|topbar|trending|widget)"
+)
 
 
 class Node(NamedTuple):
-    """``names`` joins an element's class, id and role. ``label`` is its nearest annotation."""
+    """``hints`` is what a node's class, id and role suggest, ``label`` its nearest annotation."""
 
     parent: int
     depth: int
     tag: str
     label: bool
-    names: str = ""
+    hints: int = 0
     text: str = ""
     link_chars: int = 0
 
@@ -79,12 +90,15 @@ class _TreeBuilder(HTMLParser):
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag in _UNSEEN or (is_hidden and tag not in _VOID and tag not in _FRAME):
             self._unseen_tag, self._unseen_depth = tag, 1
-        elif is_block:
+        elif is_block or self._is_box(tag, attributes):
+            self.end_block()
             self._open_element(tag, attributes)
         elif tag == "a":
             self._in_link = "href" in attributes
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
+        elif tag == "body" and attributes.get(LABEL_ATTRIBUTE) == "1":
+            self.nodes[0] = self.nodes[0]._replace(label=True)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth and tag == self._unseen_tag:
@@ -108,17 +122,22 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             parent, link_chars = self._open[-1], min(self._link_chars, len(text))
             label = self.nodes[parent].label
-            self.nodes.append(Node(parent, len(self._open), TEXT, label, "", text, link_chars))
+            self.nodes.append(Node(parent, len(self._open), TEXT, label, 0, text, link_chars))
             # An unclosed link must not turn the rest of the page into a menu.
             self._in_link = False
         self._pieces, self._link_chars = [], 0
 
+    def _is_box(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Whether an inline element, such as an advert's <ins>, stands apart like a block."""
+        if tag not in _INLINE_BOXES or self.nodes[self._open[-1]].tag in _RUNNING_TEXT:
+            return False
+        return self._n_open[tag] > 0 or _hints(attributes) == FURNITURE_NAME
+
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         annotation = attributes.get(LABEL_ATTRIBUTE)
         label = self.nodes[parent].label if annotation is None else annotation == "1"
-        names = " ".join([attributes[key] for key in ("class", "id", "role") if key in attributes])
-        self.nodes.append(Node(parent, len(self._open), tag, label, names))
+        self.nodes.append(Node(parent, len(self._open), tag, label, _hints(attributes)))
         self._open.append(len(self.nodes) - 1)
         self._n_open[tag] += 1
 
@@ -126,3 +145,12 @@ class _TreeBuilder(HTMLParser):
         tag = self.nodes[self._open.pop()].tag
         self._n_open[tag] -= 1
         return tag
+
+
+def _hints(attributes: dict[str, str]) -> int:
+    names = " ".join([attributes[key] for key in ("class", "id", "role") if key in attributes])
+    if not names:
+        return 0
+    words = " ".join(re.findall(r"[A-Z]*[a-z]+|[A-Z]+", names)).lower()
+    is_content, is_furniture = _CONTENT_WORDS.search(words), _FURNITURE_WORDS.search(words)
+    return CONTENT_NAME * bool(is_content) | FURNITURE_NAME * bool(is_furniture)

@@ -5,7 +5,6 @@ each node to its parent lets a container's evidence decide for both. The model i
 bounded sample of labelled pages; extraction is one pass over whole pages, without a shuffle.
 """
 
-import re
 from collections.abc import Sequence
 from itertools import chain, compress, pairwise
 
@@ -30,24 +29,19 @@ _TAG_KINDS = {
     "side": "nav aside footer form dialog menu button label",
     "header": "header",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2",
+    "subheading": "h3 h4 h5 h6",
     "paragraph": "p",
     "inset": "blockquote pre figure figcaption",
     "list": "ul ol dl table",
     "item": "li dt dd tr td th thead tbody caption",
 }
 _KIND = {name: kind for kind, name in enumerate(_TAG_KINDS)}
-_FLOW_KINDS = [_KIND[name] for name in ("paragraph", "heading", "item", "inset")]
+_FLOW_KINDS = [_KIND[name] for name in ("paragraph", "heading", "subheading", "item", "inset")]
+_HEADING_KINDS = [_KIND[name] for name in ("title", "heading", "subheading")]
 _KIND_OF_TAG = {tag: _KIND[name] for name, tags in _TAG_KINDS.items() for tag in tags.split()}
-# Words that are customary in the classes, ids and roles of main text and of page furniture.
-_CONTENT_WORDS = re.compile(r"\b(article|blog|body|content|entry|main|post|prose|story|text)")
-_FURNITURE_WORDS = re.compile(
-    r"\b(ads?\b|adv|adsby|alert|banner|bottom|breadcrumb|comment|complementary|consent|contentinfo"
-    r"|cookie|copyright|discussion|disqus|foot(er|\b)|gdpr|legal|login|masthead|menu|modal|nav"
-    r"|newsletter|notice|pagina|popup|promo|rail\b|recommend|related|repl(y|ies)|respon(d|ses)"
-    r"|search|shar(e|ing)|side|signup|social|sponsor|subscri|tags|toolbar|topbar|trending|widget)"
-)
-_CONTENT_NAME, _FURNITURE_NAME, _CONTENT_TAG, _FURNITURE_TAG = 1, 2, 4, 8
+# Bits that extend the hints in a node's names with those of its tag.
+_CONTENT_TAG, _FURNITURE_TAG = 4, 8
 _SHARES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.999)
 # Every feature is a category with fewer values than this.
 _VALUES_PER_FEATURE = 64
@@ -67,43 +61,55 @@ class ParsedPages:
     def features(self) -> np.ndarray:
         forest, parents = self.forest, self.forest.parents
         kinds = np.array([_KIND_OF_TAG.get(tag, 0) for tag in self.nodes.tag])
-        hints = np.array([_hints(names) for names in self.nodes.names])
+        hints = np.array(self.nodes.hints)
         marks = hints | _CONTENT_TAG * (kinds == _KIND["main"])
         marks |= _FURNITURE_TAG * (kinds == _KIND["side"])
-        surroundings = forest.inherited_flags(marks)
-        is_furniture = (marks & _FURNITURE_TAG > 0) | (hints == _FURNITURE_NAME)
-        is_free = ~is_furniture & ~forest.inherited_flags(is_furniture)
-        is_announced = (marks | surroundings) & (_CONTENT_NAME | _CONTENT_TAG) > 0
 
         own_chars = np.array([len(text) for text in self.nodes.text])
-        own_prose = (own_chars - self.nodes.link_chars) * np.where(is_free, 1, 0.001)
-        chars, prose = forest.subtree_sums(own_chars), forest.subtree_sums(own_prose)
+        chars, n_blocks = forest.subtree_sums(own_chars), forest.subtree_sums(own_chars > 0)
         link_share = forest.subtree_sums(np.array(self.nodes.link_chars)) / np.maximum(chars, 1)
-        n_blocks = forest.subtree_sums(own_chars > 0)
+
+        # A <form> or a class such as "has-sidebar" may frame the article instead of flanking it.
+        is_h1 = kinds == _KIND["title"]
+        is_frame = (forest.subtree_sums(is_h1) > 0) & (2 * chars > self._page_max(chars))
+        marks[is_frame] &= dom.CONTENT_NAME | _CONTENT_TAG
+        hints &= marks
+        surroundings = forest.inherited_flags(marks)
+        is_furniture = (marks & _FURNITURE_TAG > 0) | (hints == dom.FURNITURE_NAME)
+        is_free = ~is_furniture & ~forest.inherited_flags(is_furniture)
+        is_announced = (marks | surroundings) & (dom.CONTENT_NAME | _CONTENT_TAG) > 0
+
+        own_prose = (own_chars - self.nodes.link_chars) * np.where(is_free, 1000, 1)
+        prose = forest.subtree_sums(own_prose)
         paragraphs = np.bincount(parents, prose * (n_blocks == 1), len(parents))
 
-        # The title is the last main heading before the middle of the prose.
-        numbers = np.arange(len(parents))
         prose_before = np.cumsum(own_prose) - own_prose
         prose_before -= prose_before[self._starts][self._pages]
-        is_early = 2 * prose_before <= self._page_max(prose)
-        title = self._page_max(numbers * ((kinds == _KIND["title"]) & is_free & is_early))
-        has_title = forest.subtree_sums(numbers == title) > 0
-        place = np.select([title == 0, has_title, numbers < title], [0, 1, 2], 3)
+        progress = prose_before / self._page_max(prose + 1e-9)
+        place, kinship = self._around_title(kinds, is_free & (link_share < 0.5), progress <= 0.5)
 
+        is_leaf = np.bincount(parents, forest.depths > 0, len(parents)) == 0
+        first_kinds = np.where(is_leaf, _KIND["root"], np.roll(kinds, -1))
         is_flow = np.isin(kinds, _FLOW_KINDS)
         shape = np.select([kinds == _KIND["text"], is_flow, n_blocks <= 1], [0, 1, 2], 3)
         by_shape = [
             hints,
             surroundings,
+            forest.nearest_set(marks),
             2 * self._page_max(is_announced & is_free) + is_announced,
-            2 * place + has_title[parents],
+            place,
+            kinship,
+            first_kinds,
+            kinds[parents],
+            np.digitize(progress, _SHARES),
             np.digitize(link_share, _SHARES),
             np.digitize(prose / self._page_max(prose + 1e-9), _SHARES),
             np.digitize(paragraphs / self._page_max(paragraphs + 1e-9), _SHARES),
             np.digitize(chars, (1, 20, 60, 150, 400, 1000)),
         ]
-        columns = np.column_stack([kinds, *[4 * values + shape for values in by_shape]])
+        # Furniture is cut off from its parent far more readily than other nodes of its kind.
+        edge_kinds = np.where(is_furniture, _KIND["side"], kinds)
+        columns = np.column_stack([edge_kinds, *[4 * values + shape for values in by_shape]])
         return columns + _VALUES_PER_FEATURE * np.arange(columns.shape[1])
 
     def texts(self, is_kept: np.ndarray) -> list[str]:
@@ -113,16 +119,46 @@ class ParsedPages:
             for start, end in pairwise(offsets_of(self.sizes))
         ]
 
+    def _around_title(
+        self, kinds: np.ndarray, is_prose: np.ndarray, is_early: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Two categories: each node's place relative to the title, and to the title's home.
+
+        The title is the last <h1> before the middle of the prose, or else the first <h1> or early
+        <h2>. Its home is its closest ancestor that has running text too.
+        """
+        forest, parents, numbers = self.forest, self.forest.parents, np.arange(len(kinds))
+        is_h1, is_h2 = (is_prose & (kinds == _KIND[name]) for name in ("title", "heading"))
+        title = self._page_max(numbers * (is_h1 & is_early))
+        title = np.where(title > 0, title, self._page_first(is_h1))
+        is_sure = title > 0
+        title = np.where(is_sure, title, self._page_first(is_h2 & is_early))
+        has_title = forest.subtree_sums((numbers == title) & (title > 0)) > 0
+        place = np.select([title == 0, has_title, numbers < title], [0, 1, 2], 3)
+
+        in_heading = forest.inherited_flags(np.isin(kinds, _HEADING_KINDS))
+        has_body = forest.subtree_sums(is_prose & (kinds == _KIND["text"]) & ~in_heading) > 0
+        home = self._page_max(numbers * (has_title & has_body | (forest.depths == 0)))
+        is_home = has_title & (numbers == home)
+        ties = [title == 0, is_home, is_home[parents], forest.inherited_flags(is_home)]
+        kinship = np.select(ties, range(len(ties)), len(ties) + place)
+        return 8 * is_sure + 2 * place + has_title[parents], 8 * is_sure + kinship
+
     def _page_max(self, values: np.ndarray) -> np.ndarray:
         return np.maximum.reduceat(values, self._starts)[self._pages]
 
+    def _page_first(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The number of the first wanted node on each node's page, or 0 if it has none."""
+        end = len(is_wanted)
+        return -self._page_max(-np.where(is_wanted, np.arange(end), end)) % end
+
 
 def train(labelled: DataFrame, max_pages: int = MAX_PAGES) -> TreeModel:
     """Fit the model on at most ``max_pages`` rows of ``html``, chosen by a hash of the page.
 
     An element with ``data-content="1"`` is main text, one with ``data-content="0"`` is not, and
-    any other is what its parent is; the page itself is not. Null pages are empty and repeated
-    ones count once. Without any pages the model extracts nothing.
+    any other is what its parent is; an unannotated <body> is not. Null pages are empty and
+    repeated ones count once. Without any pages the model extracts nothing.
     """
     n_columns = ParsedPages([""]).features().shape[1]
 
@@ -163,11 +199,3 @@ def extract(pages: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataF
         text_or_empty("html").alias("html"),
     )
     return map_chunks(typed, extract_chunk, "page_id bigint, url string, text string")
-
-
-def _hints(names: str) -> int:
-    if not names:
-        return 0
-    words = " ".join(re.findall(r"[A-Z]*[a-z]+|[A-Z]+", names)).lower()
-    is_content, is_furniture = _CONTENT_WORDS.search(words), _FURNITURE_WORDS.search(words)
-    return _CONTENT_NAME * bool(is_content) | _FURNITURE_NAME * bool(is_furniture)

@@ -40,6 +40,13 @@ class Forest:
             inherited[level] = inherited[self.parents[level]] | flags[self.parents[level]]
         return inherited
 
+    def nearest_set(self, flags: np.ndarray) -> np.ndarray:
+        """Each node's own bits or, if it has none, those of its closest ancestor that has any."""
+        nearest = flags.copy()
+        for level in self.levels:
+            nearest[level] = np.where(flags[level], flags[level], nearest[self.parents[level]])
+        return nearest
+
 
 @dataclass(frozen=True)
 class TreeModel:
