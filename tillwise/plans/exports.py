@@ -53,10 +53,9 @@ def ingest_csv_exports(
 ) -> DataFrame:
     """Infer and strictly load every export, each whole or not at all, and report on each."""
     records = read_csv_records(spark, export_folder)
-    warehouse, faults = Warehouse(spark, target), loading.export_faults(records, export_folder)
-    schemas = inference.collect_schemas(inference.infer_columns(records))
-    sound = {name: schema for name, schema in schemas.items() if name not in faults}
-    loads = loading.stage_tables(records, sound, warehouse)
+    schemas, faults = loading.examine_exports(records, export_folder)
+    warehouse = Warehouse(spark, target)
+    loads = loading.stage_tables(records, schemas, warehouse)
     for name, fault in faults.items():
         loads[name] = loading.StagedLoad(warehouse[name], None, n_columns=0, cause=fault)
     for name, load in loads.items():
