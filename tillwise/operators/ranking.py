@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero
+from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
 
@@ -73,8 +74,10 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Hashing as many ranges as there are tasks would give some tasks several and others none.
     return (
-        ranged.join(carried, [*by, "_range"])
+        ranged.join(materialize(carried), [*by, "_range"])
+        .repartitionById(shuffle_partitions(frame.sparkSession), "_range")
         .withColumns(
             {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
         )
