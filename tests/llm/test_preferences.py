@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,25 @@ def test_long_conversations_come_in_parts_that_add_up_to_the_whole(spark, config
         format_preferences(*tables, turns_per_part=0)
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_tasks(
+    spark, configure, task_metrics
+):
+    configure(
+        {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
+    log = spark.range(0, 45_000, numPartitions=4).selectExpr(
+        "if(id % 3 = 0, -1, id div 6) AS conv_id", "id AS turn", "'assistant' AS role", "id AS text"
+    )
+    with task_metrics() as tasks:
+        rows = format_preferences(log, log, BRACKETS, turns_per_part=32).collect()
+    assert sum(row.prompt.count("$") for row in rows) == 45_000
+
+    stages = defaultdict(list)
+    for task in tasks:
+        stages[task.stage].append(task.fetched)
+    assert max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) > 10_000) < 0.1
+
+
 def test_empty_tables_one_shuffle_and_no_python(spark):
     pairs = format_preferences(turns(spark, []), turns(spark, []))
     plan = physical_plan(pairs)
