@@ -24,8 +24,3 @@ def run_each(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
-
-
-def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """The results of different jobs, in their order, run at once as by ``run_each``."""
-    return list(run_each(spark, range(len(jobs)), lambda number: jobs[number]()).values())
