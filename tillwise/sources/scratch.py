@@ -7,7 +7,8 @@ from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.sources.files import Location, OwnFolder
 
@@ -44,6 +45,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return table
 
 
+def materialize_counting(
+    frame: DataFrame, condition: Column, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """``materialize`` a frame and, in the same pass, count its rows that meet ``condition``."""
+    seen = Observation()
+    table = materialize(frame.observe(seen, F.count_if(condition).alias("n")), partition_by)
+    return table, seen.get["n"]
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
