@@ -2,8 +2,9 @@
 
 What is junk in prose is normal in source code, and German words are longer than English ones. So
 each signal gets fences around the quartiles of the document's own group. The quartiles come from
-mergeable quantile sketches: every task sketches its rows and only sketches are shuffled, however
-large a source is. Texts are read once and never shuffled. Everything is a Spark SQL expression.
+mergeable quantile sketches: every task sketches its rows, and the sources' sketches are merged into
+those of the languages and the corpus. A verdict needs one reading of the texts and no shuffle of
+them. Everything is a Spark SQL expression.
 """
 
 from collections.abc import Callable
@@ -12,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm import sketches
 from tillwise.llm.documents import by_doc_id, document_key, text_or_empty, without
 from tillwise.llm.expressions import WHITE_SPACE, let, words_of
 from tillwise.sources.scratch import materialize
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+# The level of a group, with a bit set for its source and for its language if it spans them all.
+SOURCE, LANGUAGE, CORPUS = 0, 1, 3
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,14 @@ class Rules:
 
     A fence lies ``fence_width`` interquartile ranges beyond a quartile. A source with fewer than
     ``min_group_size`` documents in a language uses that language's fences, and so rare a language
-    uses those of the corpus. Quartiles are right to a rank error of ``1 / sketch_accuracy``.
+    uses those of the corpus. Quartiles are right to a relative error of ``sketch_error``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence_width: float = 4.0
     min_group_size: int = 30
-    sketch_accuracy: int = 1000
+    sketch_error: float = 0.005
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", 0.5, is_two_sided=True),
         Signal("symbols", "n_symbols", "n_words", 0.04),
@@ -111,27 +115,41 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_fences(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``(level, lang, source, n_documents, fences)`` from all documents that have words.
 
-    ``level`` is 0 for a source within a language, 1 for a language and 3 for the corpus.
+    ``level`` is ``SOURCE`` for a source within a language, ``LANGUAGE`` or ``CORPUS``.
     ``fences`` holds a ``(low, high)`` for each signal.
     """
-    quartiles = [
-        F.percentile_approx(signal.value(), [0.25, 0.75], rules.sketch_accuracy).alias(signal.name)
-        for signal in rules.signals
-    ]
+    group = ["level", "lang", "source"]
+    quartiles = sketches.quantiles(
+        _sketch_signals(measured, rules), [*group, "signal"], lower=0.25, upper=0.75
+    )
 
-    def fences(signal: Signal) -> Column:
-        lower, upper = F.col(signal.name)[0], F.col(signal.name)[1]
+    def fence(signal: Signal) -> Column:
+        lower, upper = F.col("lower"), F.col("upper")
         margin = rules.fence_width * F.greatest(upper - lower, F.lit(signal.least_spread))
         low = lower - margin if signal.is_two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
+        bounds = F.struct(low.alias("low"), (upper + margin).alias("high"))
+        return F.max(F.when(F.col("signal") == signal.name, bounds)).alias(signal.name)
 
-    return (
+    return quartiles.groupBy(group).agg(
+        F.max("n").alias("n_documents"), F.struct(*map(fence, rules.signals)).alias("fences")
+    )
+
+
+def _sketch_signals(measured: DataFrame, rules: Rules) -> DataFrame:
+    """A sketch for every ``(level, lang, source, signal)``."""
+    values = (
         measured.filter(F.col("n_words") > 0)
-        .rollup("lang", "source")
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("n_documents"), *quartiles)
-        .withColumn("fences", F.struct(*map(fences, rules.signals)))
-        .select("level", "lang", "source", "n_documents", "fences")
+        .select("lang", "source", *[signal.value().alias(signal.name) for signal in rules.signals])
+        .unpivot(["lang", "source"], None, "signal", "value")
+    )
+    sources = materialize(
+        sketches.sketch(values, ["lang", "source", "signal"], F.col("value"), rules.sketch_error)
     )
+    levels = sources.withColumn("level", F.lit(SOURCE))
+    for level, key in {LANGUAGE: ["lang", "signal"], CORPUS: ["signal"]}.items():
+        wider = sketches.merge(sources, key).withColumn("level", F.lit(level))
+        levels = levels.unionByName(wider, allowMissingColumns=True)
+    return levels
 
 
 def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
@@ -154,11 +172,12 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
 def _with_fences(measured: DataFrame, fitted: DataFrame, rules: Rules) -> DataFrame:
     """Give each row the ``fences`` of the narrowest group that is large enough."""
     trusted = F.when(F.col("n_documents") >= rules.min_group_size, F.col("fences"))
-    corpus = fitted.filter("level = 3").select("fences").scalar()
-    languages = fitted.filter("level = 1").select("lang", trusted).toDF("language", "wider")
+    level = F.col("level")
+    corpus = fitted.filter(level == CORPUS).select("fences").scalar()
+    languages = fitted.filter(level == LANGUAGE).select("lang", trusted).toDF("language", "wider")
     group = F.struct("lang", "source").alias("group")
     chosen = (
-        fitted.filter("level = 0")
+        fitted.filter(level == SOURCE)
         .join(languages, F.col("lang").eqNullSafe(F.col("language")))
         .select(group, F.coalesce(trusted, "wider", corpus).alias("fences"))
     )
