@@ -11,7 +11,7 @@ from tillwise import Erp
 from tillwise.operators import forecast, loyalty, measures, ranking, similarity
 from tillwise.operators.star import sales_lines, sales_of_customers
 from tillwise.plans import audits, customers, demand, recommendations, star, weekdays
-from tillwise.session import RUNTIME_DEFAULTS, tune
+from tillwise.session import RUNTIME_DEFAULTS, fits_broadcast, small_table, tune
 from tillwise.skew import per_key
 from tillwise.sources import scratch
 from tillwise.sources.files import Location
@@ -138,6 +138,19 @@ def test_a_released_table_is_gone_and_others_stay(spark):
     assert kept.count() == 3
 
 
+@pytest.mark.parametrize(("n_rows", "n_odd"), [(7, 3), (0, 0)])
+def test_rows_are_counted_while_they_are_stored(spark, n_rows, n_odd):
+    table, n_found = scratch.materialize_counting(spark.range(n_rows), F.col("id") % 2 == 1)
+    assert (table.count(), n_found) == (n_rows, n_odd)
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1), (None, None)]])
+def test_a_small_table_has_a_known_size(spark, rows):
+    table = small_table(spark, rows, "name string, n int")
+    assert table.dtypes == [("name", "string"), ("n", "int")]
+    assert table.collect() == rows and fits_broadcast(table)
+
+
 def test_group_rankings_are_cut_before_their_shuffle(spark):
     best = ranking.top_k_per_group(with_hot_key(spark, "key", 5), ["key"], 20, ["id"])
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan_of(best), re.DOTALL)

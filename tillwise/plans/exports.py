@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillwise.functions.names import quote_identifier
 from tillwise.operators import inference, keys, loading
 from tillwise.operators.ranking import stack_labelled
+from tillwise.session import small_table
 from tillwise.sources import catalog
 from tillwise.sources.csv_folder import read_csv_records
 from tillwise.sources.erp import Erp
@@ -90,7 +91,7 @@ def load_stock_movements(
         return loading.load_strictly(records, schema, Warehouse(spark, target), name)
     except loading.LoadRefused as refusal:
         log.error("refused %s", refusal)
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], STOCK_MOVEMENTS)
 
 
 def cell_type_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +126,8 @@ def create_raw_tables(
         for name, table in catalog.create_tables(spark, schemas, database, home.path).items()
         for ordinal, field in enumerate(table.schema, start=1)
     ]
-    return spark.createDataFrame(
-        created, "table_name string, ordinal int, column_name string, stored_type string"
+    return small_table(
+        spark, created, "table_name string, ordinal int, column_name string, stored_type string"
     )
 
 
@@ -155,14 +156,13 @@ def _findings(spark: SparkSession, loads: Mapping[str, loading.StagedLoad]) -> D
         (name, load.n_columns, load.n_records, load.n_bad, "refused" if load.cause else "loaded")
         for name, load in loads.items()
     ]
-    return spark.createDataFrame(
-        rows, "table_name string, n_columns int, n_records bigint, n_bad bigint, status string"
-    )
+    schema = "table_name string, n_columns int, n_records bigint, n_bad bigint, status string"
+    return small_table(spark, rows, schema)
 
 
 def _read_back(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     if not tables:
-        return spark.createDataFrame([], "table_name string, n_rows bigint, n_null_cells bigint")
+        return small_table(spark, [], "table_name string, n_rows bigint, n_null_cells bigint")
     return (
         stack_labelled("table_name", {name: _nulls_per_row(rows) for name, rows in tables.items()})
         .groupBy("table_name")

@@ -13,6 +13,7 @@ from tillwise.operators.ranking import stack_labelled
 from tillwise.operators.recommend import OFFERS_PER_CUSTOMER, PurchaseSplit
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH
 from tillwise.operators.star import order_contents, sales_lines
+from tillwise.session import small_table
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def recommendation_table(
     """The rows of ``RECOMMENDATION_TABLE``, for all product names or only for ``anchors``."""
     chosen = None
     if anchors is not None:
-        chosen = sales.sparkSession.createDataFrame([(name,) for name in anchors], "product string")
+        chosen = small_table(sales.sparkSession, [(name,) for name in anchors], "product string")
     return similarity.recommendation_fact(Baskets.index(similarity.interactions(sales)), k, chosen)
 
 

@@ -1,6 +1,11 @@
 """Spark settings that the jobs rely on."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 RUNTIME_DEFAULTS = {
     # One best seller or one fleet customer can hold a third of a join's rows. Without this,
@@ -32,6 +37,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every expression doubles the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs add no files to a session. Isolating it would only make executors ask over
+            # the network for each name in generated code, and compile it anew for every stream.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # A refresh or a micro-batch generates more classes than the usual 100 that are kept.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -40,6 +50,17 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return tune(builder.getOrCreate())
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a literal of the plan.
+
+    From a plain list Spark makes an RDD, whose size it doesn't know and whose every scan starts
+    Python workers.
+    """
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
