@@ -8,7 +8,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
@@ -64,8 +64,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output, n_rows = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
+    run_job("tillwise", jobs(), arguments)
+
+
+def run_job(
+    program: str, choices: Mapping[str, Callable[..., DataFrame]], arguments: Sequence[str] | None
+) -> None:
+    """Run the one of ``choices`` that the arguments name, and print or write its result."""
+    options = vars(_parser(program, choices).parse_args(arguments))
+    job, output, n_rows = choices[options.pop("job")], options.pop("output"), options.pop("show")
     if "split" in inspect.signature(job).parameters:
         options["split"] = Split(**{f.name: options.pop(f.name) for f in dataclasses.fields(Split)})
 
@@ -80,10 +87,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail analytics on PySpark.")
+def _parser(program: str, choices: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on PySpark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in choices.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
