@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ def prose(seed: object, n_words: int) -> str:
     return " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(n_words))
 
 
+# A benchmark item, and a line that is long enough to count as boilerplate.
+ITEM, FOOTER = prose("item", 20), prose("footer", 12)
+
+
+def write_corpus(spark: SparkSession, folder: Path, rows: Iterable[tuple]) -> str:
+    """A folder with these documents and a benchmark of ``ITEM`` alone."""
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)
+
+
 def edited(text: str, *positions: int, mark: str = "x") -> str:
     """The text with the words at some positions changed."""
     return " ".join(word + mark * (i in positions) for i, word in enumerate(text.split()))

@@ -3,18 +3,10 @@ import zlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpus import FOOTER, ITEM, ODD_TEXTS, edited, prose, write_corpus
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillwise.llm import jobs, jobs_sql, tokenization
-
-ITEM, FOOTER = prose("item", 20), prose("footer", 12)
-
-
-def write_corpus(spark, folder, rows):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    items = spark.createDataFrame([(1, ITEM)], "item_id bigint, text string")
-    items.write.parquet(f"{folder}/benchmark.parquet")
-    return str(folder)
+from tillwise.llm.__main__ import main
 
 
 @pytest.mark.parametrize(
@@ -40,6 +32,12 @@ def test_the_manifest_gives_sizes_and_checksums(spark, tmp_path):
     ]
 
 
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    folder, output = write_corpus(spark, tmp_path, [(1, "a"), (2, "b")]), str(tmp_path / "out")
+    main(["shard_manifest", folder, "--n-shards", "2", "--output", output])
+    assert sorted(rows_of(spark.read.parquet(output).select("doc_id", "shard"))) == [(1, 0), (2, 1)]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [(i, prose(i, 120)) for i in range(40)] + [(None, prose("long", 50_000))]
     rows = [(key, f"{text}\n{FOOTER}") for key, text in clean]
