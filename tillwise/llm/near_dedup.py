@@ -213,7 +213,8 @@ def _pairs_across_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
 
     They must be within each other's reach at a shingle, and differ in few enough parity bits. A
     text first meets one summary of each group, with the best case of its members, so no pair
-    inside a group is ever formed.
+    inside a group is ever formed. The shortest member is the easiest to reach, but the longest may
+    differ in the most bits. A pair is found from its longer text, so no partner exceeds ``size``.
     """
 
     def summaries(*key: str) -> DataFrame:
@@ -221,7 +222,8 @@ def _pairs_across_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
         return per_key(
             smaller.withColumnsRenamed({"node": "other", "group": "other_group"}),
             key,
-            F.min("size").alias("other_size"),
+            F.min("size").alias("shortest"),
+            F.max("size").alias("longest"),
             F.max("reach").alias("other_reach"),
             *[F.bit_and(word).alias(f"all_{word}") for word in _PARITY_WORDS],
             *[F.bit_or(word).alias(f"any_{word}") for word in _PARITY_WORDS],
@@ -231,10 +233,10 @@ def _pairs_across_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
         nearest = F.col(word).bitwiseAND(F.col(f"any_{word}")).bitwiseOR(F.col(f"all_{word}"))
         return F.bit_count(F.col(word).bitwiseXOR(nearest))
 
-    size, other_size = F.col("size"), F.col("other_size")
+    size, other_size = F.col("size"), F.least("size", "longest")
     allowed = (size + other_size) * (1 - threshold) / (1 + threshold) + _ROUNDING_SLACK
     could_match = (
-        (other_size <= F.least(size, "reach"))
+        (F.col("shortest") <= F.least(size, "reach"))
         & (size <= F.col("other_reach"))
         & (sum(map(certain_differences, _PARITY_WORDS)) <= allowed)
     )
