@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.graphs import connected_components
+from tillwise.session import shuffle_partitions
 from tillwise.skew import per_key
 from tillwise.sources.scratch import materialize
 
@@ -18,9 +19,11 @@ def link_classes(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of stored ``(node, other)`` links between bigints.
 
     Each task first collapses a bounded share of the links. That leaves to the passes of
-    ``connected_components`` only the clusters that several tasks have seen.
+    ``connected_components`` only the clusters that several tasks have seen. Shares are ranges of
+    links, which keep a small star around ``other`` together and spread a huge one evenly.
     """
-    shares = links.select("node", "other").repartition(links.count() // LINKS_PER_TASK + 1)
+    n_shares = max(shuffle_partitions(links.sparkSession), links.count() // LINKS_PER_TASK + 1)
+    shares = links.select("node", "other").repartitionByRange(n_shares, "other", "node")
     stars = materialize(shares.mapInArrow(_collapse, "node bigint, root bigint"))
     roots = per_key(stars, ["node"], F.min("root").alias("lowest"), F.count("*").alias("n_roots"))
     bridges = stars.join(roots.filter("n_roots > 1"), "node").select("root", "lowest")
