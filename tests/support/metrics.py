@@ -19,6 +19,9 @@ class Task(NamedTuple):
     read: int
     fetched: int
     shuffled: int
+    bytes_shuffled: int
+    bytes_written: int
+    bytes_returned: int
 
 
 @contextmanager
@@ -46,4 +49,9 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
             read = metrics["Input Metrics"]["Records Read"]
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(event["Stage ID"], read, fetched, shuffled))
+            sizes = (
+                metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                metrics["Output Metrics"]["Bytes Written"],
+                metrics["Result Size"],
+            )
+            tasks.append(Task(event["Stage ID"], read, fetched, shuffled, *sizes))

@@ -13,7 +13,7 @@ from tillwise.operators.ranking import stack_labelled
 from tillwise.operators.recommend import OFFERS_PER_CUSTOMER, PurchaseSplit
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH
 from tillwise.operators.star import order_contents, sales_lines
-from tillwise.session import small_table
+from tillwise.session import bounded_memory, small_table
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -170,13 +170,15 @@ def _learn_and_test(
     spark: SparkSession, folder: str, train_end: date, k: int
 ) -> tuple[DataFrame, DataFrame]:
     """The learned offers, and one row of hits each for them and for the best sellers."""
-    purchases = PurchaseSplit.at(sales_lines(Erp.open(spark, folder)), train_end)
-    baskets = Baskets.index(purchases.training)
-    best_sellers = materialize(recommend.best_seller_candidates(baskets, k))
-    groups = tastes.learn_taste_groups(baskets)
-    learned = materialize(tastes.taste_offers(baskets, groups, best_sellers, k))
-    offers = {"learned": learned, "popular": recommend.best_offers(baskets, best_sellers, k)}
-    return learned, recommend.hit_rates(offers, purchases.held_out())
+    erp = Erp.open(spark, folder)
+    with bounded_memory(erp.items):
+        purchases = PurchaseSplit.at(sales_lines(erp), train_end)
+        baskets = Baskets.index(purchases.training)
+        best_sellers = materialize(recommend.best_seller_candidates(baskets, k))
+        groups = tastes.learn_taste_groups(baskets)
+        learned = materialize(tastes.taste_offers(baskets, groups, best_sellers, k))
+        offers = {"learned": learned, "popular": recommend.best_offers(baskets, best_sellers, k)}
+        return learned, materialize(recommend.hit_rates(offers, purchases.held_out()))
 
 
 def _customer_baskets(spark: SparkSession, folder: str) -> Baskets:

@@ -1,6 +1,8 @@
 """Spark settings that the jobs rely on."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ROWS_PER_TASK = 1_000_000
+# These are compressed sizes. Sorting or grouping the rows takes some twenty times as much memory.
+_MOST_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in ``RUNTIME_DEFAULTS``, leaving alone any setting the session already has."""
@@ -70,3 +82,35 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = frame._jdf.queryExecution().optimizedPlan()
     return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def bounded_memory(largest: DataFrame) -> Iterator[None]:
+    """Keep the memory of the driver and of each task from growing with the ``largest`` input.
+
+    Shuffles get more partitions as that table grows, so that they don't get larger ones. A join
+    side is broadcast only once its rows have been measured: Spark otherwise goes by file sizes,
+    and a few megabytes of Parquet can hold more rows than fit in the driver.
+
+    This covers what the session computes inside the block, so store a result before leaving it.
+    """
+    spark = largest.sparkSession
+    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    n_tasks = math.ceil(largest.count() / ROWS_PER_TASK)
+    settings = {
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), n_tasks),
+        _MEASURED_BROADCAST: conf.get(_MEASURED_BROADCAST, None) or conf.get(_ESTIMATED_BROADCAST),
+        _ESTIMATED_BROADCAST: -1,
+        **{key: min(as_bytes(conf.get(key)), most) for key, most in _MOST_BYTES_PER_TASK.items()},
+    }
+    earlier = {key: conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
