@@ -59,7 +59,13 @@ def test_the_session_gets_its_settings_back_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize(("job", "n_rows"), [(recommendations.learned_recommendation_hits, 2)])
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (recommendations.learned_recommendation_hits, 2),
+        (recommendations.learned_recommendations, 100_000),
+    ],
+)
 def test_learning_collects_no_table_of_all_customers(
     spark, shop, configure, task_metrics, job, n_rows
 ):
