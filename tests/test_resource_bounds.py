@@ -1,8 +1,14 @@
 """Memory and shuffle volume that must not outgrow the input. All rows here are made up."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise import session
+from tillwise.functions import tallies
+from tillwise.functions.packing import packed
+from tillwise.operators import similarity
+from tillwise.operators.baskets import Baskets
 from tillwise.plans import recommendations
 from tillwise.sources.scratch import materialize
 
@@ -73,3 +79,32 @@ def test_learning_collects_no_table_of_all_customers(
     with task_metrics() as tasks:
         assert materialize(job(spark, shop)).count() == n_rows
     assert max(task.bytes_returned for task in tasks) < 100_000
+
+
+def scattered_purchases(spark, n_customers, basket_size, n_products):
+    rows = spark.range(n_customers * basket_size).selectExpr(
+        f"id div {basket_size} AS customer_id",
+        f"'Part ' || pmod(xxhash64(id), {n_products}) AS product",
+    )
+    return rows.distinct()
+
+
+def test_packed_numbers_come_back_at_every_length(spark):
+    numbers = [0, *[128**n + step for n in range(1, 8) for step in (-1, 0, 1)], 2**56 - 1]
+    rows = session.small_table(spark, [(n,) for n in numbers], "n bigint")
+    lists = rows.select(packed("n")).toArrow()[0].combine_chunks()
+    assert lists == tallies._pack(np.array(numbers), np.arange(len(numbers)))
+    assert tallies._unpack(lists, 1)[1].tolist() == numbers
+    assert tallies._unpack(lists[3:9], 1)[1].tolist() == numbers[3:9]
+
+
+def test_all_pairs_are_named_without_shuffling_them_as_rows(spark, configure, task_metrics):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs = scattered_purchases(spark, 300, 50, 3000)
+    baskets = Baskets.index(pairs)
+    with task_metrics() as tasks:
+        found = materialize(similarity.item_similarity(baskets))
+    n_rows, n_shared = found.agg(F.count("*"), F.sum("n_shared")).first()
+    assert n_shared == sum(n * (n - 1) for _, n in pairs.groupBy("customer_id").count().collect())
+    assert sum(task.shuffled for task in tasks) < n_rows / 10
+    assert sum(task.bytes_shuffled for task in tasks) < 4 * n_rows

@@ -114,7 +114,7 @@ def unbought_leaders(
         .repartition(shuffle_partitions(scores.sparkSession), "basket", "start")
         .select("basket", *by, F.explode(stretch).alias("place"))
         .join(places, [*by, "place"])
-        .join(baskets.members, ["basket", "code"], "left_anti")
+        .join(baskets.members.hint("merge"), ["basket", "code"], "left_anti")
     )
     return top_k_per_group(unbought, ["basket"], k, _best_first()).select("basket", "code", "score")
 
