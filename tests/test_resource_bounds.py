@@ -10,6 +10,7 @@ from tillwise.functions.packing import packed
 from tillwise.operators import similarity
 from tillwise.operators.baskets import Baskets
 from tillwise.plans import recommendations
+from tillwise.sources.csv_folder import read_csv_records
 from tillwise.sources.scratch import materialize
 
 N_LINES = 60_000
@@ -108,3 +109,12 @@ def test_all_pairs_are_named_without_shuffling_them_as_rows(spark, configure, ta
     assert n_shared == sum(n * (n - 1) for _, n in pairs.groupBy("customer_id").count().collect())
     assert sum(task.shuffled for task in tasks) < n_rows / 10
     assert sum(task.bytes_shuffled for task in tasks) < 4 * n_rows
+
+
+def test_the_stored_text_of_an_export_is_far_smaller_than_the_export(spark, tmp_path, task_metrics):
+    text = "id,order_id,status\n" + "".join(f"{n},{n // 3},paid\n" for n in range(50_000))
+    (tmp_path / "items.csv").write_text(text)
+    with task_metrics() as tasks:
+        records = read_csv_records(spark, str(tmp_path))
+    assert [row.csv_text for row in records.sort("line_no").collect()] == text.splitlines()
+    assert 0 < sum(task.bytes_written for task in tasks) < len(text) / 3
