@@ -9,7 +9,7 @@ from tillwise.functions import tallies
 from tillwise.functions.packing import packed
 from tillwise.operators import similarity
 from tillwise.operators.baskets import Baskets
-from tillwise.plans import recommendations
+from tillwise.plans import recommendations, sales
 from tillwise.sources.csv_folder import read_csv_records
 from tillwise.sources.scratch import materialize
 
@@ -118,3 +118,25 @@ def test_the_stored_text_of_an_export_is_far_smaller_than_the_export(spark, tmp_
         records = read_csv_records(spark, str(tmp_path))
     assert [row.csv_text for row in records.sort("line_no").collect()] == text.splitlines()
     assert 0 < sum(task.bytes_written for task in tasks) < len(text) / 3
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.dashboard_sales_summary,
+    ],
+)
+def test_more_lines_make_more_tasks_rather_than_larger_ones(
+    spark, shop, configure, monkeypatch, task_metrics, job
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", N_LINES // 8, raising=False)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 1,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    with task_metrics() as tasks:
+        materialize(job(spark, shop))
+    assert max(task.fetched for task in tasks) < N_LINES / 2

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import measures
 from tillwise.operators.star import dim_customers, sales_lines
+from tillwise.session import bounded_memory
 from tillwise.sources.erp import Erp
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -60,8 +61,10 @@ def dashboard_sales_summary(
 ) -> DataFrame:
     """Store the measures for every combination of the year, channel, category and state filters."""
     erp = Erp.open(spark, folder)
-    # The state is looked up once per order rather than once per line.
-    states = materialize(dim_customers(erp.customers, erp.addresses).select("customer_id", "state"))
-    located = erp.replacing(erp_orders=erp.orders.join(states, "customer_id", "left"))
-    summary = measures.sales_summary(sales_lines(located, catalogue_first=True), erp.categories)
-    return Warehouse(spark, target).store(SUMMARY_TABLE, summary)
+    with bounded_memory(erp.items):
+        # The state is looked up once per order rather than once per line.
+        customers = dim_customers(erp.customers, erp.addresses)
+        states = materialize(customers.select("customer_id", "state"))
+        located = erp.replacing(erp_orders=erp.orders.join(states, "customer_id", "left"))
+        summary = measures.sales_summary(sales_lines(located, catalogue_first=True), erp.categories)
+        return Warehouse(spark, target).store(SUMMARY_TABLE, summary)
