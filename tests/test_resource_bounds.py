@@ -141,3 +141,21 @@ def test_more_lines_make_more_tasks_rather_than_larger_ones(
     with task_metrics() as tasks:
         materialize(job(spark, shop))
     assert max(task.fetched for task in tasks) < N_LINES / 2
+
+
+def test_products_at_the_edge_of_a_batch_are_cut_to_their_best(spark, configure, task_metrics):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
+    baskets = Baskets.index(scattered_purchases(spark, 400, 50, 500))
+    with task_metrics() as tasks:
+        assert len(baskets.nearest(3).collect()) == 3 * 500
+    assert sum(task.shuffled for task in tasks) < 3 * 400 * 50
+
+
+def test_lists_are_exact_when_a_product_is_too_large_to_tally_at_once(
+    spark, configure, monkeypatch
+):
+    baskets = Baskets.index(scattered_purchases(spark, 300, 8, 60))
+    at_once = sorted(baskets.nearest(3).collect())
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr(tallies, "_OWNER_BYTES_AT_ONCE", 600)
+    assert sorted(baskets.nearest(3).collect()) == at_once
