@@ -14,7 +14,9 @@ SUMMARY_TABLE = "dashboard_sales_summary"
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures: lines, orders, customers, revenue, cost, margin and margin rate."""
-    return measures.sales_kpis(sales_lines(Erp.open(spark, folder), catalogue_first=True))
+    erp = Erp.open(spark, folder)
+    with bounded_memory(erp.items):
+        return materialize(measures.sales_kpis(sales_lines(erp, catalogue_first=True)))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
