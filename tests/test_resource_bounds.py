@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillwise import session
 from tillwise.functions import tallies
 from tillwise.functions.packing import packed
-from tillwise.operators import similarity
+from tillwise.operators import recommend, similarity
 from tillwise.operators.baskets import Baskets
 from tillwise.plans import recommendations, sales
 from tillwise.sources.csv_folder import read_csv_records
@@ -160,3 +160,12 @@ def test_lists_are_exact_when_a_product_is_too_large_to_tally_at_once(
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     monkeypatch.setattr(tallies, "_OWNER_BYTES_AT_ONCE", 600)
     assert sorted(baskets.nearest(3).collect()) == at_once
+
+
+def test_an_offered_product_is_shuffled_in_a_few_bytes(spark, task_metrics):
+    offers = recommend.similar_product_offers(
+        Baskets.index(scattered_purchases(spark, 600, 50, 10_000))
+    )
+    with task_metrics() as tasks:
+        assert len(offers.collect()) == 5 * 600
+    assert sum(task.bytes_shuffled for task in tasks) < 5.5 * 21 * 600 * 50

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import tallies
 from tillwise.functions.arithmetic import ratio
+from tillwise.functions.packing import packed
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.ranking import running_totals, stack, top_k_per_group
 from tillwise.operators.similarity import EXPORTED_LIST_LENGTH, exported_similarity
@@ -61,19 +62,15 @@ def similar_product_offers(
     points = (exported_similarity() * _POINTS_PER_UNIT).cast("bigint")
     lists = materialize(
         baskets.with_similarity(baskets.nearest(list_length))
+        .withColumn("mark", points + 1)
         .groupBy("code")
-        .agg(F.collect_list(F.struct("other", points.alias("points"))).alias("entries"))
+        .agg(F.listagg(packed("other", "mark")).alias("entries"))
     )
-    # Each purchase also lists itself, with negative points, to rule itself out in the same pass.
-    purchase = F.struct(F.col("code").alias("other"), F.lit(-1).cast("bigint").alias("points"))
-    entries = F.coalesce(F.array_append("entries", purchase), F.array(purchase))
+    # Each purchase also lists itself, with a mark of 0, to rule itself out in the same pass.
+    purchases = baskets.members.join(lists, "code", "left").withColumn("mark", F.lit(0))
+    entries = F.concat(F.coalesce("entries", F.lit(b"")), packed("code", "mark")).alias("entries")
     by_customer = gather_by_owner(
-        baskets.members.join(lists, "code", "left").withColumn("entries", entries),
-        F.col("basket"),
-        F.col("n_chunks"),
-        F.col("code"),
-        F.col("entries.other").alias("others"),
-        "entries.points",
+        purchases, F.col("basket"), F.col("n_chunks"), F.col("code"), entries
     )
     score = F.sum("points").cast("decimal(20,0)") / _POINTS_PER_UNIT
     candidates = (
