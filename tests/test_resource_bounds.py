@@ -126,6 +126,7 @@ def test_the_stored_text_of_an_export_is_far_smaller_than_the_export(spark, tmp_
         sales.dashboard_sales_summary,
         recommendations.bought_together,
         sales.sales_kpis,
+        recommendations.customer_recommendations,
     ],
 )
 def test_more_lines_make_more_tasks_rather_than_larger_ones(

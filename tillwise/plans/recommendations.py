@@ -137,7 +137,9 @@ def customer_recommendations(
     spark: SparkSession, folder: str, k: int = OFFERS_PER_CUSTOMER
 ) -> DataFrame:
     """Unbought products for each customer, from the lists of the products they did buy."""
-    return recommend.similar_product_offers(_customer_baskets(spark, folder), k)
+    with bounded_memory(Erp.open(spark, folder).items):
+        baskets = Baskets.index(customer_product_pairs(spark, folder))
+        return materialize(recommend.similar_product_offers(baskets, k))
 
 
 def recommendation_holdout(
