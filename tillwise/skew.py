@@ -33,11 +33,14 @@ def gather_by_owner(
     ``is_spread`` marks the rows of owners that were split, by a hash of ``spread_by``. There are
     ``n_tasks`` tasks in all, or as many as the session gives a shuffle.
     """
-    salt = F.pmod(F.xxhash64(spread_by), n_parts).alias("salt")
+    n_tasks = n_tasks or shuffle_partitions(rows.sparkSession)
+    # The parts go to consecutive tasks, since hashing them would let two meet in one.
+    first, part = F.pmod(F.xxhash64(owner), F.lit(n_tasks)), F.pmod(F.xxhash64(spread_by), n_parts)
+    task = ((first + part) % n_tasks).cast("int").alias("task")
     # A stated partition count stops Spark from merging partitions whose rows stand for much work.
     return (
-        rows.select(owner.alias("owner"), salt, (n_parts > 1).alias("is_spread"), *payload)
-        .repartition(n_tasks or shuffle_partitions(rows.sparkSession), "owner", "salt")
-        .drop("salt")
+        rows.select(owner.alias("owner"), task, (n_parts > 1).alias("is_spread"), *payload)
+        .repartitionById(n_tasks, "task")
+        .drop("task")
         .sortWithinPartitions("owner")
     )
