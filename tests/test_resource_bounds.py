@@ -169,4 +169,4 @@ def test_an_offered_product_is_shuffled_in_a_few_bytes(spark, task_metrics):
     )
     with task_metrics() as tasks:
         assert len(offers.collect()) == 5 * 600
-    assert sum(task.bytes_shuffled for task in tasks) < 5.5 * 21 * 600 * 50
+    assert sum(task.bytes_shuffled for task in tasks) < 4.4 * 21 * 600 * 50
