@@ -170,3 +170,13 @@ def test_an_offered_product_is_shuffled_in_a_few_bytes(spark, task_metrics):
     with task_metrics() as tasks:
         assert len(offers.collect()) == 5 * 600
     assert sum(task.bytes_shuffled for task in tasks) < 4.4 * 21 * 600 * 50
+
+
+def test_overlapping_jobs_stay_bounded_until_the_last_one_ends(spark):
+    before = spark.conf.getAll
+    first, second = (session.bounded_memory(spark.range(3)) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert not session.fits_broadcast(spark.range(3))
+    assert spark.conf.getAll == before

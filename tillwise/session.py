@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,10 @@ _MOST_BYTES_PER_TASK = {
 _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
+_settings_lock = Lock()
+# Per session: how many ``bounded_memory`` blocks are open, and its settings before the first.
+_open_blocks: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in ``RUNTIME_DEFAULTS``, leaving alone any setting the session already has."""
@@ -93,24 +98,40 @@ def bounded_memory(largest: DataFrame) -> Iterator[None]:
     and a few megabytes of Parquet can hold more rows than fit in the driver.
 
     This covers what the session computes inside the block, so store a result before leaving it.
+    Blocks may overlap in several threads, and the last to end restores the session's settings.
     """
     spark = largest.sparkSession
-    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
     n_tasks = math.ceil(largest.count() / ROWS_PER_TASK)
-    settings = {
+    with _settings_lock:
+        settings = _bounded_settings(spark, n_tasks)
+        current = {key: spark.conf.get(key, None) for key in settings}
+        n_open, earlier = _open_blocks.get(spark, (0, current))
+        _apply(spark, settings)
+        _open_blocks[spark] = n_open + 1, earlier
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            n_open, earlier = _open_blocks.pop(spark)
+            if n_open > 1:
+                _open_blocks[spark] = n_open - 1, earlier
+            else:
+                _apply(spark, earlier)
+
+
+def _bounded_settings(spark: SparkSession, n_tasks: int) -> dict[str, int | str]:
+    conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    return {
         "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), n_tasks),
         _MEASURED_BROADCAST: conf.get(_MEASURED_BROADCAST, None) or conf.get(_ESTIMATED_BROADCAST),
         _ESTIMATED_BROADCAST: -1,
         **{key: min(as_bytes(conf.get(key)), most) for key, most in _MOST_BYTES_PER_TASK.items()},
     }
-    earlier = {key: conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
+
+
+def _apply(spark: SparkSession, settings: dict[str, int | str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
