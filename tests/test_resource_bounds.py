@@ -59,6 +59,34 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, configure):
         assert is_broadcast(few) and not is_broadcast(repeats)
 
 
+@pytest.mark.parametrize(
+    ("limit", "size"),
+    [
+        ("spark.sql.autoBroadcastJoinThreshold", "10m"),
+        ("spark.sql.autoBroadcastJoinThreshold", "1g"),
+        ("spark.sql.adaptive.autoBroadcastJoinThreshold", "1g"),
+    ],
+)
+def test_no_broadcast_limit_lets_a_long_table_into_the_driver(
+    spark, configure, task_metrics, limit, size
+):
+    configure({limit: size})
+    customers, purchases = materialize(spark.range(200_000)), spark.range(1_000_000)
+    with session.bounded_memory(purchases), task_metrics() as tasks:
+        assert purchases.join(customers, "id").count() == 200_000
+    assert sum(task.bytes_returned for task in tasks) < 400_000
+
+
+@pytest.mark.parametrize("off", ["-1", "-1b", "0"])
+def test_broadcasts_that_are_turned_off_stay_off(spark, configure, off):
+    configure({"spark.sql.autoBroadcastJoinThreshold": off})
+    few = materialize(spark.range(5))
+    with session.bounded_memory(few):
+        joined = spark.range(1000).join(few, "id")
+        assert len(joined.collect()) == 5
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_session_gets_its_settings_back_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(KeyError), session.bounded_memory(spark.range(3)):

@@ -30,6 +30,8 @@ _MOST_BYTES_PER_TASK = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
 }
+# The driver turns a broadcast side into a hash table up to seven times as large, and holds several.
+_MOST_BROADCAST_BYTES = 2 << 20
 _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
@@ -95,7 +97,8 @@ def bounded_memory(largest: DataFrame) -> Iterator[None]:
 
     Shuffles get more partitions as that table grows, so that they don't get larger ones. A join
     side is broadcast only once its rows have been measured: Spark otherwise goes by file sizes,
-    and a few megabytes of Parquet can hold more rows than fit in the driver.
+    and a few megabytes of Parquet can hold more rows than fit in the driver. A side of more than
+    2 MB is shuffled, however much the session would broadcast.
 
     This covers what the session computes inside the block, so store a result before leaving it.
     Blocks may overlap in several threads, and the last to end restores the session's settings.
@@ -121,9 +124,11 @@ def bounded_memory(largest: DataFrame) -> Iterator[None]:
 
 def _bounded_settings(spark: SparkSession, n_tasks: int) -> dict[str, int | str]:
     conf, as_bytes = spark.conf, spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    limit = conf.get(_MEASURED_BROADCAST, None) or conf.get(_ESTIMATED_BROADCAST)
+    broadcast_bytes = -1 if limit.startswith("-") else min(as_bytes(limit), _MOST_BROADCAST_BYTES)
     return {
         "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), n_tasks),
-        _MEASURED_BROADCAST: conf.get(_MEASURED_BROADCAST, None) or conf.get(_ESTIMATED_BROADCAST),
+        _MEASURED_BROADCAST: broadcast_bytes,
         _ESTIMATED_BROADCAST: -1,
         **{key: min(as_bytes(conf.get(key)), most) for key, most in _MOST_BYTES_PER_TASK.items()},
     }
